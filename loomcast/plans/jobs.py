@@ -292,3 +292,14 @@ def downsampled_series(spark: SparkSession, base: str) -> DataFrame:
 
 def stored_series_catalog(spark: SparkSession, base: str) -> DataFrame:
     return metrics.series_catalog(_points(spark, base))
+
+
+# Streaming jobs run to the end of the stored log
+
+def streamed_trend_totals(spark: SparkSession, base: str) -> DataFrame:
+    """The trend job's stream over the stored order log, replayed to the end
+    in a fresh folder under the session's checkpoint root."""
+    from loomcast.session import checkpoint_root
+    from loomcast.streaming import trend_job
+    work = trend_job.new_work_dir(checkpoint_root(spark), "trend-stream")
+    return trend_job.replay_trends(spark, table_path(base, ORDER_LOG), work)
