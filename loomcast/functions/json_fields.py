@@ -75,9 +75,10 @@ def field(doc: Column | str, name: str) -> Column:
     return F.variant_get(_col(doc), f"$.{name}", "variant")
 
 
-def kind(fv: Column) -> Column:
-    """JSON kind of a field: missing, null, string, number, boolean, object or array."""
-    schema = F.schema_of_variant(fv)
+def kind(fv: Column, schema: Column | None = None) -> Column:
+    """JSON kind of a field: missing, null, string, number, boolean, object or
+    array. ``schema`` may pass an already computed ``schema_of_variant(fv)``."""
+    schema = F.schema_of_variant(fv) if schema is None else schema
     return (F.when(fv.isNull(), F.lit("missing"))
             .when(schema == "VOID", F.lit("null"))
             .when(schema == "STRING", F.lit("string"))
@@ -113,9 +114,9 @@ def lenient_double(fv: Column) -> Column:
             .otherwise(F.lit(0.0)))
 
 
-def strict_number(fv: Column) -> Column:
+def strict_number(fv: Column, schema: Column | None = None) -> Column:
     """Value of a finite JSON number or numeric string; NULL for anything else."""
-    k = kind(fv)
+    k = kind(fv, schema)
     text = F.try_variant_get(fv, "$", "string")
     raw = (F.when(k == "number", F.try_variant_get(fv, "$", "double"))
            .when((k == "string") & text.rlike(NUMERIC_TEXT), text.try_cast("double")))

@@ -19,10 +19,13 @@ PRODUCT_FIELDS = ["id", "name", "category", "price", "color"]
 NUMBER_FIELDS = {"price"}
 
 
-def _field_checks(doc: Column, name: str) -> tuple[Column, Column]:
-    """(typed value, reason) of one required field."""
-    fv = J.field(doc, name)
-    value = J.strict_number(fv) if name in NUMBER_FIELDS else J.string_value(fv)
+def _field_checks(fv: Column, schema: Column, name: str) -> tuple[Column, Column]:
+    """(typed value, reason) of one required field from its VARIANT and its
+    ``schema_of_variant``."""
+    if name in NUMBER_FIELDS:
+        value = J.strict_number(fv, schema)
+    else:
+        value = F.when(schema == "STRING", F.try_variant_get(fv, "$", "string"))
     reason = (F.when(fv.isNull(), F.lit(f"missing:{name}"))
               .when(value.isNull(), F.lit(f"type:{name}")))
     return value, reason
@@ -33,6 +36,9 @@ def check_messages(log: DataFrame, fields: list[str]) -> DataFrame:
 
     ``reasons`` is an empty array for a valid record. When the body itself fails
     (null_value, not_utf8, not_json, not_object) that is the only reason.
+
+    The body is parsed once (a generator), each field is extracted once and
+    typed once in its own projection, and the checks read those columns.
     """
     parsed = log.select(
         F.col("partition").alias("source_partition"),
@@ -41,13 +47,17 @@ def check_messages(log: DataFrame, fields: list[str]) -> DataFrame:
         F.col("value"),
         J.parse_body_once("value").alias("doc"),
     )
-    doc = F.col("doc")
-    checks = {name: _field_checks(doc, name) for name in fields}
+    ids = ["source_partition", "source_offset", "arrival_ts"]
+    extracted = parsed.select(*ids, J.body_problem("value", "doc").alias("_problem"),
+                              *[J.field(F.col("doc"), f).alias(f"_v_{f}") for f in fields])
+    typed = extracted.select(*ids, "_problem", *[f"_v_{f}" for f in fields],
+                             *[F.schema_of_variant(f"_v_{f}").alias(f"_t_{f}") for f in fields])
+    checks = {f: _field_checks(F.col(f"_v_{f}"), F.col(f"_t_{f}"), f) for f in fields}
     field_reasons = F.array_sort(F.array_compact(F.array(*[r for _, r in checks.values()])))
-    problem = J.body_problem("value", "doc")
+    problem = F.col("_problem")
     reasons = F.when(problem.isNotNull(), F.array(problem)).otherwise(field_reasons)
-    return parsed.select(
-        "source_partition", "source_offset", "arrival_ts",
+    return typed.select(
+        *ids,
         *[value.alias(name) for name, (value, _) in checks.items()],
         reasons.alias("reasons"),
     )

@@ -43,7 +43,18 @@ def table_path(base: str, name: str) -> str:
 def read_log(spark: SparkSession, path: str) -> DataFrame:
     """Read a landed log (batch) with the declared envelope schema."""
     configure(spark)
-    return spark.read.schema(ENVELOPE_SCHEMA).parquet(path)
+    return spread_splits(spark.read.schema(ENVELOPE_SCHEMA).parquet(path))
+
+
+def spread_splits(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer input splits than the cluster has
+    cores (for example one large unsplittable file) over all cores before
+    the per-row parsing. A log in many files is left alone, so at scale this
+    adds no shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
