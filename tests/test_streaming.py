@@ -51,3 +51,28 @@ def test_recommendations_stream_equals_batch(spark, tmp_path):
     streamed = spark.read.parquet(out).drop("value")
     batch = stored_trends.recommendations_from_trend_messages(read_log(spark, log_path))
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_enrichment_stream_equals_batch(spark, tmp_path):
+    from loomcast.operators import catalog
+    from loomcast.streaming import enrichment
+    base = data_dir(FOLDER)
+    versions = records.product_versions(read_log(spark, table_path(base, "product_messages")))
+    out = str(tmp_path / "enriched")
+    enrichment.start_order_enrichment(spark, table_path(base, "order_messages"), versions, out,
+                                      str(tmp_path / "ckpt"), available_now=True).awaitTermination()
+    streamed = enrichment.enriched_orders(spark, out)
+    batch = catalog.orders_with_catalog(records.land_orders(read_log(spark, table_path(base, "order_messages"))),
+                                        versions).select(*streamed.columns)
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_event_time_stream_reports_drops(spark, tmp_path):
+    from loomcast.streaming import event_time
+    log_path = table_path(data_dir(FOLDER), "order_messages")
+    q = event_time.start_event_time_trends(spark, log_path, str(tmp_path / "out"), str(tmp_path / "ckpt"),
+                                           available_now=True)
+    q.awaitTermination()
+    drops = event_time.dropped_per_batch(q)
+    assert drops and all(n >= 0 for _, n in drops)
+    assert spark.read.parquet(str(tmp_path / "out" / "totals")).count() > 0
