@@ -303,3 +303,16 @@ def streamed_trend_totals(spark: SparkSession, base: str) -> DataFrame:
     from loomcast.streaming import trend_job
     work = trend_job.new_work_dir(checkpoint_root(spark), "trend-stream")
     return trend_job.replay_trends(spark, table_path(base, ORDER_LOG), work)
+
+
+# Discovery
+
+def trend_detection_report(spark: SparkSession, base: str) -> DataFrame:
+    from loomcast.operators import discovery
+    return discovery.trending(landed_orders(spark, base))
+
+
+def customer_recommendations(spark: SparkSession, base: str) -> DataFrame:
+    from loomcast.operators import discovery
+    return discovery.personalized_recommendations(landed_orders(spark, base),
+                                                  current_product_catalog(spark, base))
