@@ -150,3 +150,42 @@ def category_variants(logs: DataFrame) -> DataFrame:
     variants = normal.groupBy("topic", "normal_form").agg(F.count(F.lit(1)).alias("variants"))
     return normal.join(variants, on=["topic", "normal_form"], how="inner").select(
         "topic", "category", "normal_form", "messages", "variants")
+
+
+# Reference SQL (DuckDB dialect) over the three stored logs, used to check
+# the log-level reports above.
+
+_ALL_LOGS_SQL = """
+logs AS (
+    SELECT * FROM order_messages UNION ALL SELECT * FROM product_messages
+    UNION ALL SELECT * FROM trend_messages
+)"""
+
+MESSAGE_RATE_SQL = "WITH" + _ALL_LOGS_SQL + """,
+msgs AS (
+    SELECT topic, "partition", "offset", any_value(timestamp) AS ts,
+           any_value(coalesce(octet_length(value), 0)) AS nbytes
+    FROM logs GROUP BY topic, "partition", "offset"
+)
+SELECT topic, make_timestamp(epoch_us(ts) - epoch_us(ts) % 60000000) AS minute, count(*) AS messages,
+       count(*) / 60.0 AS per_second, CAST(sum(nbytes) AS BIGINT) AS bytes
+FROM msgs GROUP BY 1, 2
+"""
+
+OFFSET_COMPLETENESS_SQL = "WITH" + _ALL_LOGS_SQL + """,
+present AS (
+    SELECT topic, "partition", "offset", any_value(timestamp) AS ts
+    FROM logs GROUP BY topic, "partition", "offset"
+),
+ordered AS (
+    SELECT *, lag(ts) OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS prev_ts FROM present
+),
+copies AS (SELECT topic, "partition", count(*) AS n_rows FROM logs GROUP BY topic, "partition")
+SELECT o.topic, o."partition", min("offset") AS first_offset, max("offset") AS last_offset,
+       count(*) AS messages, max("offset") - min("offset") + 1 - count(*) AS missing,
+       any_value(c.n_rows) - count(*) AS copied_rows,
+       count(*) FILTER (WHERE ts < prev_ts) AS out_of_order,
+       make_timestamp(epoch_us(min(ts))) AS first_ts, make_timestamp(epoch_us(max(ts))) AS last_ts
+FROM ordered o JOIN copies c ON o.topic = c.topic AND o."partition" = c."partition"
+GROUP BY o.topic, o."partition"
+"""

@@ -76,3 +76,43 @@ def metric_retention(points: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
     return (points.filter(F.col("ts") >= cutoff)
             .dropDuplicates(["metric", "labels", "ts"])
             .select("metric", "labels", "ts", "value"))
+
+
+# Reference SQL (DuckDB dialect) at the default as_of, used to check the
+# operators above.
+
+TOPIC_RETENTION_SQL = """
+WITH logs AS (
+    SELECT * FROM order_messages UNION ALL SELECT * FROM product_messages
+    UNION ALL SELECT * FROM trend_messages
+)
+SELECT DISTINCT topic, "partition", "offset", make_timestamp(epoch_us(timestamp)) AS timestamp
+FROM logs
+WHERE (topic = 'retail-orders' AND timestamp >= TIMESTAMPTZ '2025-03-24 00:00:00+00')
+   OR (topic = 'retail-products' AND timestamp >= TIMESTAMPTZ '2025-03-01 00:00:00+00')
+   OR (topic = 'retail-trends' AND timestamp >= TIMESTAMPTZ '2024-12-31 00:00:00+00')
+   OR (topic = 'retail-recommendations' AND timestamp >= TIMESTAMPTZ '2025-03-24 00:00:00+00')
+   OR topic NOT IN ('retail-orders', 'retail-products', 'retail-trends', 'retail-recommendations')
+"""
+
+TREND_COMPACTION_SQL = """
+WITH kept AS (
+    SELECT DISTINCT "partition", "offset", key, timestamp, value FROM trend_messages
+    WHERE timestamp >= TIMESTAMPTZ '2024-12-31 00:00:00+00'
+),
+newest AS (
+    SELECT "partition", key, max("offset") AS newest_offset FROM kept
+    WHERE timestamp <= TIMESTAMPTZ '2025-03-30 00:00:00+00' AND key IS NOT NULL
+    GROUP BY "partition", key
+)
+SELECT k."partition", k."offset", k.key, make_timestamp(epoch_us(k.timestamp)) AS timestamp, k.value
+FROM kept k LEFT JOIN newest n ON k."partition" = n."partition" AND k.key = n.key
+WHERE k.timestamp > TIMESTAMPTZ '2025-03-30 00:00:00+00' OR k.key IS NULL OR k."offset" = n.newest_offset
+"""
+
+METRIC_RETENTION_SQL = """
+SELECT metric, labels, make_timestamp(epoch_us(ts)) AS ts, any_value(value) AS value
+FROM metric_points
+WHERE ts >= TIMESTAMPTZ '2025-03-21 00:00:00+00'
+GROUP BY metric, labels, ts
+"""

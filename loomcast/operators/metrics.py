@@ -275,3 +275,112 @@ def counter_rate(samples: DataFrame) -> DataFrame:
         .otherwise(F.col("value") - F.col("prev_value"))
     per_minute = pairs.groupBy(*SERIES, floor_time("ts", 60).alias("minute")).agg(F.sum(inc).alias("increase"))
     return per_minute.select(*SERIES, "minute", "increase", (F.col("increase") / 60.0).alias("per_second"))
+
+
+# Reference SQL (DuckDB dialect) over the stored sample table, stating the
+# same results with plain window functions; used to check the queries above.
+
+_DISTINCT_POINTS_SQL = """
+points AS (
+    SELECT metric, labels, ts, any_value(value) AS value
+    FROM metric_points GROUP BY metric, labels, ts
+)"""
+
+_GRID_SQL = _DISTINCT_POINTS_SQL + """,
+nexts AS (
+    SELECT metric, labels, value, epoch_us(ts) AS us,
+           lead(epoch_us(ts)) OVER (PARTITION BY metric, labels ORDER BY ts) AS next_us
+    FROM points
+),
+spans AS (
+    SELECT metric, labels, value, us,
+           us + (30000000 - us % 30000000) % 30000000 AS first_tick,
+           least(us + 300000000, coalesce(next_us, us + 300000000)) AS end_us
+    FROM nexts
+),
+grid AS (
+    SELECT metric, labels, make_timestamp(t) AS ts, value, make_timestamp(us) AS sample_ts
+    FROM (SELECT *, unnest(range(first_tick, end_us, 30000000)) AS t FROM spans)
+)"""
+
+ALIGN_SAMPLES_SQL = "WITH" + _GRID_SQL + """
+SELECT metric, labels, ts, value, sample_ts FROM grid
+"""
+
+PARTITIONS_BY_TOPIC_SQL = "WITH" + _GRID_SQL + """
+SELECT ts, coalesce(json_extract_string(labels, '$.topic'), '') AS topic,
+       sum(value) AS value, count(*) AS series
+FROM grid WHERE metric = 'kafka_topic_partitions'
+GROUP BY 1, 2
+"""
+
+UNDER_REPLICATED_ALERT_SQL = "WITH" + _GRID_SQL + """,
+sums AS (
+    SELECT ts, sum(value) AS v FROM grid
+    WHERE metric = 'kafka_server_replicamanager_underreplicatedpartitions' GROUP BY ts
+),
+holding AS (
+    SELECT ts, epoch_us(ts) // 30000000 - row_number() OVER (ORDER BY ts) AS island
+    FROM sums WHERE NOT isnan(v) AND v > 0
+),
+runs AS (SELECT ts, min(ts) OVER (PARTITION BY island) AS active_since FROM holding)
+SELECT 'KafkaTopicUnderReplicated' AS alert, 'warning' AS severity, ts, active_since,
+       CASE WHEN ts - active_since < INTERVAL 10 MINUTE THEN 'pending' ELSE 'firing' END AS state
+FROM runs
+"""
+
+BROKER_OFFLINE_ALERT_SQL = "WITH" + _GRID_SQL + """,
+sums AS (
+    SELECT coalesce(json_extract_string(labels, '$.strimzi_io_name'), '') AS strimzi_io_name, ts,
+           sum(value) AS v
+    FROM grid WHERE metric = 'kafka_server_replicamanager_leaders' GROUP BY 1, 2
+),
+holding AS (
+    SELECT strimzi_io_name, ts,
+           epoch_us(ts) // 30000000 - row_number() OVER (PARTITION BY strimzi_io_name ORDER BY ts) AS island
+    FROM sums WHERE NOT isnan(v) AND v < 3
+),
+runs AS (
+    SELECT strimzi_io_name, ts, min(ts) OVER (PARTITION BY strimzi_io_name, island) AS active_since
+    FROM holding
+)
+SELECT 'KafkaBrokerOffline' AS alert, 'critical' AS severity, strimzi_io_name, ts, active_since,
+       CASE WHEN ts - active_since < INTERVAL 5 MINUTE THEN 'pending' ELSE 'firing' END AS state
+FROM runs
+"""
+
+SCRAPE_HEALTH_SQL = "WITH" + _DISTINCT_POINTS_SQL + """
+SELECT labels, json_extract_string(labels, '$.job') AS job, json_extract_string(labels, '$.pod') AS pod,
+       make_timestamp(epoch_us(ts) - epoch_us(ts) % 3600000000) AS hour,
+       count(*) AS samples,
+       count(*) FILTER (WHERE value = 1) AS up_samples,
+       count(*) FILTER (WHERE value = 0) AS down_samples,
+       count(*) - count(*) FILTER (WHERE value = 1) - count(*) FILTER (WHERE value = 0) AS other_samples,
+       count(*) FILTER (WHERE value = 1) / 120.0 AS availability
+FROM points WHERE metric = 'up'
+GROUP BY 1, 2, 3, 4
+"""
+
+METRIC_DOWNSAMPLE_SQL = "WITH" + _DISTINCT_POINTS_SQL + """
+SELECT metric, labels, make_timestamp(epoch_us(ts) - epoch_us(ts) % 300000000) AS window_start,
+       count(*) AS samples,
+       count(*) FILTER (WHERE isnan(value)) AS nan_samples,
+       min(value) FILTER (WHERE NOT isnan(value)) AS min_value,
+       max(value) FILTER (WHERE NOT isnan(value)) AS max_value,
+       avg(value) FILTER (WHERE NOT isnan(value)) AS avg_value,
+       arg_max(value, ts) AS last_value
+FROM points GROUP BY 1, 2, 3
+"""
+
+SERIES_CATALOG_SQL = "WITH" + _DISTINCT_POINTS_SQL + """,
+gaps AS (
+    SELECT *, epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY metric, labels ORDER BY ts)) AS gap_us
+    FROM points
+)
+SELECT metric, labels, make_timestamp(epoch_us(min(ts))) AS first_ts,
+       make_timestamp(epoch_us(max(ts))) AS last_ts, count(*) AS samples,
+       count(*) FILTER (WHERE isnan(value)) AS nan_samples,
+       coalesce(max(gap_us) / 1000000.0, 0.0) AS max_gap_seconds,
+       CAST(len(json_keys(labels)) AS INTEGER) AS label_count
+FROM gaps GROUP BY metric, labels
+"""
