@@ -24,10 +24,13 @@ ADAPTIVE_CONF = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings every operator of the library assumes."""
+    """Apply the settings every operator of the library assumes, and make
+    sure ``checkpoint()`` has a reliable folder to write to."""
     for key, value in {**SEMANTIC_CONF, **ADAPTIVE_CONF}.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
     return spark
 
 
@@ -50,10 +53,7 @@ def get_session(app_name: str = "loomcast", master: str | None = None,
     for key, value in {**SEMANTIC_CONF, **ADAPTIVE_CONF}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    configure(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-    return spark
+    return configure(spark)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -66,6 +66,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="loomcast-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
     return root
