@@ -26,6 +26,7 @@ ENVELOPE_SCHEMA = StructType([
 ORDERS_TOPIC = "retail-orders"
 PRODUCTS_TOPIC = "retail-products"
 TRENDS_TOPIC = "retail-trends"
+RECOMMENDATIONS_TOPIC = "retail-recommendations"
 
 # Table names of the three landed logs inside a data folder.
 ORDER_LOG = "order_messages"
@@ -57,13 +58,21 @@ def spread_splits(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_log_stream(spark: SparkSession, path: str | DataFrame,
+                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a landed log as a stream of new files with the envelope schema.
 
     ``path`` may be a folder of parquet files or a single file; for a file the
-    stream watches its folder and accepts only that file name.
+    stream watches its folder and accepts only that file name. A streaming
+    DataFrame with the envelope columns (for example a Kafka topic from
+    ``loomcast.sources.kafka.read_topic_stream``) is returned as it is, so
+    every streaming job runs on either transport.
     """
     configure(spark)
+    if isinstance(path, DataFrame):
+        if not path.isStreaming:
+            raise ValueError("a log given as a DataFrame must be a streaming DataFrame")
+        return path
     reader = spark.readStream.schema(ENVELOPE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

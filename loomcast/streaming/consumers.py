@@ -26,7 +26,7 @@ def _trigger(available_now: bool) -> dict:
     return {"availableNow": True} if available_now else {"processingTime": COMMIT_INTERVAL}
 
 
-def start_audit(spark: SparkSession, log_path: str, id_field: str, output_dir: str, checkpoint_dir: str,
+def start_audit(spark: SparkSession, log_path: str | DataFrame, id_field: str, output_dir: str, checkpoint_dir: str,
                 available_now: bool = False):
     """Run the consumer for one topic: every outcome to ``outcomes``, decode
     errors also to ``dead_letter``; a decode error never stops the query."""
@@ -51,7 +51,7 @@ def start_audit(spark: SparkSession, log_path: str, id_field: str, output_dir: s
             .option("checkpointLocation", checkpoint_dir).foreachBatch(write).start())
 
 
-def start_recommendations_from_trends(spark: SparkSession, trend_log: str, output_dir: str,
+def start_recommendations_from_trends(spark: SparkSession, trend_log: str | DataFrame, output_dir: str,
                                       checkpoint_dir: str, available_now: bool = False):
     """Turn every stored trend message into one recommendation record."""
     log = read_log_stream(spark, trend_log).withWatermark("timestamp", DEDUP_HORIZON)

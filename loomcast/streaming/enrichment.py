@@ -21,7 +21,7 @@ from loomcast.sources.messages import read_log_stream
 DEDUP_HORIZON = "1 day"
 
 
-def start_order_enrichment(spark: SparkSession, order_log: str, versions: DataFrame, output_dir: str,
+def start_order_enrichment(spark: SparkSession, order_log: str | DataFrame, versions: DataFrame, output_dir: str,
                            checkpoint_dir: str, available_now: bool = False, trigger_seconds: int = 5):
     log = read_log_stream(spark, order_log)
     checked = records.check_messages(log, records.ORDER_FIELDS)

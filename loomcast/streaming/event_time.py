@@ -21,7 +21,7 @@ from loomcast.sources.messages import read_log_stream
 DELAY = "5 seconds"
 
 
-def event_time_stream(spark: SparkSession, order_log: str, max_files: int | None = None) -> DataFrame:
+def event_time_stream(spark: SparkSession, order_log: str | DataFrame, max_files: int | None = None) -> DataFrame:
     parsed = trends.read_orders_leniently(read_log_stream(spark, order_log, max_files))
     readable = parsed.filter(F.col("accepted") & F.col("event_ts").isNotNull())
     timed = readable.withWatermark("event_ts", DELAY)
@@ -31,7 +31,7 @@ def event_time_stream(spark: SparkSession, order_log: str, max_files: int | None
     return sums.select(F.col("w.start").alias("window_start"), "category", "total_sales")
 
 
-def start_event_time_trends(spark: SparkSession, order_log: str, output_dir: str, checkpoint_dir: str,
+def start_event_time_trends(spark: SparkSession, order_log: str | DataFrame, output_dir: str, checkpoint_dir: str,
                             available_now: bool = False, trigger_seconds: int = 5):
     trigger = {"availableNow": True} if available_now else {"processingTime": f"{trigger_seconds} seconds"}
     return (event_time_stream(spark, order_log).writeStream.outputMode("append").trigger(**trigger)

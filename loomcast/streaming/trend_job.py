@@ -24,7 +24,8 @@ from pyspark.sql.types import StructField, StructType, TimestampType
 
 from loomcast.functions.timebuckets import floor_time, shift
 from loomcast.operators import trends
-from loomcast.sources.messages import read_log_stream
+from loomcast.sources.kafka import write_records
+from loomcast.sources.messages import RECOMMENDATIONS_TOPIC, TRENDS_TOPIC, read_log_stream
 from loomcast.session import configure
 
 HEARTBEAT_SCHEMA = StructType([StructField("arrival_ts", TimestampType())])
@@ -34,7 +35,7 @@ DEFAULT_CLOSE_DELAY = "10 minutes"
 END_OF_INPUT = dt.datetime(9999, 1, 1)
 
 
-def _orders(spark: SparkSession, order_log: str, max_files: int | None) -> DataFrame:
+def _orders(spark: SparkSession, order_log: str | DataFrame, max_files: int | None) -> DataFrame:
     parsed = trends.read_orders_leniently(read_log_stream(spark, order_log, max_files))
     return parsed.select("source_partition", "source_offset", "arrival_ts", "accepted", "category", "price")
 
@@ -54,7 +55,7 @@ def _heartbeats(spark: SparkSession, control_dir: str | None, rate_per_second: i
                         F.lit(None).cast("double").alias("price"))
 
 
-def streaming_trends(spark: SparkSession, order_log: str, control_dir: str | None = None,
+def streaming_trends(spark: SparkSession, order_log: str | DataFrame, control_dir: str | None = None,
                      heartbeat_rate: int | None = None, close_delay: str = DEFAULT_CLOSE_DELAY,
                      max_files: int | None = None) -> tuple[DataFrame, DataFrame]:
     """(trends, rejects) as streaming DataFrames.
@@ -84,30 +85,46 @@ def streaming_trends(spark: SparkSession, order_log: str, control_dir: str | Non
     return out, rejects
 
 
-def write_trend_outputs(batch: DataFrame, batch_id: int, output_dir: str) -> None:
+def write_trend_outputs(batch: DataFrame, batch_id: int, output_dir: str,
+                        kafka_servers: str | None = None) -> None:
     """Write one micro-batch: typed trends, trend records and recommendation
-    records, all from the same persisted trends, under the batch id."""
+    records, all from the same persisted trends, under the batch id.
+
+    With ``kafka_servers`` the records are also appended to the trends and
+    recommendations topics. Those writes are at least once: a replayed batch
+    sends its records again, with the same keys, so a compacted topic keeps
+    one record per (category, window).
+    """
     batch.persist()
     try:
         part = f"batch_id={batch_id}"
         batch.write.mode("overwrite").parquet(os.path.join(output_dir, "trends", part))
-        trends.trend_records(batch).select("key", "value").write.mode("overwrite") \
-            .parquet(os.path.join(output_dir, "trend_records", part))
-        trends.recommendation_records(trends.recommendations(batch)).select("key", "value") \
-            .write.mode("overwrite").parquet(os.path.join(output_dir, "recommendation_records", part))
+        trend_recs = trends.trend_records(batch).select("key", "value")
+        rec_recs = trends.recommendation_records(trends.recommendations(batch)).select("key", "value")
+        trend_recs.write.mode("overwrite").parquet(os.path.join(output_dir, "trend_records", part))
+        rec_recs.write.mode("overwrite").parquet(os.path.join(output_dir, "recommendation_records", part))
+        if kafka_servers:
+            write_records(trend_recs, kafka_servers, TRENDS_TOPIC)
+            write_records(rec_recs, kafka_servers, RECOMMENDATIONS_TOPIC)
     finally:
         batch.unpersist()
 
 
-def start_trend_job(spark: SparkSession, order_log: str, output_dir: str, checkpoint_dir: str,
+def start_trend_job(spark: SparkSession, order_log: str | DataFrame, output_dir: str, checkpoint_dir: str,
                     control_dir: str | None = None, heartbeat_rate: int | None = None,
-                    available_now: bool = False, trigger_seconds: int = 5):
-    """Start the trend job and its quarantine writer; returns both queries."""
+                    available_now: bool = False, trigger_seconds: int = 5,
+                    kafka_servers: str | None = None):
+    """Start the trend job and its quarantine writer; returns both queries.
+
+    ``order_log`` is a landed log folder or an envelope stream such as the
+    orders topic (``loomcast.sources.kafka.read_topic_stream``); with
+    ``kafka_servers`` the records are also published to their topics.
+    """
     out, rejects = streaming_trends(spark, order_log, control_dir, heartbeat_rate)
     trigger = {"availableNow": True} if available_now else {"processingTime": f"{trigger_seconds} seconds"}
     q1 = (out.writeStream.outputMode("append").trigger(**trigger)
           .option("checkpointLocation", os.path.join(checkpoint_dir, "trends"))
-          .foreachBatch(lambda b, i: write_trend_outputs(b, i, output_dir)).start())
+          .foreachBatch(lambda b, i: write_trend_outputs(b, i, output_dir, kafka_servers)).start())
     q2 = (rejects.writeStream.outputMode("append").trigger(**trigger).format("parquet")
           .option("checkpointLocation", os.path.join(checkpoint_dir, "quarantine"))
           .option("path", os.path.join(output_dir, "quarantine")).start())

@@ -2,9 +2,12 @@
 
 import os
 
+import pytest
+
 from loomcast.operators import records, stored_trends, trends
 from loomcast.streaming import consumers, trend_job
-from loomcast.sources.messages import read_log, table_path
+from loomcast.sources import kafka
+from loomcast.sources.messages import read_log, read_log_stream, table_path
 
 from conftest import data_dir
 
@@ -43,6 +46,25 @@ def test_consumer_stream_equals_batch(spark, tmp_path):
     assert spark.read.parquet(os.path.join(out, "outcomes")).count() == streamed.count()
 
 
+def test_jobs_take_an_envelope_stream_in_place_of_a_folder(spark, tmp_path):
+    # A topic subscription yields the same envelope columns as a log folder,
+    # so a stream built by the caller must give the same outcomes.
+    log_path = table_path(data_dir("odd"), "product_messages")
+    stream = read_log_stream(spark, log_path)
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    consumers.start_audit(spark, stream, "id", out, ckpt, available_now=True).awaitTermination()
+    streamed = spark.read.parquet(os.path.join(out, "outcomes")).drop("batch_id")
+    batch = records.distinct_outcomes(records.audit(read_log(spark, log_path), "id"))
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+    with pytest.raises(ValueError):
+        read_log_stream(spark, read_log(spark, log_path))
+
+
+def test_kafka_envelope_matches_log_schema(spark):
+    assert kafka.ENVELOPE_COLUMNS == ["key", "value", "topic", "partition", "offset", "timestamp",
+                                      "timestampType"]
+
+
 def test_recommendations_stream_equals_batch(spark, tmp_path):
     log_path = table_path(data_dir("odd"), "trend_messages")
     out = str(tmp_path / "recs")
