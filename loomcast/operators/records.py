@@ -154,3 +154,30 @@ def audit(log: DataFrame, id_field: str) -> DataFrame:
 def distinct_outcomes(outcomes: DataFrame) -> DataFrame:
     """Fold copies of one message: its outcome rows are identical."""
     return outcomes.distinct()
+
+
+def quarantine_summary(checked_logs: dict[str, DataFrame]) -> DataFrame:
+    """Daily producer health per log: for each UTC arrival day and failed
+    rule, how many distinct messages failed it, out of how many messages
+    arrived that day.
+
+    ``checked_logs`` maps a log name (for example ``"orders"``) to the
+    output of ``check_messages`` for that log. Copies are folded once per
+    message, then the per-reason and per-day counts are two aggregates over
+    that folded frame (the same exchange serves both).
+    """
+    per_log = []
+    for name, checked in checked_logs.items():
+        folded = (checked.select(F.to_date("arrival_ts").alias("day"), "source_partition",
+                                 "source_offset", "reasons")
+                  .distinct())
+        totals = folded.groupBy("day").agg(F.count(F.lit(1)).alias("messages"))
+        failed = (folded.select("day", F.explode("reasons").alias("reason"))
+                  .groupBy("day", "reason").agg(F.count(F.lit(1)).alias("rejected")))
+        per_log.append(failed.join(totals, on="day", how="inner").select(
+            "day", F.lit(name).alias("log"), "reason", "rejected", "messages",
+            (F.col("rejected") / F.col("messages")).alias("share")))
+    out = per_log[0]
+    for more in per_log[1:]:
+        out = out.unionByName(more)
+    return out

@@ -174,3 +174,37 @@ def customer_history(orders: DataFrame) -> DataFrame:
     return joined.select("customer_id", "orders", "spend", "first_order", "last_order",
                          F.col("latest.customer_name").alias("last_name"),
                          F.col("latest.customer_state").alias("last_state"), "states")
+
+
+def customer_cohorts(orders: DataFrame) -> DataFrame:
+    """Monthly cohorts of first-time buyers and how many come back, week by
+    week after their first order.
+
+    A customer's cohort is the UTC month of their first dated order. Week
+    ``w`` covers days ``7w`` to ``7w + 6`` after the first order's day; a
+    customer returns in week ``w`` with any order after the first one in
+    those days (a second order on the first day counts for week 0). Every
+    week from 0 to the last week with orders of the cohort is listed, with
+    zero when nobody returned.
+
+    Orders are first folded to one row per customer and day, so a customer
+    with a huge number of orders weighs as many rows as days they bought on.
+    """
+    per_day = dated(orders).groupBy("customer_id", "day").agg(F.count(F.lit(1)).alias("n"))
+    first = per_day.groupBy("customer_id").agg(F.min("day").alias("first_day"))
+    marked = per_day.join(first, on="customer_id", how="inner").select(
+        "customer_id", F.trunc("first_day", "month").cast("date").alias("cohort_month"),
+        F.floor(F.datediff("day", "first_day") / 7).cast("int").alias("weeks_since_first"),
+        ((F.col("day") > F.col("first_day")) | (F.col("n") > 1)).alias("returned"))
+    sizes = marked.groupBy("cohort_month").agg(
+        F.count_distinct("customer_id").alias("cohort_customers"),
+        F.max("weeks_since_first").alias("last_week"))
+    weeks = sizes.select("cohort_month", "cohort_customers",
+                         F.explode(F.sequence(F.lit(0), F.col("last_week"))).alias("weeks_since_first"))
+    back = (marked.filter("returned").groupBy("cohort_month", "weeks_since_first")
+            .agg(F.count_distinct("customer_id").alias("returning_customers")))
+    joined = weeks.join(back, on=["cohort_month", "weeks_since_first"], how="left")
+    returning = F.coalesce(F.col("returning_customers"), F.lit(0)).cast("long")
+    return joined.select("cohort_month", F.col("weeks_since_first").cast("int").alias("weeks_since_first"),
+                         "cohort_customers", returning.alias("returning_customers"),
+                         (returning / F.col("cohort_customers")).alias("repeat_rate"))

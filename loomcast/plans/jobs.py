@@ -57,6 +57,13 @@ def rejected_product_messages(spark: SparkSession, base: str) -> DataFrame:
     return records.product_rejects(_products(spark, base))
 
 
+def rejection_summary(spark: SparkSession, base: str) -> DataFrame:
+    return records.quarantine_summary({
+        "orders": records.check_messages(_orders(spark, base), records.ORDER_FIELDS),
+        "products": records.check_messages(_products(spark, base), records.PRODUCT_FIELDS),
+    })
+
+
 def current_product_catalog(spark: SparkSession, base: str) -> DataFrame:
     return records.current_products(landed_product_versions(spark, base))
 
@@ -146,6 +153,10 @@ def returning_customers(spark: SparkSession, base: str) -> DataFrame:
     return sales.repeat_customers(landed_orders(spark, base))
 
 
+def purchase_cohorts(spark: SparkSession, base: str) -> DataFrame:
+    return sales.customer_cohorts(landed_orders(spark, base))
+
+
 def hour_of_day_profile(spark: SparkSession, base: str) -> DataFrame:
     return sales.hourly_order_profile(landed_orders(spark, base))
 
