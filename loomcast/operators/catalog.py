@@ -2,11 +2,15 @@
 
 Product versions are the valid product messages. Version i of an id is in
 force from its arrival until the next version of that id arrives (ordered by
-envelope timestamp, partition, offset), so each lookup is an equi-join on the
-product id with a time-range condition that matches at most one version. The
-join is left to the optimizer: adaptive execution broadcasts the version side
-only when its measured size is small, and splits the partitions of very
-popular products on the order side.
+envelope timestamp, partition, offset). A lookup is an as-of match: the
+latest version of the product that arrived at or before the row's instant.
+
+It is computed without pairing rows: rows to enrich and versions are put in
+one frame, ordered by time within (product id, time bucket), and a running
+maximum of the version carries the one in force to every later row; the
+version in force at a bucket's start comes from a one-row-per-bucket table.
+A product with a third of all orders is thus spread over its time buckets,
+and the work is linear in rows, however many versions a product has.
 """
 
 from __future__ import annotations
@@ -20,44 +24,55 @@ from pyspark.sql.types import StringType
 
 from loomcast.functions import json_fields as J
 from loomcast.functions.timebuckets import floor_time
-from loomcast.operators.ordered import neighbor
+from loomcast.operators.ordered import prefix_max
 
-VERSION_BUCKET_SECONDS = 86400
+# Time bucket of the as-of scan: rows of one product in one bucket are ordered
+# in one task, so the bucket bounds the largest sort a hot product causes.
+AS_OF_BUCKET_SECONDS = 900
 ORDER_JSON_FIELDS = ["order_id", "product_id", "product_name", "category", "price",
                      "timestamp", "customer_id", "customer_name", "customer_state"]
 PRODUCT_JSON_FIELDS = ["id", "name", "category", "price", "color"]
 PURCHASE_COLUMNS = ["order_id", "product_id", "timestamp", "customer_id", "customer_name", "customer_state"]
 
 
-def version_intervals(versions: DataFrame) -> DataFrame:
-    """Versions with ``valid_to``: the arrival of the next version of the same
-    id (NULL for the current one). A version superseded at its own instant
-    has an empty interval."""
-    v = versions.withColumn("_bucket", floor_time("arrival_ts", VERSION_BUCKET_SECONDS))
-    nxt = neighbor(v, ["id"], ["arrival_ts", "source_partition", "source_offset"], ["arrival_ts"],
-                   "_bucket", direction="next", prefix="next_")
-    return nxt.select("id", "name", "category", "price", "color",
-                      F.col("arrival_ts").alias("valid_from"),
-                      F.col("next_arrival_ts").alias("valid_to"))
-
-
-def as_of_versions(left: DataFrame, key: str, at: str, intervals: DataFrame) -> DataFrame:
-    """Left join each row with the version of ``left[key]`` in force at
-    ``left[at]``; catalogue columns are NULL when there is none."""
-    v = intervals.select(F.col("id").alias("_vid"), F.col("name").alias("catalog_name"),
-                         F.col("category").alias("catalog_category"),
-                         F.col("price").alias("catalog_price"), F.col("color").alias("catalog_color"),
-                         F.lit(True).alias("_found"), "valid_from", "valid_to")
-    cond = ((F.col(key) == F.col("_vid")) & (F.col("valid_from") <= F.col(at))
-            & (F.col("valid_to").isNull() | (F.col(at) < F.col("valid_to"))))
-    joined = left.join(v, on=cond, how="left")
-    return (joined.withColumn("matched", F.coalesce(F.col("_found"), F.lit(False)))
-            .drop("_vid", "_found", "valid_from", "valid_to"))
+def as_of_versions(left: DataFrame, key: str, at: str, versions: DataFrame,
+                   bucket_seconds: int = AS_OF_BUCKET_SECONDS) -> DataFrame:
+    """Add the catalogue columns of the version of ``left[key]`` in force at
+    ``left[at]`` (``versions`` as from ``records.product_versions``), and
+    ``matched``; catalogue columns are NULL when there is none."""
+    names = ["name", "category", "price", "color"]
+    version = F.struct(F.col("arrival_ts").alias("_ts"), F.col("source_partition").alias("_p"),
+                       F.col("source_offset").alias("_o"), *[F.col(c) for c in names])
+    version_type = versions.select(version.alias("v")).schema["v"].dataType
+    row = F.struct(*[F.col(c) for c in left.columns])
+    row_type = left.select(row.alias("r")).schema["r"].dataType
+    # Versions sort before rows to enrich at the same instant (kind 0 < 1),
+    # so a version arriving exactly then is already in force. Rows without a
+    # key or an instant (kind 2) can match nothing; they keep their place in
+    # the scan under a key of their own hash, which spreads them over tasks,
+    # and their result is forced to no match.
+    unmatchable = F.col(key).isNull() | F.col(at).isNull()
+    kind = F.when(unmatchable, F.lit(2)).otherwise(F.lit(1))
+    scan_key = F.when(unmatchable, F.concat(F.lit("\u0000"), F.xxhash64(row).cast("string"))) \
+        .otherwise(F.col(key).cast("string"))
+    scan_at = F.coalesce(F.col(at), F.timestamp_micros(F.lit(0)))
+    tagged = left.select(row.alias("_row"), scan_key.alias("_key"), scan_at.alias("_at"), kind.alias("_kind"),
+                         F.lit(None).cast(version_type).alias("_version"))
+    marks = versions.select(F.lit(None).cast(row_type).alias("_row"), F.col("id").alias("_key"),
+                            F.col("arrival_ts").alias("_at"), F.lit(0).alias("_kind"),
+                            version.alias("_version"))
+    both = tagged.unionByName(marks).withColumn("_bucket", floor_time("_at", bucket_seconds))
+    scanned = prefix_max(both, ["_key"], ["_at", "_kind"], "_version", "_bucket", "_in_force")
+    found = scanned.filter(F.col("_kind") > 0).select(
+        "_row.*", F.when(F.col("_kind") == 1, F.col("_in_force")).alias("_in_force"))
+    return found.select(
+        *left.columns, F.col("_in_force").isNotNull().alias("matched"),
+        *[F.col(f"_in_force.{c}").alias(f"catalog_{c}") for c in names])
 
 
 def orders_with_catalog(orders: DataFrame, versions: DataFrame) -> DataFrame:
     base = orders.select("order_id", "product_id", "arrival_ts", "price", "category")
-    joined = as_of_versions(base, "product_id", "arrival_ts", version_intervals(versions))
+    joined = as_of_versions(base, "product_id", "arrival_ts", versions)
     return joined.select("order_id", "product_id", "arrival_ts", "price", "category",
                          "matched",
                          "catalog_name", "catalog_category", "catalog_price", "catalog_color")
@@ -109,7 +124,7 @@ def purchase_checks(purchases: DataFrame, versions: DataFrame) -> DataFrame:
     sorted list of reasons that block publishing."""
     distinct = purchases.select(*PURCHASE_COLUMNS).distinct()
     timed = distinct.withColumn("purchase_ts", J.parse_utc_iso("timestamp"))
-    joined = as_of_versions(timed, "product_id", "purchase_ts", version_intervals(versions))
+    joined = as_of_versions(timed, "product_id", "purchase_ts", versions)
     nulls = [F.when(F.col(c).isNull(), F.lit(f"null:{c}")) for c in PURCHASE_COLUMNS]
     bad_ts = F.when(F.col("timestamp").isNotNull() & F.col("purchase_ts").isNull(), F.lit("bad_timestamp"))
     no_product = F.when(F.col("product_id").isNotNull() & F.col("purchase_ts").isNotNull()

@@ -1,8 +1,10 @@
 """Enriching new orders with the stored catalogue as a stream.
 
-New valid order messages are joined (stream to static) with the version
-intervals of the stored product versions: the version of the product in force
-when the order arrived. Each delivery is written once per micro-batch; the
+Each micro-batch of new valid order messages is matched with the stored
+product versions: the version of the product in force when the order arrived
+(``catalog.as_of_versions``, a scan that never pairs an order with every
+version of its product). Each delivery is written under its batch id, so a
+replayed batch overwrites its own output; the
 enriched order table takes each order id's first delivery, which equals the
 batch enrichment over the whole log when the stored catalogue holds every
 version that arrived before the orders.
@@ -28,14 +30,18 @@ def start_order_enrichment(spark: SparkSession, order_log: str | DataFrame, vers
     valid = (checked.filter(F.size("reasons") == 0).drop("reasons")
              .withWatermark("arrival_ts", DEDUP_HORIZON)
              .dropDuplicatesWithinWatermark(["source_partition", "source_offset"]))
-    enriched = catalog.as_of_versions(valid, "product_id", "arrival_ts", catalog.version_intervals(versions))
-    out = enriched.select("order_id", "product_id", "arrival_ts", "source_partition", "source_offset",
-                          "price", "category", "matched", "catalog_name", "catalog_category",
-                          "catalog_price", "catalog_color")
+    columns = ["order_id", "product_id", "arrival_ts", "source_partition", "source_offset",
+               "price", "category", "matched", "catalog_name", "catalog_category",
+               "catalog_price", "catalog_color"]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        enriched = catalog.as_of_versions(batch, "product_id", "arrival_ts", versions)
+        enriched.select(*columns).write.mode("overwrite") \
+            .parquet(os.path.join(output_dir, "deliveries", f"batch_id={batch_id}"))
+
     trigger = {"availableNow": True} if available_now else {"processingTime": f"{trigger_seconds} seconds"}
-    return (out.writeStream.outputMode("append").trigger(**trigger).format("parquet")
-            .option("path", os.path.join(output_dir, "deliveries"))
-            .option("checkpointLocation", checkpoint_dir).start())
+    return (valid.writeStream.outputMode("append").trigger(**trigger)
+            .option("checkpointLocation", checkpoint_dir).foreachBatch(write).start())
 
 
 def enriched_orders(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Landing, validation and catalogue lookups against row-by-row versions."""
 
+import datetime as dt
 import math
 
 import pytest
@@ -66,3 +67,33 @@ def test_orders_with_catalog_uses_version_in_force(spark, folder):
         if v is not None:
             assert g["catalog_name"] == v["name"] and close(g["catalog_price"], v["price"])
             assert g["catalog_color"] == v["color"] and g["catalog_category"] == v["category"]
+
+
+def test_as_of_lookup_edges(spark):
+    # Made-up versions: two at the same instant (the later offset wins), one
+    # hours later (carried across time buckets), and rows without a key or an
+    # instant, which match nothing.
+    t0 = dt.datetime(2025, 3, 1, 12, 0, 0)
+    versions = spark.createDataFrame(
+        [(0, 1, "p1", "first", "Tops", 10.0, "red", t0),
+         (0, 2, "p1", "second", "Tops", 11.0, "red", t0),
+         (1, 1, "p1", "third", "Tops", 12.0, "blue", t0 + dt.timedelta(hours=5)),
+         (0, 3, "p2", "other", "Shoes", 50.0, "black", t0 + dt.timedelta(days=2))],
+        "source_partition int, source_offset long, id string, name string, category string, price double, "
+        "color string, arrival_ts timestamp")
+    rows = spark.createDataFrame(
+        [("a", "p1", t0 - dt.timedelta(seconds=1)),
+         ("b", "p1", t0),
+         ("c", "p1", t0 + dt.timedelta(hours=4, minutes=59)),
+         ("d", "p1", t0 + dt.timedelta(hours=5)),
+         ("e", "p1", t0 + dt.timedelta(days=30)),
+         ("f", "p2", t0 + dt.timedelta(days=1)),
+         ("g", None, t0 + dt.timedelta(days=3)),
+         ("h", "p1", None),
+         ("i", "p3", t0)],
+        "order_id string, product_id string, at timestamp")
+    got = {r["order_id"]: (r["matched"], r["catalog_name"])
+           for r in catalog.as_of_versions(rows, "product_id", "at", versions).collect()}
+    assert got == {"a": (False, None), "b": (True, "second"), "c": (True, "second"),
+                   "d": (True, "third"), "e": (True, "third"), "f": (False, None),
+                   "g": (False, None), "h": (False, None), "i": (False, None)}
