@@ -21,16 +21,25 @@ WINDOW_SECONDS = WINDOW_MINUTES * 60
 RECOMMENDATION_REASON = "Trending category"
 CONFIDENCE_SCORE = 0.85
 TREND_FIELDS = ["timestamp", "category", "price"]
+# What to do with a message the lenient reader cannot accept: route it to
+# quarantine and go on, or stop the job (the original job's behaviour).
+ON_ERROR = ("quarantine", "fail")
 
 
-def read_orders_leniently(order_log: DataFrame) -> DataFrame:
+def read_orders_leniently(order_log: DataFrame, on_error: str = "quarantine") -> DataFrame:
     """Per delivered row: id, arrival, accepted flag and the lenient fields.
 
     category and order_timestamp are text (string as is, null as 'null', other
     scalars as JSON text, containers as ''); price is a number (numeric text
     parsed, true 1.0, anything else 0.0); event_ts is the order's own time when
     its text is UTC ISO-8601.
+
+    With ``on_error="fail"`` the first message that is not accepted fails the
+    task that reads it (and so the job or streaming query), naming the
+    message's partition and offset.
     """
+    if on_error not in ON_ERROR:
+        raise ValueError(f"on_error must be one of {ON_ERROR}")
     parsed = order_log.select(
         F.col("partition").alias("source_partition"),
         F.col("offset").alias("source_offset"),
@@ -43,6 +52,10 @@ def read_orders_leniently(order_log: DataFrame) -> DataFrame:
     for fv in fields.values():
         accepted = accepted & fv.isNotNull()
     order_ts = J.lenient_text(fields["timestamp"])
+    if on_error == "fail":
+        message = F.format_string("malformed order message at partition %d offset %d",
+                                  F.col("source_partition"), F.col("source_offset"))
+        accepted = F.when(accepted, F.lit(True)).otherwise(F.raise_error(message).cast("boolean"))
     return parsed.select(
         "source_partition", "source_offset", "arrival_ts",
         accepted.alias("accepted"),
@@ -53,9 +66,9 @@ def read_orders_leniently(order_log: DataFrame) -> DataFrame:
     )
 
 
-def accepted_orders(order_log: DataFrame) -> DataFrame:
+def accepted_orders(order_log: DataFrame, on_error: str = "quarantine") -> DataFrame:
     """Distinct accepted messages (exact copies folded, retries kept)."""
-    return (read_orders_leniently(order_log).filter("accepted").drop("accepted")
+    return (read_orders_leniently(order_log, on_error).filter("accepted").drop("accepted")
             .distinct())
 
 

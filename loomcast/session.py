@@ -15,11 +15,15 @@ SEMANTIC_CONF = {
 }
 
 # Runtime re-planning: coalesce small shuffles, split skewed join partitions and
-# turn a join into a broadcast only after the measured side proves small.
+# turn a join into a broadcast only after the measured side proves small. The
+# planner's own broadcast choice is off, because it rests on size estimates
+# (file sizes before filters, joins and aggregates), not on measured sizes.
 ADAPTIVE_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
 }
 
 

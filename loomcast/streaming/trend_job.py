@@ -35,8 +35,9 @@ DEFAULT_CLOSE_DELAY = "10 minutes"
 END_OF_INPUT = dt.datetime(9999, 1, 1)
 
 
-def _orders(spark: SparkSession, order_log: str | DataFrame, max_files: int | None) -> DataFrame:
-    parsed = trends.read_orders_leniently(read_log_stream(spark, order_log, max_files))
+def _orders(spark: SparkSession, order_log: str | DataFrame, max_files: int | None,
+            on_error: str = "quarantine") -> DataFrame:
+    parsed = trends.read_orders_leniently(read_log_stream(spark, order_log, max_files), on_error)
     return parsed.select("source_partition", "source_offset", "arrival_ts", "accepted", "category", "price")
 
 
@@ -57,7 +58,7 @@ def _heartbeats(spark: SparkSession, control_dir: str | None, rate_per_second: i
 
 def streaming_trends(spark: SparkSession, order_log: str | DataFrame, control_dir: str | None = None,
                      heartbeat_rate: int | None = None, close_delay: str = DEFAULT_CLOSE_DELAY,
-                     max_files: int | None = None) -> tuple[DataFrame, DataFrame]:
+                     max_files: int | None = None, on_error: str = "quarantine") -> tuple[DataFrame, DataFrame]:
     """(trends, rejects) as streaming DataFrames.
 
     Copies of one message are folded while their window is open (the
@@ -65,7 +66,7 @@ def streaming_trends(spark: SparkSession, order_log: str | DataFrame, control_di
     closes); later copies belong to a closed window and are dropped as late.
     """
     configure(spark)
-    orders = _orders(spark, order_log, max_files)
+    orders = _orders(spark, order_log, max_files, on_error)
     rejects = orders.filter(~F.col("accepted")).select("source_partition", "source_offset", "arrival_ts")
     accepted = orders.filter("accepted")
     beats = _heartbeats(spark, control_dir, heartbeat_rate)
@@ -113,14 +114,14 @@ def write_trend_outputs(batch: DataFrame, batch_id: int, output_dir: str,
 def start_trend_job(spark: SparkSession, order_log: str | DataFrame, output_dir: str, checkpoint_dir: str,
                     control_dir: str | None = None, heartbeat_rate: int | None = None,
                     available_now: bool = False, trigger_seconds: int = 5,
-                    kafka_servers: str | None = None):
+                    kafka_servers: str | None = None, on_error: str = "quarantine"):
     """Start the trend job and its quarantine writer; returns both queries.
 
     ``order_log`` is a landed log folder or an envelope stream such as the
     orders topic (``loomcast.sources.kafka.read_topic_stream``); with
     ``kafka_servers`` the records are also published to their topics.
     """
-    out, rejects = streaming_trends(spark, order_log, control_dir, heartbeat_rate)
+    out, rejects = streaming_trends(spark, order_log, control_dir, heartbeat_rate, on_error=on_error)
     trigger = {"availableNow": True} if available_now else {"processingTime": f"{trigger_seconds} seconds"}
     q1 = (out.writeStream.outputMode("append").trigger(**trigger)
           .option("checkpointLocation", os.path.join(checkpoint_dir, "trends"))

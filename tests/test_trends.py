@@ -85,3 +85,20 @@ def test_event_time_watermark_drops_behind_bound(spark):
     assert got[(t, "D")] == (pytest.approx(50.3), 1)
     assert got[(t, "S")] == (None, 1)  # the T order moved the watermark to 00:10:05
     assert got[(t + dt.timedelta(minutes=10), "T")] == (50.0, 0)
+
+
+def test_fail_mode_stops_on_a_malformed_order(spark):
+    log = read_log(spark, table_path(data_dir("odd"), "order_messages"))
+    rejected = trends.rejected_orders(log).count()
+    assert rejected > 0
+    with pytest.raises(Exception, match="malformed order message at partition"):
+        trends.accepted_orders(log, on_error="fail").count()
+    # Only accepted messages: fail mode changes nothing.
+    clean = trends.read_orders_leniently(log).filter("accepted").select("source_partition", "source_offset")
+    good = log.join(clean.withColumnRenamed("source_partition", "partition")
+                    .withColumnRenamed("source_offset", "offset"), on=["partition", "offset"], how="left_semi")
+    quarantine = trends.window_sales(trends.accepted_orders(good))
+    failing = trends.window_sales(trends.accepted_orders(good, on_error="fail"))
+    assert quarantine.exceptAll(failing).count() == 0 and failing.exceptAll(quarantine).count() == 0
+    with pytest.raises(ValueError):
+        trends.read_orders_leniently(log, on_error="ignore")
