@@ -314,39 +314,98 @@ FROM grid WHERE metric = 'kafka_topic_partitions'
 GROUP BY 1, 2
 """
 
-UNDER_REPLICATED_ALERT_SQL = "WITH" + _GRID_SQL + """,
-sums AS (
+_UNDER_REPLICATED_ROWS = """
+under_sums AS (
     SELECT ts, sum(value) AS v FROM grid
     WHERE metric = 'kafka_server_replicamanager_underreplicatedpartitions' GROUP BY ts
 ),
-holding AS (
+under_holding AS (
     SELECT ts, epoch_us(ts) // 30000000 - row_number() OVER (ORDER BY ts) AS island
-    FROM sums WHERE NOT isnan(v) AND v > 0
+    FROM under_sums WHERE NOT isnan(v) AND v > 0
 ),
-runs AS (SELECT ts, min(ts) OVER (PARTITION BY island) AS active_since FROM holding)
-SELECT 'KafkaTopicUnderReplicated' AS alert, 'warning' AS severity, ts, active_since,
-       CASE WHEN ts - active_since < INTERVAL 10 MINUTE THEN 'pending' ELSE 'firing' END AS state
-FROM runs
-"""
+under_runs AS (SELECT ts, min(ts) OVER (PARTITION BY island) AS active_since FROM under_holding),
+under_rows AS (
+    SELECT 'KafkaTopicUnderReplicated' AS alert, 'warning' AS severity, ts, active_since,
+           CASE WHEN ts - active_since < INTERVAL 10 MINUTE THEN 'pending' ELSE 'firing' END AS state
+    FROM under_runs
+)"""
 
-BROKER_OFFLINE_ALERT_SQL = "WITH" + _GRID_SQL + """,
-sums AS (
+_BROKER_OFFLINE_ROWS = """
+broker_sums AS (
     SELECT coalesce(json_extract_string(labels, '$.strimzi_io_name'), '') AS strimzi_io_name, ts,
            sum(value) AS v
     FROM grid WHERE metric = 'kafka_server_replicamanager_leaders' GROUP BY 1, 2
 ),
-holding AS (
+broker_holding AS (
     SELECT strimzi_io_name, ts,
            epoch_us(ts) // 30000000 - row_number() OVER (PARTITION BY strimzi_io_name ORDER BY ts) AS island
-    FROM sums WHERE NOT isnan(v) AND v < 3
+    FROM broker_sums WHERE NOT isnan(v) AND v < 3
 ),
-runs AS (
+broker_runs AS (
     SELECT strimzi_io_name, ts, min(ts) OVER (PARTITION BY strimzi_io_name, island) AS active_since
-    FROM holding
+    FROM broker_holding
+),
+broker_rows AS (
+    SELECT 'KafkaBrokerOffline' AS alert, 'critical' AS severity, strimzi_io_name, ts, active_since,
+           CASE WHEN ts - active_since < INTERVAL 5 MINUTE THEN 'pending' ELSE 'firing' END AS state
+    FROM broker_runs
+)"""
+
+_REGISTRY_ABSENT_ROWS = """
+registry_ticks AS (
+    SELECT make_timestamp(unnest(range(epoch_us(min(ts)), epoch_us(max(ts)) + 1, 30000000))) AS ts
+    FROM grid
+),
+registry_present AS (
+    SELECT DISTINCT ts FROM grid
+    WHERE metric = 'up' AND json_extract_string(labels, '$.job') = 'schema-registry'
+),
+registry_absent AS (
+    SELECT ts, epoch_us(ts) // 30000000 - row_number() OVER (ORDER BY ts) AS island
+    FROM registry_ticks WHERE ts NOT IN (SELECT ts FROM registry_present)
+),
+registry_runs AS (SELECT ts, min(ts) OVER (PARTITION BY island) AS active_since FROM registry_absent),
+registry_rows AS (
+    SELECT 'ApicurioRegistryDown' AS alert, 'critical' AS severity, ts, active_since,
+           CASE WHEN ts - active_since < INTERVAL 5 MINUTE THEN 'pending' ELSE 'firing' END AS state
+    FROM registry_runs
+)"""
+
+UNDER_REPLICATED_ALERT_SQL = "WITH" + _GRID_SQL + "," + _UNDER_REPLICATED_ROWS + """
+SELECT * FROM under_rows
+"""
+
+BROKER_OFFLINE_ALERT_SQL = "WITH" + _GRID_SQL + "," + _BROKER_OFFLINE_ROWS + """
+SELECT * FROM broker_rows
+"""
+
+REGISTRY_ABSENT_ALERT_SQL = "WITH" + _GRID_SQL + "," + _REGISTRY_ABSENT_ROWS + """
+SELECT * FROM registry_rows
+"""
+
+ALERT_EPISODES_SQL = ("WITH" + _GRID_SQL + "," + _UNDER_REPLICATED_ROWS + "," + _BROKER_OFFLINE_ROWS + ","
+                      + _REGISTRY_ABSENT_ROWS + """,
+alert_rows AS (
+    SELECT alert, severity, strimzi_io_name AS grp, ts, active_since, state FROM broker_rows
+    UNION ALL SELECT alert, severity, '' AS grp, ts, active_since, state FROM under_rows
+    UNION ALL SELECT alert, severity, '' AS grp, ts, active_since, state FROM registry_rows
+)
+SELECT alert, severity, grp AS "group", active_since AS started,
+       min(ts) FILTER (WHERE state = 'firing') AS fired_at,
+       max(ts) + INTERVAL 30 SECOND AS ended, count(*) AS ticks
+FROM alert_rows GROUP BY alert, severity, grp, active_since
+""")
+
+CONTROLLER_COUNT_PANEL_SQL = "WITH" + _GRID_SQL + """,
+panel_end AS (SELECT (epoch_us(max(ts)) // 30000000) * 30000000 AS end_us FROM metric_points),
+panel AS (
+    SELECT g.labels, json_extract_string(g.labels, '$.pod') AS pod, g.ts, g.value,
+           json_extract_string(g.labels, '$.strimzi_io_name') AS cluster
+    FROM grid g, panel_end e
+    WHERE g.metric = 'kafka_controller_kafkacontroller_activecontrollercount'
+      AND epoch_us(g.ts) BETWEEN e.end_us - 21600000000 AND e.end_us
 )
-SELECT 'KafkaBrokerOffline' AS alert, 'critical' AS severity, strimzi_io_name, ts, active_since,
-       CASE WHEN ts - active_since < INTERVAL 5 MINUTE THEN 'pending' ELSE 'firing' END AS state
-FROM runs
+SELECT labels, pod, ts, value, sum(value) OVER (PARTITION BY ts, cluster) AS controllers FROM panel
 """
 
 SCRAPE_HEALTH_SQL = "WITH" + _DISTINCT_POINTS_SQL + """

@@ -18,6 +18,9 @@ CASES = {
     "partitions_by_topic": (metrics.PARTITIONS_BY_TOPIC_SQL, jobs.topic_partition_totals),
     "under_replicated_alert": (metrics.UNDER_REPLICATED_ALERT_SQL, jobs.under_replicated),
     "broker_offline_alert": (metrics.BROKER_OFFLINE_ALERT_SQL, jobs.broker_offline),
+    "registry_absent_alert": (metrics.REGISTRY_ABSENT_ALERT_SQL, jobs.registry_absent),
+    "alert_episodes": (metrics.ALERT_EPISODES_SQL, jobs.alert_history),
+    "controller_count_panel": (metrics.CONTROLLER_COUNT_PANEL_SQL, jobs.controller_panel),
     "scrape_health": (metrics.SCRAPE_HEALTH_SQL, jobs.target_availability),
     "metric_downsample": (metrics.METRIC_DOWNSAMPLE_SQL, jobs.downsampled_series),
     "series_catalog": (metrics.SERIES_CATALOG_SQL, jobs.stored_series_catalog),
