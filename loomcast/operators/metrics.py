@@ -67,19 +67,25 @@ def _rule_match(bean: Column, pattern: str, template: str, kind: str,
 
 
 def metrics_normalize(raw: DataFrame, target_pattern: str = BROKER_TARGET) -> DataFrame:
-    """Named, typed, labelled samples from raw beans of broker-cluster targets."""
-    rows = raw.dropDuplicates(["bean", "target", "ts"])
+    """Named, typed, labelled samples from raw beans of broker-cluster targets.
+
+    Rules are matched on every scanned row, before any shuffle; repeated raw
+    rows give identical samples, which the final ``distinct`` folds (combined
+    within each task first).
+    """
     target = labels_map("target")
-    kept = rows.filter(F.coalesce(target["strimzi_io_name"].rlike(f"^(?:{target_pattern})$"), F.lit(False)))
+    kept = raw.filter(F.coalesce(target["strimzi_io_name"].rlike(f"^(?:{target_pattern})$"), F.lit(False)))
     bean = F.col("bean")
     matched = F.coalesce(*[_rule_match(bean, *rule) for rule in EXPORT_RULES])
-    named = kept.select(target.alias("target_labels"), "ts", "value", matched.alias("m")) \
+    # The rules run once per row: as a one-row generator, the match cannot be
+    # copied into the filter below it.
+    named = kept.select(target.alias("target_labels"), "ts", "value", F.explode(F.array(matched)).alias("m")) \
         .filter(F.col("m").isNotNull())
     rule_names = F.map_keys("m.rule_labels")
     base = F.map_filter("target_labels", lambda k, v: ~F.array_contains(rule_names, k))
     merged = F.map_concat(base, F.col("m.rule_labels"))
     return named.select(F.col("m.metric").alias("metric"), F.col("m.type").alias("type"),
-                        labels_text(merged).alias("labels"), "ts", "value")
+                        labels_text(merged).alias("labels"), "ts", "value").distinct()
 
 
 def distinct_points(points: DataFrame) -> DataFrame:

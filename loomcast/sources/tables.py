@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampType
 
 from loomcast.session import configure
+from loomcast.sources.messages import spread_splits
 
 PURCHASE_SCHEMA = StructType([
     StructField("order_id", StringType()),
@@ -41,8 +42,10 @@ def read_purchases(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_raw_samples(spark: SparkSession, path: str) -> DataFrame:
+    """Raw beans; an under-split scan is spread before the per-row rule
+    matching."""
     configure(spark)
-    return spark.read.schema(RAW_SAMPLE_SCHEMA).parquet(path)
+    return spread_splits(spark.read.schema(RAW_SAMPLE_SCHEMA).parquet(path))
 
 
 def read_metric_points(spark: SparkSession, path: str) -> DataFrame:
