@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -164,3 +165,50 @@ def test_normalized_samples_of_table(spark):
         assert list(labels) == sorted(labels)
         assert labels["strimzi_io_name"].endswith("-kafka")
         assert r["type"] in ("gauge", "counter")
+
+
+# The export rules restated as Python patterns for the row-by-row check:
+# (pattern matched in full, name template, type, rule labels as (name, group)).
+PY_RULES = [
+    (r"kafka\.server<type=(.+), name=(.+), clientId=(.+), topic=(.+), partition=(.*)><>Value",
+     "kafka_server_{1}_{2}", "gauge", [("clientId", 3), ("topic", 4), ("partition", 5)]),
+    (r"kafka\.server<type=(.+), name=(.+), clientId=(.+)><>Value", "kafka_server_{1}_{2}", "gauge",
+     [("clientId", 3)]),
+    (r"kafka\.server<type=(.+), name=(.+)><>Value", "kafka_server_{1}_{2}", "gauge", []),
+    (r"kafka\.server<type=(.+), name=(.+)><>Count", "kafka_server_{1}_{2}_count", "counter", []),
+    (r"kafka\.controller<type=(.+), name=(.+)><>Value", "kafka_controller_{1}_{2}", "gauge", []),
+    (r"org\.apache\.ZooKeeperService<name0=ReplicatedServer_id(\d+), name1=replica\.(\d+)><>(\w+)",
+     "zookeeper_{3}", "gauge", [("server", 1), ("replicaId", 2)]),
+    (r"org\.apache\.ZooKeeperService<name0=ReplicatedServer_id(\d+), name1=replica\.(\d+), name2=(\w+)><>(\w+)",
+     "zookeeper_{3}_{4}", "gauge", [("server", 1), ("replicaId", 2)]),
+]
+
+
+def normalize_row(bean, target):
+    labels = json.loads(target) if target else None
+    if not isinstance(labels, dict) or not re.fullmatch(r".*-kafka", str(labels.get("strimzi_io_name", ""))):
+        return None
+    for pattern, template, kind, rule_labels in PY_RULES:
+        m = re.fullmatch(pattern, bean or "")
+        if m:
+            name = re.sub(r"[^a-z0-9_:]+", "_", template.format(*([""] + list(m.groups()))).lower())
+            merged = {**labels, **{n: m.group(g) for n, g in rule_labels}}
+            text = json.dumps(dict(sorted(merged.items())), separators=(",", ":"), ensure_ascii=False)
+            return name, kind, text
+    return None
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_normalized_samples_equal_row_by_row(spark, folder):
+    path = table_path(data_dir(folder), "jmx_samples")
+    want = set()
+    for r in load(path):
+        named = normalize_row(r["bean"], r["target"])
+        if named:
+            value = "nan" if r["value"] is not None and math.isnan(r["value"]) else r["value"]
+            want.add((*named, utc(r["ts"]), value))
+    rows = metrics.metrics_normalize(read_raw_samples(spark, path)).collect()
+    got = [(r["metric"], r["type"], r["labels"], r["ts"].replace(tzinfo=UTC),
+            "nan" if r["value"] is not None and math.isnan(r["value"]) else r["value"]) for r in rows]
+    assert len(got) == len(set(got)), "one row per kept sample"
+    assert set(got) == want
