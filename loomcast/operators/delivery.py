@@ -50,21 +50,21 @@ def duplicate_deliveries(order_log: DataFrame) -> DataFrame:
 def offset_completeness(logs: DataFrame) -> DataFrame:
     """Per topic partition: offset range, present, missing and copied offsets,
     and offsets that arrived earlier than the next lower present offset."""
-    rows = logs.select("topic", "partition", "offset", "timestamp")
-    copies = rows.groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("rows"))
-    present = rows.distinct().withColumn("_bucket", F.floor(F.col("offset") / OFFSET_BUCKET))
+    present = (logs.groupBy("topic", "partition", "offset", "timestamp")
+               .agg(F.count(F.lit(1)).alias("copies"))
+               .withColumn("_bucket", F.floor(F.col("offset") / OFFSET_BUCKET)))
     with_prev = neighbor(present, ["topic", "partition"], ["offset"], ["timestamp"], "_bucket",
                          direction="prev", prefix="prev_")
     stats = with_prev.groupBy("topic", "partition").agg(
         F.min("offset").alias("first_offset"),
         F.max("offset").alias("last_offset"),
         F.count(F.lit(1)).alias("messages"),
+        F.sum("copies").alias("rows"),
         F.count(F.when(F.col("timestamp") < F.col("prev_timestamp"), 1)).alias("out_of_order"),
         F.min("timestamp").alias("first_ts"),
         F.max("timestamp").alias("last_ts"),
     )
-    joined = stats.join(copies, on=["topic", "partition"], how="inner")
-    return joined.select(
+    return stats.select(
         "topic", "partition", "first_offset", "last_offset", "messages",
         (F.col("last_offset") - F.col("first_offset") + 1 - F.col("messages")).alias("missing"),
         (F.col("rows") - F.col("messages")).alias("copied_rows"),
