@@ -8,7 +8,7 @@ import re
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -147,9 +147,11 @@ def category_variants(logs: DataFrame) -> DataFrame:
         .filter(F.col("category").isNotNull()).distinct()
     counts = msgs.groupBy("topic", "category").agg(F.count(F.lit(1)).alias("messages"))
     normal = counts.withColumn("normal_form", normal_category("category"))
-    variants = normal.groupBy("topic", "normal_form").agg(F.count(F.lit(1)).alias("variants"))
-    return normal.join(variants, on=["topic", "normal_form"], how="inner").select(
-        "topic", "category", "normal_form", "messages", "variants")
+    # One row per distinct spelling: the window counts spellings of a normal
+    # form in the same pass, with no second read of the logs.
+    same_form = Window.partitionBy("topic", "normal_form")
+    return normal.select("topic", "category", "normal_form", "messages",
+                         F.count(F.lit(1)).over(same_form).alias("variants"))
 
 
 # Reference SQL (DuckDB dialect) over the three stored logs, used to check

@@ -32,13 +32,25 @@ def category_window_rank(trends: DataFrame) -> DataFrame:
 
 
 def category_sales_change(trends: DataFrame) -> DataFrame:
-    """Change of each category's sales against the window 10 minutes earlier."""
-    current = trends.select("window_start", "category", "total_sales")
-    previous = trends.select(shift("window_start", WINDOW_SECONDS).alias("window_start"), "category",
-                             F.col("total_sales").alias("previous_sales"))
-    joined = current.join(previous, on=["window_start", "category"], how="left")
+    """Change of each category's sales against the window 10 minutes earlier.
+
+    Each trend row is sent to its own window and, as the previous total, to
+    the window after it; one aggregate then pairs them, so the trend rows are
+    computed once (no self-join).
+    """
+    roles = F.array(
+        F.struct(F.col("window_start").alias("w"), F.lit(True).alias("is_current"),
+                 F.col("total_sales").alias("sales")),
+        F.struct(shift("window_start", WINDOW_SECONDS).alias("w"), F.lit(False).alias("is_current"),
+                 F.col("total_sales").alias("sales")))
+    sent = trends.select("category", F.explode(roles).alias("r")).select(
+        F.col("r.w").alias("window_start"), "category", "r.is_current", "r.sales")
+    paired = sent.groupBy("window_start", "category").agg(
+        F.max(F.col("is_current").cast("int")).alias("present"),
+        F.max(F.when(F.col("is_current"), F.col("sales"))).alias("total_sales"),
+        F.max(F.when(~F.col("is_current"), F.col("sales"))).alias("previous_sales"))
     prev = F.coalesce(F.col("previous_sales"), F.lit(0.0))
-    return joined.select(
+    return paired.filter(F.col("present") == 1).select(
         "window_start", "category", "total_sales", prev.alias("previous_sales"),
         (F.col("total_sales") - prev).alias("change"),
         F.when(prev != 0, F.col("total_sales") / prev).alias("ratio"),

@@ -46,6 +46,24 @@ def test_window_rank_share_and_change(spark):
     assert change[(10, "A")] == (10.0, -6.0, 0.4)
     assert change[(0, "A")] == (0.0, 10.0, None)
     assert change[(30, "A")] == (0.0, 0.0, None)
+    assert set(change) == {(0, "A"), (0, "B"), (0, "C"), (10, "A"), (30, "A")}
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_sales_change_matches_row_by_row(spark, folder):
+    path = table_path(data_dir(folder), "order_messages")
+    sums = trend_windows(load(path))
+    step = dt.timedelta(minutes=10)
+    trend_rows = trends.window_sales(trends.accepted_orders(read_log(spark, path)))
+    got = {(utc(r["window_start"]), r["category"]): (r["total_sales"], r["previous_sales"], r["change"])
+           for r in window_reports.category_sales_change(trend_rows).collect()}
+    assert set(got) == set(sums)
+    for (w, c), total in sums.items():
+        prev = sums.get((w - step, c), 0.0)
+        g_total, g_prev, g_change = got[(w, c)]
+        assert math.isclose(g_total, total, rel_tol=1e-9, abs_tol=1e-9)
+        assert math.isclose(g_prev, prev, rel_tol=1e-9, abs_tol=1e-9)
+        assert math.isclose(g_change, total - prev, rel_tol=1e-9, abs_tol=1e-6)
 
 
 def test_rolling_hour_and_idle_windows(spark):
