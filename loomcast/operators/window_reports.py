@@ -80,10 +80,14 @@ def rolling_hour_sales(accepted: DataFrame) -> DataFrame:
 def idle_category_windows(trends: DataFrame, min_windows: int = 100, bucket_seconds: int = 7 * 86400) -> DataFrame:
     """Empty 10-minute windows between a regular category's first and last
     window, each with the length of the empty run around it."""
+    # One row per category and window: the table grows with the time span,
+    # not with the order volume. It is checkpointed so the two passes of the
+    # ordered scan below read it instead of recomputing the windows from the
+    # log.
     present = trends.select("category", "window_start").distinct()
-    regular = present.groupBy("category").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_windows)
-    present = present.join(regular.select("category"), on="category", how="left_semi")
-    present = present.withColumn("_bucket", floor_time("window_start", bucket_seconds))
+    counted = present.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("category")))
+    present = (counted.filter(F.col("_n") >= min_windows).drop("_n")
+               .withColumn("_bucket", floor_time("window_start", bucket_seconds)).checkpoint())
     with_next = neighbor(present, ["category"], ["window_start"], ["window_start"], "_bucket",
                          direction="next", prefix="next_")
     gap_us = F.unix_micros("next_window_start") - F.unix_micros("window_start")

@@ -120,3 +120,28 @@ def test_fail_mode_stops_on_a_malformed_order(spark):
     assert quarantine.exceptAll(failing).count() == 0 and failing.exceptAll(quarantine).count() == 0
     with pytest.raises(ValueError):
         trends.read_orders_leniently(log, on_error="ignore")
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_idle_windows_match_row_by_row(spark, folder):
+    path = table_path(data_dir(folder), "order_messages")
+    step = dt.timedelta(minutes=10)
+    windows = {}
+    for w, c in trend_windows(load(path)):
+        windows.setdefault(c, set()).add(w)
+    want = {}
+    for c, ws in windows.items():
+        if len(ws) < 100:
+            continue
+        ordered = sorted(ws)
+        for a, b in zip(ordered, ordered[1:]):
+            gap = (b - a) // step - 1
+            for k in range(1, gap + 1):
+                want[(c, a + k * step)] = gap
+    trend_rows = trends.window_sales(trends.accepted_orders(read_log(spark, path)))
+    rows = window_reports.idle_category_windows(trend_rows).collect()
+    got = {(r["category"], utc(r["window_start"])): r["gap_windows"] for r in rows}
+    assert len(got) == len(rows)
+    assert got == want
+    if folder == "sf0.01":
+        assert want, "regular categories have idle windows"
