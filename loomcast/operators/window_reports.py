@@ -113,9 +113,14 @@ def trend_event_time(accepted: DataFrame, delay_seconds: int = WATERMARK_DELAY_S
     is dropped and counted. Messages without a readable event time are left
     out. The running maximum is computed per arrival minute and carried across
     minutes, so no single task scans the whole log.
+
+    The scan reads its input twice (per-minute maxima, then the rows), so the
+    typed columns it needs are checkpointed once instead of parsing the log
+    bodies twice.
     """
-    readable = accepted.filter(F.col("event_ts").isNotNull()).withColumn(
-        "_bucket", floor_time("arrival_ts", bucket_seconds))
+    readable = accepted.filter(F.col("event_ts").isNotNull()).select(
+        "arrival_ts", "source_partition", "source_offset", "event_ts", "category", "price",
+        floor_time("arrival_ts", bucket_seconds).alias("_bucket")).checkpoint()
     scanned = prefix_max(readable, [], ["arrival_ts", "source_partition", "source_offset"], "event_ts",
                          "_bucket", "_seen_max", inclusive=False)
     window_start = floor_time("event_ts", WINDOW_SECONDS)
