@@ -271,10 +271,14 @@ def series_catalog(points: DataFrame) -> DataFrame:
 
 def counter_rate(samples: DataFrame) -> DataFrame:
     """Per counter series and minute: increase (restarts counted from zero)
-    and per-second rate, from consecutive sample pairs."""
+    and per-second rate, from consecutive sample pairs.
+
+    The pairing reads the counter samples twice, so they are checkpointed
+    once rather than naming the raw beans twice.
+    """
     counters = samples.filter(F.col("type") == "counter").select(*SERIES, "ts", "value") \
         .dropDuplicates(["metric", "labels", "ts"]) \
-        .withColumn("_bucket", floor_time("ts", SERIES_BUCKET_SECONDS))
+        .withColumn("_bucket", floor_time("ts", SERIES_BUCKET_SECONDS)).checkpoint()
     prev = neighbor(counters, SERIES, ["ts"], ["value"], "_bucket", direction="prev", prefix="prev_")
     pairs = prev.filter(F.col("prev_value").isNotNull() & ~F.isnan("value") & ~F.isnan("prev_value"))
     inc = F.when(F.col("value") < F.col("prev_value"), F.col("value")) \
