@@ -212,3 +212,28 @@ def test_normalized_samples_equal_row_by_row(spark, folder):
             "nan" if r["value"] is not None and math.isnan(r["value"]) else r["value"]) for r in rows]
     assert len(got) == len(set(got)), "one row per kept sample"
     assert set(got) == want
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_counter_rate_equals_row_by_row(spark, folder):
+    path = table_path(data_dir(folder), "jmx_samples")
+    series = {}
+    for r in load(path):
+        named = normalize_row(r["bean"], r["target"])
+        if named and named[1] == "counter":
+            series.setdefault((named[0], named[2]), {}).setdefault(utc(r["ts"]), r["value"])
+    want = {}
+    for (metric, labels), points in series.items():
+        ordered = sorted(points.items())
+        for (_, prev), (ts, value) in zip(ordered, ordered[1:]):
+            if prev is None or value is None or math.isnan(prev) or math.isnan(value):
+                continue
+            minute = ts.replace(second=0, microsecond=0)
+            inc = value if value < prev else value - prev
+            want[(metric, labels, minute)] = want.get((metric, labels, minute), 0.0) + inc
+    samples = metrics.metrics_normalize(read_raw_samples(spark, path))
+    got = {(r["metric"], r["labels"], utc(r["minute"])): r["increase"]
+           for r in metrics.counter_rate(samples).collect()}
+    assert set(got) == set(want)
+    for k, v in want.items():
+        assert math.isclose(got[k], v, rel_tol=1e-9, abs_tol=1e-9)
