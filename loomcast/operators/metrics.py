@@ -36,6 +36,13 @@ EXPORT_RULES = [
 ]
 BROKER_TARGET = ".*-kafka"
 
+# Metrics read by the stock alert rules: leaders per broker, under-replicated
+# partitions, and the scrape-health series of the schema registry.
+LEADERS_METRIC = "kafka_server_replicamanager_leaders"
+UNDER_REPLICATED_METRIC = "kafka_server_replicamanager_underreplicatedpartitions"
+UP_METRIC = "up"
+STOCK_ALERT_METRICS = (LEADERS_METRIC, UNDER_REPLICATED_METRIC, UP_METRIC)
+
 
 def labels_map(labels: Column | str = "labels") -> Column:
     return F.from_json(F.col(labels) if isinstance(labels, str) else labels, LABEL_MAP)
@@ -141,7 +148,7 @@ def _holds(value: Column, op: str, threshold: float) -> Column:
     return value.isNotNull() & ~F.isnan(value) & ok
 
 
-def broker_offline_alert(points: DataFrame, metric: str = "kafka_server_replicamanager_leaders",
+def broker_offline_alert(points: DataFrame, metric: str = LEADERS_METRIC,
                          label: str = "strimzi_io_name", threshold: float = 3.0,
                          hold_seconds: int = 300) -> DataFrame:
     sums = sum_by_label(grid_for(points, metric), label)
@@ -150,7 +157,7 @@ def broker_offline_alert(points: DataFrame, metric: str = "kafka_server_replicam
 
 
 def under_replicated_alert(points: DataFrame,
-                           metric: str = "kafka_server_replicamanager_underreplicatedpartitions",
+                           metric: str = UNDER_REPLICATED_METRIC,
                            threshold: float = 0.0, hold_seconds: int = 600) -> DataFrame:
     sums = grid_for(points, metric).groupBy("ts").agg(F.sum("value").alias("value"))
     holding = sums.filter(_holds(F.col("value"), ">", threshold)).select("ts")
@@ -169,11 +176,18 @@ def grid_tick_range(points: DataFrame) -> tuple[int, int] | None:
     return int(row["first"]), int(row["last"])
 
 
-def registry_absent_alert(points: DataFrame, metric: str = "up", label: str = "job",
-                          label_value: str = "schema-registry", hold_seconds: int = 300) -> DataFrame:
-    """Ticks on which no matching series is on the grid, in runs."""
+def registry_absent_alert(points: DataFrame, metric: str = UP_METRIC, label: str = "job",
+                          label_value: str = "schema-registry", hold_seconds: int = 300,
+                          bounds: tuple[int, int] | None = None) -> DataFrame:
+    """Ticks on which no matching series is on the grid, in runs.
+
+    The ticks span the grid of the whole sample table; pass ``bounds`` (from
+    ``grid_tick_range`` of that table) when ``points`` holds only some
+    metrics.
+    """
     spark = points.sparkSession
-    bounds = grid_tick_range(points)
+    if bounds is None:
+        bounds = grid_tick_range(points)
     step_us = STEP_SECONDS * MICROS
     if bounds is None:
         ticks = spark.range(0).select(F.timestamp_micros(F.col("id")).alias("ts"))
@@ -187,6 +201,23 @@ def registry_absent_alert(points: DataFrame, metric: str = "up", label: str = "j
     return _alert_rows(absent, [], hold_seconds, "ApicurioRegistryDown", "critical")
 
 
+def stock_alert_episodes(points: DataFrame) -> DataFrame:
+    """Episodes of the broker-offline, under-replication and registry-absent
+    rules over one sample table.
+
+    The samples of the rules' metrics are selected once and checkpointed, so
+    the table is scanned twice (the tick range reads only ``ts``) however
+    many rules share it, and each rule works on the small subset.
+    """
+    bounds = grid_tick_range(points)
+    used = points.filter(F.col("metric").isin(*STOCK_ALERT_METRICS)).checkpoint()
+    return alert_episodes([
+        (broker_offline_alert(used), "strimzi_io_name"),
+        (under_replicated_alert(used), None),
+        (registry_absent_alert(used, bounds=bounds), None),
+    ])
+
+
 def alert_episodes(alerts: list[tuple[DataFrame, str | None]]) -> DataFrame:
     """One row per run of each alert: start, first firing tick, end, ticks.
 

@@ -281,12 +281,7 @@ def registry_absent(spark: SparkSession, base: str) -> DataFrame:
 
 
 def alert_history(spark: SparkSession, base: str) -> DataFrame:
-    points = _points(spark, base)
-    return metrics.alert_episodes([
-        (metrics.broker_offline_alert(points), "strimzi_io_name"),
-        (metrics.under_replicated_alert(points), None),
-        (metrics.registry_absent_alert(points), None),
-    ])
+    return metrics.stock_alert_episodes(_points(spark, base))
 
 
 def controller_panel(spark: SparkSession, base: str) -> DataFrame:
