@@ -5,10 +5,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomcast.llm import jaccard_join, pieces, repeated_text, source_mix, toxicity
+from loomcast.llm import (embeddings, fingerprints, jaccard_join, language, pieces, quality, repeated_text, source_mix,
+                          token_files, toxicity)
 from loomcast.llm.support import prepare
 
 
@@ -55,3 +56,41 @@ def piece_tokens(spark: SparkSession, folder: str) -> DataFrame:
     model = pieces.load_pieces(tokenizer_file("piece_bpe_32k.model"))
     encoded = pieces.encode_pieces(docs, model).select("doc_id", "piece_ids")
     return pieces.decode_pieces(encoded, model)
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document's token ids stand in the written shards, and their checksum."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
+        return token_files.tokenized(docs, file.read())
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of every document, and how near an edited text and the next document are."""
+    return fingerprints.compare_with_edits(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def held_out() -> Column:
+    """A quarter of all documents, by a checksum of the id: never learned from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Main language of every document, learned from the other three quarters."""
+    docs = read_table(spark, folder, "documents")
+    model = language.fit_languages(docs.where(~held_out()))
+    return language.detect_languages(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out().alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score",
+        "language.languages")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that each document is of good quality, combined and by view."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "source", "lang")
+    model = quality.fit_quality(docs, read_table(spark, folder, "labels"))
+    return quality.score_quality(docs, model).select("doc_id", "quality.*")
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and component of every vector."""
+    return embeddings.link_vectors(read_table(spark, folder, "embeddings"))

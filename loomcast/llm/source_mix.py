@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 OTHER = "(other)"
 # Topics by terms that name them; a text takes the first whose term it holds.
 TOPIC_TERMS: dict[str, list[str]] = {
-    "licences": ["license", "License", "copyright", "Copyright"],
+    "licences": ["icense", "opyright"],
     "contacts": ["@"],
     "tables": [" | "],
 }
@@ -47,9 +47,11 @@ def topic_of(text: Column, terms: Mapping[str, list[str]] = TOPIC_TERMS) -> Colu
 
 
 def token_count(text: Column) -> Column:
-    """Runs of characters between white space; 0 for null and blank texts."""
-    trimmed = F.trim(F.translate(text, "\n\t\r", "   "))
-    return F.when(F.coalesce(F.length(trimmed), F.lit(0)) == 0, 0).otherwise(F.size(F.split(trimmed, " +")))
+    """Words of a text, as one more than its spaces and line breaks; 0 for null and
+    empty texts."""
+    size = F.octet_length(text)
+    gaps = 2 * size - sum(F.octet_length(F.replace(text, F.lit(gap), F.lit(""))) for gap in (" ", "\n"))
+    return F.when(F.coalesce(size, F.lit(0)) == 0, 0).otherwise(gaps + 1)
 
 
 def fit_cells(cells: Mapping[tuple[str, ...], float], targets: list[Mapping[str, float]],
@@ -122,7 +124,7 @@ def mix_sources(docs: DataFrame, targets: Mapping[str, Target] = TARGETS,
     cells = {(r[0], r[1], r[2]): float(r[3]) for r in totals.groupBy(
         *[group(axis, F.col(axis)).alias(f"{axis}_group") for axis in axes])
         .agg(F.sum("tokens").alias("n")).where("n > 0").collect()}
-    keys = [group(axis, column) for axis, column in axes.items()]
+    keys = [group(axis, F.col("mix.topic") if axis == "topic" else column) for axis, column in axes.items()]
     factors = fit_cells(dict(sorted(cells.items())), list(named.values())) if cells else {}
     top = max(factors.values(), default=1.0)
     chances = F.create_map(*chain.from_iterable(
@@ -130,6 +132,7 @@ def mix_sources(docs: DataFrame, targets: Mapping[str, Target] = TARGETS,
     chance = F.coalesce(chances[F.concat_ws("\x1f", *keys)], F.lit(1.0)) if factors else F.lit(1.0)
     draw = F.pmod(F.xxhash64(F.col("doc_id"), F.lit(seed)), F.lit(1 << 52)) / float(1 << 52)
     columns = [c for c in docs.columns if c != "mix"]
-    scored = docs.select(*columns, F.struct(topic.alias("topic"), tokens.cast("long").alias("tokens"),
-                                            F.when(tokens == 0, 1.0).otherwise(chance).alias("probability")).alias("mix"))
+    found = docs.select(*columns, F.struct(topic.alias("topic"), tokens.cast("long").alias("tokens")).alias("mix"))
+    scored = found.withColumn("mix", F.col("mix").withField(
+        "probability", F.when(F.col("mix.tokens") == 0, 1.0).otherwise(chance)))
     return scored.withColumn("mix", F.col("mix").withField("kept", draw < F.col("mix.probability")))

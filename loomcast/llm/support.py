@@ -106,36 +106,41 @@ def _pieces(data: bytes) -> Iterator[bytes]:
     yield data[at:]
 
 
-def hash_words(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of the lower-cased words of each text, and where each text's
-    words begin (one entry more than texts). Words are runs of ASCII letters and
-    digits and of all characters beyond ASCII."""
-    hashes, counts = [], np.zeros(len(texts) + 1, dtype=np.int64)
+def word_steps(texts: Sequence[str | None], is_word: np.ndarray = IS_WORD) -> Iterator[tuple]:
+    """The words of lower-cased texts in steps of bounded size: (bytes, word starts,
+    word ends, text of each word)."""
     batch: list[tuple[int, bytes]] = []
     size = 0
 
-    def flush() -> None:
+    def step() -> tuple:
         data = np.frombuffer(b" ".join([b"", *(p for _, p in batch), b""]), dtype=np.uint8)
-        word = IS_WORD[data]
+        word = is_word[data]
         edge = np.flatnonzero(word[1:] != word[:-1]) + 1
-        starts, ends = edge[::2], edge[1::2]
-        hashes.append(RangeHasher(data).ranges(starts, ends))
+        starts = edge[::2]
         begins = np.cumsum([1] + [len(p) + 1 for _, p in batch])
-        per_piece = np.diff(np.searchsorted(starts, begins))
-        np.add.at(counts, [i + 1 for i, _ in batch], per_piece)
+        owner = np.repeat([i for i, _ in batch], np.diff(np.searchsorted(starts, begins)))
+        return data, starts, edge[1::2], owner
 
     for i, text in enumerate(texts):
-        if not text:
-            continue
-        for piece in _pieces(text.lower().encode("utf-8", "replace")):
+        for piece in _pieces(text.lower().encode("utf-8", "replace")) if text else ():
             if batch and size + len(piece) > PIECE_BYTES // 4:
-                flush()
+                yield step()
                 batch, size = [], 0
             batch.append((i, piece))
             size += len(piece) + 1
     if batch:
-        flush()
-    return (np.concatenate(hashes) if hashes else np.empty(0, U64)), np.cumsum(counts)
+        yield step()
+
+
+def hash_words(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of the lower-cased words of each text, and where each text's
+    words begin (one entry more than texts). Words are runs of ASCII letters and
+    digits and of all characters beyond ASCII."""
+    hashes, counts = [np.empty(0, U64)], np.zeros(len(texts) + 1, dtype=np.int64)
+    for data, starts, ends, owner in word_steps(texts):
+        hashes.append(RangeHasher(data).ranges(starts, ends))
+        counts[1:] += np.bincount(owner, minlength=len(texts))
+    return np.concatenate(hashes), np.cumsum(counts)
 
 
 def signed(h: np.ndarray) -> np.ndarray:

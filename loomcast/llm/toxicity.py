@@ -108,7 +108,7 @@ def fit_cumulative_link(x: np.ndarray, grades: np.ndarray, steps: int = 500,
     for step in range(1, steps + 1):
         w, gaps = params[:k], np.exp(params[k + 1:])
         cuts = params[k] + np.concatenate([[0.0], np.cumsum(gaps)])
-        score = x @ w
+        score = x @ w.astype(x.dtype)
         edges = np.concatenate([[-np.inf], cuts, [np.inf]])
         high, low = sigmoid(edges[grades + 1] - score), sigmoid(edges[grades] - score)
         high, low = np.where(grades == top, 1.0, high), np.where(grades == 0, 0.0, low)
@@ -119,7 +119,7 @@ def fit_cumulative_link(x: np.ndarray, grades: np.ndarray, steps: int = 500,
         np.add.at(d_cut, grades, low * (1 - low) / p / n)
         d_cut = d_cut[1:-1]
         tail = np.cumsum(d_cut[::-1])[::-1]
-        grad = np.concatenate([x.T @ d_score + penalty * w, tail[:1], tail[1:] * gaps])
+        grad = np.concatenate([x.T @ d_score.astype(x.dtype) + penalty * w, tail[:1], tail[1:] * gaps])
         m, v = 0.9 * m + 0.1 * grad, 0.999 * v + 0.001 * grad * grad
         params = params - 0.1 * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.999 ** step)) + 1e-8)
     return params[:k], params[k] + np.concatenate([[0.0], np.cumsum(np.exp(params[k + 1:]))])
