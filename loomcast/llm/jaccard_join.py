@@ -14,6 +14,7 @@ group of candidates all shingle sets are compared, so links and counts are exact
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -153,26 +154,33 @@ def _candidate_links(sets: DataFrame, similarity: float, width: int) -> DataFram
         for batch in batches:
             minima = np.frombuffer(b"".join(batch.column("minima").to_pylist()), np.uint32).reshape(-1, HASHES)
             below = _children(batch.column("path").to_numpy().view(U64), minima)
-            ids = np.repeat(batch.column("set_id").to_numpy(), CHILDREN)
-            parents = np.repeat(batch.column("size").to_numpy(), CHILDREN)
-            yield pa.RecordBatch.from_arrays([pa.array(signed(below.ravel())), pa.array(ids), pa.array(parents)],
-                                             names=["path", "set_id", "parent_size"])
+            again = [np.repeat(batch.column(c).to_numpy(), CHILDREN) for c in ("set_id", "path", "size")]
+            yield pa.RecordBatch.from_arrays([pa.array(signed(below.ravel())), *map(pa.array, again)],
+                                             names=["path", "set_id", "parent", "parent_size"])
+
+    def linked(members: DataFrame) -> DataFrame:
+        return (_tiled(members, "path", "size").join(minima, "set_id")
+                .withColumn("bucket", bucket_of(["path", "first", "second"], 8 * width))
+                .groupBy("bucket").applyInArrow(compare, "a long, b long"))
 
     minima = sets.select("set_id", "minima")
-    paths = sets.select(F.explode("paths").alias("path"), "set_id", F.lit(None).cast("long").alias("parent_size"))
-    links = None
+    paths = sets.select(F.explode("paths").alias("path"), "set_id")
+    links = []
     while True:
         sizes = paths.groupBy("path").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
         shared = paths.join(sizes, "path").checkpoint()
-        ready = F.expr(f"size <= {BUCKET} or size > parent_size / 2")
-        final = _tiled(shared.where(F.coalesce(ready, F.lit(False))).drop("parent_size"), "path", "size")
-        found = (final.join(minima, "set_id").withColumn("bucket", bucket_of(["path", "first", "second"], 8 * width))
-                 .groupBy("bucket").applyInArrow(compare, "a long, b long"))
-        links = found if links is None else links.union(found)
-        wide = shared.where(~F.coalesce(ready, F.lit(False)))
+        links.append(linked(shared.where(F.col("size") <= BUCKET)))
+        wide = shared.where(F.col("size") > BUCKET)
         if wide.isEmpty():
-            return links
-        paths = wide.join(minima, "set_id").mapInArrow(split, "path long, set_id long, parent_size long")
+            return reduce(DataFrame.union, links)
+        below = wide.join(minima, "set_id").mapInArrow(
+            split, "path long, set_id long, parent long, parent_size long").checkpoint()
+        # A bucket that keeps over half its members together holds sets that are alike:
+        # splitting it further only repeats it.
+        alike = (below.groupBy("path", "parent", "parent_size").agg(F.count(F.lit(1)).alias("n"))
+                 .where("2 * n > parent_size").select("parent").distinct().checkpoint())
+        links.append(linked(wide.join(alike, F.col("path") == F.col("parent"), "left_semi")))
+        paths = below.join(alike, "parent", "left_anti").select("path", "set_id")
 
 
 def overlaps(sets: list[np.ndarray]) -> np.ndarray:
