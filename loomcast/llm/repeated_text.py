@@ -316,7 +316,7 @@ def remove_repeats(docs: DataFrame, size: int = 50, id_column: str = "doc_id", t
         return pa.table({"row": table["row"], "repeats": result})
 
     asked = placed.groupBy("block").applyInArrow(list_triggers, MESSAGE)
-    shared = asked.groupBy("bucket").applyInArrow(_shared_triggers, MESSAGE).checkpoint()
+    shared = asked.groupBy("bucket").applyInArrow(_shared_triggers, MESSAGE)
     sent = placed.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(send_phrases, MESSAGE)
     found = sent.groupBy("bucket").applyInArrow(find_contents, MESSAGE)
     schema = T.StructType([placed.schema["row"], T.StructField("repeats", REPEATS)])
