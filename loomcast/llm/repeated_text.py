@@ -285,7 +285,7 @@ def remove_repeats(docs: DataFrame, size: int = 50, id_column: str = "doc_id", t
     largest. Equal strings are told by 64-bit hashes within a bucket.
     """
     width = shuffle_width(docs.sparkSession)
-    blocks, buckets = 4 * width, width
+    blocks, buckets = 2 * width, width
     others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in (text, "repeats")])
     placed = docs.select(bucket_of([F.coalesce(F.col(id_column).cast("long"), F.xxhash64(text))], blocks).alias("block"),
                          F.col(id_column).cast("long").alias("id"), F.col(text).cast("binary").alias("data"),
