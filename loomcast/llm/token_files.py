@@ -12,6 +12,7 @@ from __future__ import annotations
 import string
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -140,6 +141,11 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(definition)
         self.words: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {}
+        # Plain words can skip the rest of the tokenizer if it leaves them as they are.
+        self.plain = all(self._merge(w) == self.tokenizer.encode(w, add_special_tokens=False).ids for w in ("a", "plain", "words"))
+
+    def _merge(self, word: str) -> list[int]:
+        return [token.id for token in self.tokenizer.model.tokenize(word)]
 
     @staticmethod
     def _split(word: str) -> tuple[str, str]:
@@ -152,12 +158,15 @@ class WordTokenizer:
         return (core, word[len(core):]) if core and core[-1].isalpha() else (word, "")
 
     def _solve(self, words: list[str]) -> list[bytes]:
-        if len(self.parts) > KEPT_WORDS:
+        if len(self.parts) > 2 * KEPT_WORDS:
             self.parts.clear()
         split = [self._split(w) for w in words]
-        new = list({p for pair in split for p in pair if p not in self.parts})
-        for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.parts[part] = np.array(found.ids, np.uint32).tobytes()
+        new = {p for pair in split for p in pair if p not in self.parts}
+        plain = {p for p in new if self.plain and p.isascii() and p.isalpha()}
+        self.parts.update((p, array("I", self._merge(p)).tobytes()) for p in plain)
+        others = list(new - plain)
+        for part, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            self.parts[part] = array("I", found.ids).tobytes()
         return [self.parts[a] + self.parts[b] for a, b in split]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
