@@ -8,6 +8,8 @@ therefore share a fingerprint entry.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -70,14 +72,15 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(total == 0, 1.0).otherwise(2.0 * F.size(F.array_intersect(a, b)) / total)
 
 
-def with_next_document(docs: DataFrame, values: list[str]) -> DataFrame:
-    """Add ``next_`` columns: the values of the document with the next higher doc_id,
+def with_next_document(docs: DataFrame, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Add the columns that ``derive`` adds and, for these and all others, ``next_`` columns: the values of the document with the next higher doc_id,
     after the last one those of the first. Null doc_ids come first, and rows that
     repeat one are ordered by their values.
 
     Ids are cut into ranges that are scanned apart. The first document of each range
     also visits the range before, as the successor of its last one.
     """
+    values = [c for c in docs.columns if c != "doc_id"]
     spans = 4 * shuffle_width(docs.sparkSession)
     low, high = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
     step = max(1, -(-((high or 0) - (low or 0) + 1) // spans))
@@ -91,9 +94,10 @@ def with_next_document(docs: DataFrame, values: list[str]) -> DataFrame:
     hosts = hosts.select("_own", "_first", F.coalesce("_before", "_last").alias("_host"))
     guests = (placed.join(F.broadcast(hosts), (F.col("_span") == F.col("_own")) & F.col("doc_id").eqNullSafe(F.col("_first")))
               .select("doc_id", *values, F.col("_host").alias("_span"), F.lit(1).alias("_guest")))
-    both = placed.select("doc_id", *values, "_span", F.lit(0).alias("_guest")).unionByName(guests)
+    both = derive(placed.select("doc_id", *values, "_span", F.lit(0).alias("_guest")).unionByName(guests))
     order = Window.partitionBy("_span").orderBy("_guest", F.asc_nulls_first("doc_id"), *values)
-    return (both.select("*", *[F.lead(v).over(order).alias(f"next_{v}") for v in values])
+    return (both.select("*", *[F.lead(v).over(order).alias(f"next_{v}")
+                              for v in both.columns if v not in ("doc_id", "_span", "_guest")])
             .where("_guest = 0").drop("_guest", "_span"))
 
 
@@ -101,7 +105,7 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     """Fingerprint each document and an edited text, whose second half comes from the
     start of the next document, and tell how alike they are."""
     text = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    pairs = with_next_document(add_fingerprint(text, "text", "entries"), ["text", "entries"])
+    pairs = with_next_document(text, lambda rows: add_fingerprint(rows, "text", "entries"))
     size = F.char_length("text")
     half = F.floor(size / 2).cast("int")
     edited = pairs.select("doc_id", size.cast("long").alias("n_chars"), "entries", "next_entries",
