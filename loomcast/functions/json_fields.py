@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 # Text accepted as a number: optional sign, digits with an optional fraction
 # (or a bare fraction), optional exponent, and nothing else.
-NUMERIC_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMERIC_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # UTC ISO-8601 date-time text, with an optional Z or +00:00 suffix.
-ISO_UTC_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|\+00:00)?$"
+ISO_UTC_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|\+00:00)?\z"
+
+END_MARK = "end of message body"
 
 # Outcomes of reading a body, in the order they are checked.
 NULL_VALUE = "null_value"
@@ -36,10 +38,24 @@ def body_text(value: Column | str) -> Column:
     return _col(value).cast("string")
 
 
-def parse_body(value: Column | str) -> Column:
-    """VARIANT of a UTF-8 JSON body; NULL when null, not UTF-8 or not JSON."""
+def _framed_body(value: Column | str) -> Column:
+    """One-element array with the VARIANT of a body; the element is NULL when the body
+    is null, not UTF-8 or not exactly one JSON value.
+
+    The parser stops after the first value and ignores what follows. Parsed as the
+    first element of an array with a closing mark, a body with further text loses
+    the mark or moves it.
+    """
     text = body_text(value)
-    return F.when(F.is_valid_utf8(text), F.try_parse_json(text))
+    framed = F.when(F.is_valid_utf8(text), F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]'))))
+    whole = lambda v: F.when((F.try_variant_get(v, "$[1]", "string") == END_MARK)
+                             & F.variant_get(v, "$[2]", "variant").isNull(), F.variant_get(v, "$[0]", "variant"))
+    return F.transform(F.array(framed), whole)
+
+
+def parse_body(value: Column | str) -> Column:
+    """VARIANT of a UTF-8 JSON body; NULL when null, not UTF-8 or not one JSON value."""
+    return _framed_body(value)[0]
 
 
 def parse_body_once(value: Column | str) -> Column:
@@ -49,7 +65,7 @@ def parse_body_once(value: Column | str) -> Column:
     the result cannot be pushed below a generator, so the body is parsed once
     per row instead of once in the filter and again in the projection.
     """
-    return F.explode(F.array(parse_body(value)))
+    return F.explode(_framed_body(value))
 
 
 def body_problem(value: Column | str, doc: Column | str) -> Column:
@@ -93,13 +109,20 @@ def string_value(fv: Column) -> Column:
     return F.when(F.schema_of_variant(fv) == "STRING", F.try_variant_get(fv, "$", "string"))
 
 
-def lenient_text(fv: Column) -> Column:
+def number_text(value: Column | str, name: str) -> Column:
+    """A top-level number as it is written in the body (``12.0`` stays ``12.0``)."""
+    return F.from_json(body_text(value), f"`{name}` string")[name]
+
+
+def lenient_text(fv: Column, number: Column | None = None) -> Column:
     """Text of any present field: a string as is, null as 'null', a number or
-    boolean as its JSON text, an object or array as ''. NULL when missing."""
+    boolean as its JSON text, an object or array as ''. NULL when missing.
+    ``number`` gives a number's text as written (``number_text``)."""
     k = kind(fv)
     return (F.when(k == "string", F.try_variant_get(fv, "$", "string"))
             .when(k == "null", F.lit("null"))
-            .when(k.isin("number", "boolean"), F.to_json(fv))
+            .when(k == "number", F.to_json(fv) if number is None else number)
+            .when(k == "boolean", F.to_json(fv))
             .when(k.isin("object", "array"), F.lit("")))
 
 
@@ -132,5 +155,5 @@ def finite_json_number(fv: Column) -> Column:
 def parse_utc_iso(text: Column | str) -> Column:
     """Timestamp of UTC ISO-8601 text (optional Z or +00:00), else NULL."""
     text = _col(text)
-    bare = F.regexp_replace(text, r"(Z|\+00:00)$", "")
+    bare = F.regexp_replace(text, r"(Z|\+00:00)\z", "")
     return F.when(text.rlike(ISO_UTC_TEXT), F.concat(bare, F.lit("Z")).try_cast("timestamp"))

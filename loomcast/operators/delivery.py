@@ -114,7 +114,9 @@ def message_rate_ewma(logs: DataFrame) -> DataFrame:
                            (F.col("s") * F.pow(F.lit(decay), F.col("m") * per)).alias("c"), "k_last") \
         .filter(F.col("rk") <= F.col("k_last"))
     rates = spread.groupBy("topic", "rk").agg(F.sum("c").alias("rate"))
-    grid = span.select("topic", F.explode(F.sequence(
+    # A topic whose messages all lie between two report ticks has none to report.
+    reported = span.where(F.ceil(F.col("k_first") / per) <= F.floor(F.col("k_last") / per))
+    grid = reported.select("topic", F.explode(F.sequence(
         F.ceil(F.col("k_first") / per) * per, F.floor(F.col("k_last") / per) * per,
         F.lit(per).cast("long"))).alias("rk"))
     out = grid.join(rates, on=["topic", "rk"], how="left")

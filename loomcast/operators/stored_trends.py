@@ -57,17 +57,17 @@ def trend_reconciliation(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
 
 def recommendations_from_trend_messages(trend_log: DataFrame) -> DataFrame:
     """One recommendation per trend message that is a JSON object with a
-    category field (re-emissions included)."""
+    category field (re-emissions included); copies of a message give copies."""
     parsed = trend_log.select(F.col("partition").alias("source_partition"),
                               F.col("offset").alias("source_offset"),
-                              J.parse_body_once("value").alias("doc"))
+                              "value", J.parse_body_once("value").alias("doc"))
     doc = F.col("doc")
     cat = J.field(doc, "category")
     used = parsed.filter(J.is_object(doc) & cat.isNotNull())
     return used.select(
         "source_partition", "source_offset",
         J.string_value(J.field(doc, "timestamp")).alias("timestamp"),
-        J.lenient_text(cat).alias("category"),
+        J.lenient_text(cat, J.number_text("value", "category")).alias("category"),
         F.lit(RECOMMENDATION_REASON).alias("recommendation_reason"),
         F.lit(CONFIDENCE_SCORE).alias("confidence_score"),
-    ).distinct()
+    )

@@ -44,14 +44,14 @@ def read_orders_leniently(order_log: DataFrame, on_error: str = "quarantine") ->
         F.col("partition").alias("source_partition"),
         F.col("offset").alias("source_offset"),
         F.col("timestamp").alias("arrival_ts"),
-        J.parse_body_once("value").alias("doc"),
+        "value", J.parse_body_once("value").alias("doc"),
     )
     doc = F.col("doc")
     fields = {name: J.field(doc, name) for name in TREND_FIELDS}
     accepted = J.is_object(doc)
     for fv in fields.values():
         accepted = accepted & fv.isNotNull()
-    order_ts = J.lenient_text(fields["timestamp"])
+    order_ts = J.lenient_text(fields["timestamp"], J.number_text("value", "timestamp"))
     if on_error == "fail":
         message = F.format_string("malformed order message at partition %d offset %d",
                                   F.col("source_partition"), F.col("source_offset"))
@@ -59,7 +59,7 @@ def read_orders_leniently(order_log: DataFrame, on_error: str = "quarantine") ->
     return parsed.select(
         "source_partition", "source_offset", "arrival_ts",
         accepted.alias("accepted"),
-        J.lenient_text(fields["category"]).alias("category"),
+        J.lenient_text(fields["category"], J.number_text("value", "category")).alias("category"),
         J.lenient_double(fields["price"]).alias("price"),
         order_ts.alias("order_timestamp"),
         J.parse_utc_iso(order_ts).alias("event_ts"),

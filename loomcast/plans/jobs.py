@@ -128,7 +128,7 @@ def trend_reconciliation(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stored_trend_recommendations(spark: SparkSession, base: str) -> DataFrame:
-    return stored_trends.recommendations_from_trend_messages(_trends(spark, base))
+    return stored_trends.recommendations_from_trend_messages(_trends(spark, base)).distinct()
 
 
 # Sales reports

@@ -13,13 +13,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomcast.functions import json_fields as J
-from loomcast.operators import records
-from loomcast.operators.trends import CONFIDENCE_SCORE, RECOMMENDATION_REASON
+from loomcast.operators import records, stored_trends
 from loomcast.sources.messages import read_log_stream
 
 COMMIT_INTERVAL = "5 seconds"
-DEDUP_HORIZON = "1 day"
 
 
 def _trigger(available_now: bool) -> dict:
@@ -29,16 +26,14 @@ def _trigger(available_now: bool) -> dict:
 def start_audit(spark: SparkSession, log_path: str | DataFrame, id_field: str, output_dir: str, checkpoint_dir: str,
                 available_now: bool = False):
     """Run the consumer for one topic: every outcome to ``outcomes``, decode
-    errors also to ``dead_letter``; a decode error never stops the query."""
-    log = read_log_stream(spark, log_path).withWatermark("timestamp", DEDUP_HORIZON)
-    parsed = log.select(F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
-                        "timestamp", "value")
-    folded = parsed.dropDuplicatesWithinWatermark(["source_partition", "source_offset"])
-    outcomes = records.audit(folded.withColumnRenamed("source_partition", "partition")
-                             .withColumnRenamed("source_offset", "offset"), id_field)
+    errors also to ``dead_letter``; a decode error never stops the query.
+
+    Each batch replaces its own output. A message landed again gives its outcome
+    again, however late; ``read_folded`` counts it once."""
+    outcomes = records.audit(read_log_stream(spark, log_path), id_field)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        batch = batch.distinct().persist()
         try:
             part = f"batch_id={batch_id}"
             batch.write.mode("overwrite").parquet(os.path.join(output_dir, "outcomes", part))
@@ -51,24 +46,17 @@ def start_audit(spark: SparkSession, log_path: str | DataFrame, id_field: str, o
             .option("checkpointLocation", checkpoint_dir).foreachBatch(write).start())
 
 
+def read_folded(spark: SparkSession, path: str) -> DataFrame:
+    """What a consumer wrote to ``path``, each message once."""
+    return spark.read.parquet(path).drop("batch_id").distinct()
+
+
 def start_recommendations_from_trends(spark: SparkSession, trend_log: str | DataFrame, output_dir: str,
                                       checkpoint_dir: str, available_now: bool = False):
-    """Turn every stored trend message into one recommendation record."""
-    log = read_log_stream(spark, trend_log).withWatermark("timestamp", DEDUP_HORIZON)
-    folded = log.dropDuplicatesWithinWatermark(["partition", "offset"])
-    parsed = folded.select(F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
-                           J.parse_body_once("value").alias("doc"))
-    doc = F.col("doc")
-    cat = J.field(doc, "category")
-    recs = parsed.filter(J.is_object(doc) & cat.isNotNull()).select(
-        "source_partition", "source_offset",
-        J.string_value(J.field(doc, "timestamp")).alias("timestamp"),
-        J.lenient_text(cat).alias("category"),
-        F.lit(RECOMMENDATION_REASON).alias("recommendation_reason"),
-        F.lit(CONFIDENCE_SCORE).alias("confidence_score"))
-    out = recs.select("source_partition", "source_offset", "timestamp", "category", "recommendation_reason",
-                      "confidence_score",
-                      F.to_json(F.struct("timestamp", "category", "recommendation_reason", "confidence_score"))
-                      .alias("value"))
+    """Turn every stored trend message into one recommendation record with its four
+    fields, null ones included; ``read_folded`` returns each message's record once."""
+    fields = ("timestamp", "category", "recommendation_reason", "confidence_score")
+    out = stored_trends.recommendations_from_trend_messages(read_log_stream(spark, trend_log)).withColumn(
+        "value", F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}))
     return (out.writeStream.outputMode("append").trigger(**_trigger(available_now)).format("parquet")
             .option("checkpointLocation", checkpoint_dir).option("path", output_dir).start())

@@ -20,16 +20,12 @@ from pyspark.sql import functions as F
 from loomcast.operators import catalog, records
 from loomcast.sources.messages import read_log_stream
 
-DEDUP_HORIZON = "1 day"
-
 
 def start_order_enrichment(spark: SparkSession, order_log: str | DataFrame, versions: DataFrame, output_dir: str,
                            checkpoint_dir: str, available_now: bool = False, trigger_seconds: int = 5):
     log = read_log_stream(spark, order_log)
     checked = records.check_messages(log, records.ORDER_FIELDS)
-    valid = (checked.filter(F.size("reasons") == 0).drop("reasons")
-             .withWatermark("arrival_ts", DEDUP_HORIZON)
-             .dropDuplicatesWithinWatermark(["source_partition", "source_offset"]))
+    valid = (checked.filter(F.size("reasons") == 0).drop("reasons"))
     columns = ["order_id", "product_id", "arrival_ts", "source_partition", "source_offset",
                "price", "category", "matched", "catalog_name", "catalog_category",
                "catalog_price", "catalog_color"]

@@ -1,15 +1,16 @@
 """The live trend job as a Structured Streaming query.
 
-Orders stream in from the landed order log (new files), are read leniently,
-and are summed per category and 10-minute arrival window. A window is emitted
-once, after it closes, in append mode; each micro-batch writes its trends and
-one recommendation per trend through ``foreachBatch`` under its batch id, so a
-replayed batch overwrites its own output instead of duplicating it.
-
-Closing windows needs time to move even when no orders arrive. Heartbeat rows
-(a ``rate`` source in live runs, or marker files in a control folder) join the
-stream before the watermark and are removed after the aggregate by a
-predicate on an aggregate value, so they never reach the output.
+Orders stream in from the landed order log (new files) or a topic, are read
+leniently, and are summed per category and 10-minute arrival window. Each
+micro-batch stores its orders by hour under its batch id, moves the clock to the
+latest arrival seen, and totals two kinds of windows from the stored orders: those
+the clock has just closed, and closed ones that got a further order. A late order
+is therefore never lost: the window's record is written again under the same key,
+and ``emitted_trends`` returns the newest record of each window.
+
+A replayed batch overwrites its own output instead of duplicating it, and copies of
+a message count once whenever they land. Heartbeats (a ``rate`` source in live runs,
+or marker files in a control folder) move the clock when no orders arrive.
 """
 
 from __future__ import annotations
@@ -29,16 +30,9 @@ from loomcast.sources.messages import RECOMMENDATIONS_TOPIC, TRENDS_TOPIC, read_
 from loomcast.session import configure
 
 HEARTBEAT_SCHEMA = StructType([StructField("arrival_ts", TimestampType())])
-# Windows close once orders of a later window arrive: the watermark follows
-# the latest window end seen, less this delay.
-DEFAULT_CLOSE_DELAY = "10 minutes"
-END_OF_INPUT = dt.datetime(9999, 1, 1)
-
-
-def _orders(spark: SparkSession, order_log: str | DataFrame, max_files: int | None,
-            on_error: str = "quarantine") -> DataFrame:
-    parsed = trends.read_orders_leniently(read_log_stream(spark, order_log, max_files), on_error)
-    return parsed.select("source_partition", "source_offset", "arrival_ts", "accepted", "category", "price")
+ORDER_SCHEMA = ("source_partition int, source_offset long, window_start timestamp, category string, price double, "
+                "batch_id long, hour long")
+CLOCK_SCHEMA = "now timestamp, batch_id long"
 
 
 def _heartbeats(spark: SparkSession, control_dir: str | None, rate_per_second: int | None) -> DataFrame | None:
@@ -49,41 +43,57 @@ def _heartbeats(spark: SparkSession, control_dir: str | None, rate_per_second: i
             .select(F.col("timestamp").alias("arrival_ts"))
     else:
         return None
-    return beats.select(F.lit(-1).alias("source_partition"),
-                        F.unix_micros("arrival_ts").alias("source_offset"),
-                        "arrival_ts", F.lit(True).alias("accepted"),
-                        F.lit(None).cast("string").alias("category"),
-                        F.lit(None).cast("double").alias("price"))
+    return beats.select("arrival_ts", F.lit(True).alias("heartbeat"))
 
 
-def streaming_trends(spark: SparkSession, order_log: str | DataFrame, control_dir: str | None = None,
-                     heartbeat_rate: int | None = None, close_delay: str = DEFAULT_CLOSE_DELAY,
-                     max_files: int | None = None, on_error: str = "quarantine") -> tuple[DataFrame, DataFrame]:
-    """(trends, rejects) as streaming DataFrames.
-
-    Copies of one message are folded while their window is open (the
-    deduplication state is keyed by the window end and dropped when it
-    closes); later copies belong to a closed window and are dropped as late.
-    """
+def order_stream(spark: SparkSession, order_log: str | DataFrame, control_dir: str | None = None,
+                 heartbeat_rate: int | None = None, max_files: int | None = None,
+                 on_error: str = "quarantine") -> DataFrame:
+    """Orders, accepted or not, and heartbeats as one stream."""
     configure(spark)
-    orders = _orders(spark, order_log, max_files, on_error)
-    rejects = orders.filter(~F.col("accepted")).select("source_partition", "source_offset", "arrival_ts")
-    accepted = orders.filter("accepted")
+    parsed = trends.read_orders_leniently(read_log_stream(spark, order_log, max_files), on_error)
+    orders = parsed.select("source_partition", "source_offset", "arrival_ts", "accepted", "category", "price",
+                           F.lit(False).alias("heartbeat"))
     beats = _heartbeats(spark, control_dir, heartbeat_rate)
-    if beats is not None:
-        accepted = accepted.unionByName(beats)
-    start = floor_time("arrival_ts", trends.WINDOW_SECONDS)
-    windowed = accepted.select("source_partition", "source_offset", "category", "price",
-                               start.alias("window_start"),
-                               shift(start, trends.WINDOW_SECONDS).alias("window_end"))
-    windowed = windowed.withWatermark("window_end", close_delay)
-    distinct = windowed.dropDuplicates(["source_partition", "source_offset", "window_end"])
-    sums = distinct.groupBy("window_end", "window_start", "category").agg(
-        F.sum("price").alias("total_sales"), F.count("price").alias("_orders"))
-    out = sums.filter(F.col("_orders") > 0).select(
-        "window_start", "window_end", "category", "total_sales",
-        F.lit(trends.WINDOW_MINUTES).cast("int").alias("trend_window_minutes"))
-    return out, rejects
+    return orders if beats is None else orders.unionByName(beats, allowMissingColumns=True)
+
+
+def process_batch(batch: DataFrame, batch_id: int, output_dir: str, kafka_servers: str | None = None) -> None:
+    """Store one micro-batch and write the trends of the windows that it closes or changes."""
+    spark = batch.sparkSession
+    place = lambda name: os.path.join(output_dir, name, f"batch_id={batch_id}")
+    batch = batch.persist()
+    try:
+        batch.filter("not heartbeat and not accepted").select("source_partition", "source_offset", "arrival_ts") \
+            .write.mode("overwrite").parquet(place("quarantine"))
+        start = floor_time("arrival_ts", trends.WINDOW_SECONDS)
+        hour = F.floor(F.unix_timestamp("window_start") / 3600)
+        (batch.filter("not heartbeat and accepted")
+         .select("source_partition", "source_offset", start.alias("window_start"), "category", "price")
+         .withColumn("hour", hour).repartition("hour").write.mode("overwrite").partitionBy("hour").parquet(place("orders")))
+        batch.agg(F.max("arrival_ts").alias("now")).filter("now is not null").write.mode("overwrite").parquet(place("clock"))
+        clock = spark.read.schema(CLOCK_SCHEMA).parquet(os.path.join(output_dir, "clock"))
+        before, now = clock.agg(F.max(F.when(F.col("batch_id") < batch_id, F.col("now"))),
+                                F.max(F.when(F.col("batch_id") <= batch_id, F.col("now")))).first()
+        stored = spark.read.schema(ORDER_SCHEMA).parquet(os.path.join(output_dir, "orders")).filter(
+            F.col("batch_id") <= batch_id)
+        ended = shift("window_start", trends.WINDOW_SECONDS) <= F.lit(now).cast("timestamp")
+        open_before = (F.lit(True) if before is None else
+                       shift("window_start", trends.WINDOW_SECONDS) > F.lit(before).cast("timestamp"))
+        changed = stored.filter((F.col("batch_id") == batch_id) | open_before)
+        if before is not None:
+            changed = changed.filter((F.col("batch_id") == batch_id) |
+                                     (F.col("hour") >= F.floor(F.unix_timestamp(F.lit(before)) / 3600) - 1))
+        windows = changed.filter(ended).select("hour", "window_start").distinct()
+        hours = [r[0] for r in windows.select("hour").distinct().collect()]
+        orders = stored.filter(F.col("hour").isin(hours)).join(windows.select("window_start"), "window_start", "left_semi")
+        totals = (orders.drop("batch_id", "hour").distinct().groupBy("window_start", "category")
+                  .agg(F.sum("price").alias("total_sales"))
+                  .select("window_start", shift("window_start", trends.WINDOW_SECONDS).alias("window_end"), "category",
+                          "total_sales", F.lit(trends.WINDOW_MINUTES).cast("int").alias("trend_window_minutes")))
+        write_trend_outputs(totals, batch_id, output_dir, kafka_servers)
+    finally:
+        batch.unpersist()
 
 
 def write_trend_outputs(batch: DataFrame, batch_id: int, output_dir: str,
@@ -114,44 +124,51 @@ def write_trend_outputs(batch: DataFrame, batch_id: int, output_dir: str,
 def start_trend_job(spark: SparkSession, order_log: str | DataFrame, output_dir: str, checkpoint_dir: str,
                     control_dir: str | None = None, heartbeat_rate: int | None = None,
                     available_now: bool = False, trigger_seconds: int = 5,
-                    kafka_servers: str | None = None, on_error: str = "quarantine"):
-    """Start the trend job and its quarantine writer; returns both queries.
+                    kafka_servers: str | None = None, on_error: str = "quarantine", max_files: int | None = None):
+    """Start the trend job; returns its query.
 
     ``order_log`` is a landed log folder or an envelope stream such as the
     orders topic (``loomcast.sources.kafka.read_topic_stream``); with
     ``kafka_servers`` the records are also published to their topics.
     """
-    out, rejects = streaming_trends(spark, order_log, control_dir, heartbeat_rate, on_error=on_error)
+    orders = order_stream(spark, order_log, control_dir, heartbeat_rate, max_files, on_error)
     trigger = {"availableNow": True} if available_now else {"processingTime": f"{trigger_seconds} seconds"}
-    q1 = (out.writeStream.outputMode("append").trigger(**trigger)
-          .option("checkpointLocation", os.path.join(checkpoint_dir, "trends"))
-          .foreachBatch(lambda b, i: write_trend_outputs(b, i, output_dir, kafka_servers)).start())
-    q2 = (rejects.writeStream.outputMode("append").trigger(**trigger).format("parquet")
-          .option("checkpointLocation", os.path.join(checkpoint_dir, "quarantine"))
-          .option("path", os.path.join(output_dir, "quarantine")).start())
-    return q1, q2
-
-
-def signal_end_of_input(spark: SparkSession, control_dir: str) -> None:
-    """Drop a heartbeat far in the future into the control folder: every open
-    window closes on the next trigger (used to finish a replay)."""
-    spark.createDataFrame([(END_OF_INPUT,)], HEARTBEAT_SCHEMA).write.mode("append").parquet(control_dir)
-
-
-def replay_trends(spark: SparkSession, order_log: str, work_dir: str) -> DataFrame:
-    """Run the streaming job over a stored order log to the end and return
-    the emitted trends: an available-now pass, an end-of-input heartbeat, and
-    a second pass that closes the last windows from the checkpointed state."""
-    control = os.path.join(work_dir, "control")
-    output = os.path.join(work_dir, "output")
-    ckpt = os.path.join(work_dir, "checkpoint")
+    return (orders.writeStream.outputMode("append").trigger(**trigger)
+            .option("checkpointLocation", checkpoint_dir)
+            .foreachBatch(lambda b, i: process_batch(b, i, output_dir, kafka_servers)).start())
+
+
+def emitted_trends(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The newest record of each window and category."""
+    rows = spark.read.parquet(os.path.join(output_dir, "trends"))
+    rest = [c for c in rows.columns if c not in ("window_start", "category", "batch_id")]
+    newest = rows.groupBy("window_start", "category").agg(F.max(F.struct("batch_id", *rest)).alias("r"))
+    return newest.select("window_start", "r.window_end", "category", "r.total_sales", "r.trend_window_minutes")
+
+
+def signal_end_of_input(spark: SparkSession, control_dir: str, output_dir: str) -> None:
+    """Drop a heartbeat at the end of the last window with orders into the control
+    folder: every open window closes on the next trigger (used to finish a replay)."""
+    stored = spark.read.schema(ORDER_SCHEMA).parquet(os.path.join(output_dir, "orders"))
+    last = stored.agg(F.max("window_start")).first()[0]
+    if last is not None:
+        end = last + dt.timedelta(seconds=trends.WINDOW_SECONDS)
+        spark.createDataFrame([(end,)], HEARTBEAT_SCHEMA).write.mode("append").parquet(control_dir)
+
+
+def replay_trends(spark: SparkSession, order_log: str, work_dir: str, max_files: int | None = None) -> DataFrame:
+    """Run the streaming job over a stored order log to the end and return the
+    emitted trends: an available-now pass, a heartbeat at the end of the last
+    window, and a second pass that closes it. Orders that land later are taken up
+    by another replay in the same folder."""
+    control, output, ckpt = (os.path.join(work_dir, name) for name in ("control", "output", "checkpoint"))
     spark.createDataFrame([], HEARTBEAT_SCHEMA).write.mode("append").parquet(control)
     for final in (False, True):
         if final:
-            signal_end_of_input(spark, control)
-        for q in start_trend_job(spark, order_log, output, ckpt, control_dir=control, available_now=True):
-            q.awaitTermination()
-    return spark.read.parquet(os.path.join(output, "trends")).drop("batch_id")
+            signal_end_of_input(spark, control, output)
+        start_trend_job(spark, order_log, output, ckpt, control_dir=control, available_now=True,
+                        max_files=max_files).awaitTermination()
+    return emitted_trends(spark, output)
 
 
 def new_work_dir(root: str, name: str) -> str:

@@ -3,6 +3,8 @@
 import os
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from loomcast.operators import records, stored_trends, trends
 from loomcast.streaming import consumers, trend_job
@@ -24,20 +26,48 @@ def test_trend_stream_equals_backfill_and_restart_adds_nothing(spark, tmp_path):
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
     # A restart on the same checkpoint finds no new input and writes nothing new.
     before = spark.read.parquet(os.path.join(work, "output", "trends")).count()
-    for q in trend_job.start_trend_job(spark, log_path, os.path.join(work, "output"),
-                                       os.path.join(work, "checkpoint"),
-                                       control_dir=os.path.join(work, "control"), available_now=True):
-        q.awaitTermination()
+    trend_job.start_trend_job(spark, log_path, os.path.join(work, "output"), os.path.join(work, "checkpoint"),
+                              control_dir=os.path.join(work, "control"), available_now=True).awaitTermination()
     assert spark.read.parquet(os.path.join(work, "output", "trends")).count() == before
     recs = spark.read.parquet(os.path.join(work, "output", "recommendation_records"))
     assert recs.count() == before
 
 
+def newest_first(spark, folder, log, parts=4):
+    """Land a log as files in an order that reverses time, one per stream batch."""
+    rows = log.select("*", F.ntile(parts).over(Window.orderBy(F.desc("timestamp"))).alias("part")).persist()
+    for part in range(1, parts + 1):
+        rows.filter(F.col("part") == part).drop("part").coalesce(1).write.mode("append").parquet(folder)
+        yield part
+
+
+def test_no_order_is_lost_however_late_it_lands(spark, tmp_path):
+    log = read_log(spark, table_path(data_dir(FOLDER), "order_messages"))
+    landed, work = str(tmp_path / "landed"), str(tmp_path / "job")
+    for part in newest_first(spark, landed, log):
+        # The job is stopped and replayed to the end after every file.
+        streamed = trend_job.replay_trends(spark, landed, work).select(*COLS)
+    batch = trends.window_sales(trends.accepted_orders(log)).select(*COLS)
+    rounded = [df.withColumn("total_sales", F.round("total_sales", 6)) for df in (streamed, batch)]
+    assert rounded[0].exceptAll(rounded[1]).isEmpty() and rounded[1].exceptAll(rounded[0]).isEmpty()
+    assert part == 4
+
+
+def test_late_landing_files_reach_the_audit(spark, tmp_path):
+    log = read_log(spark, table_path(data_dir(FOLDER), "product_messages"))
+    landed, out = str(tmp_path / "landed"), str(tmp_path / "out")
+    for _ in newest_first(spark, landed, log, 3):
+        consumers.start_audit(spark, landed, "id", out, str(tmp_path / "ckpt"), available_now=True).awaitTermination()
+    streamed = consumers.read_folded(spark, os.path.join(out, "outcomes"))
+    batch = records.distinct_outcomes(records.audit(log, "id"))
+    assert streamed.exceptAll(batch).isEmpty() and batch.exceptAll(streamed).isEmpty()
+
+
 def test_consumer_stream_equals_batch(spark, tmp_path):
     log_path = table_path(data_dir("odd"), "order_messages")
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
     consumers.start_audit(spark, log_path, "order_id", out, ckpt, available_now=True).awaitTermination()
-    streamed = spark.read.parquet(os.path.join(out, "outcomes")).drop("batch_id")
+    streamed = consumers.read_folded(spark, os.path.join(out, "outcomes"))
     batch = records.distinct_outcomes(records.audit(read_log(spark, log_path), "order_id"))
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
     dead = spark.read.parquet(os.path.join(out, "dead_letter"))
@@ -53,7 +83,7 @@ def test_jobs_take_an_envelope_stream_in_place_of_a_folder(spark, tmp_path):
     stream = read_log_stream(spark, log_path)
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
     consumers.start_audit(spark, stream, "id", out, ckpt, available_now=True).awaitTermination()
-    streamed = spark.read.parquet(os.path.join(out, "outcomes")).drop("batch_id")
+    streamed = consumers.read_folded(spark, os.path.join(out, "outcomes"))
     batch = records.distinct_outcomes(records.audit(read_log(spark, log_path), "id"))
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
     with pytest.raises(ValueError):
@@ -70,8 +100,10 @@ def test_recommendations_stream_equals_batch(spark, tmp_path):
     out = str(tmp_path / "recs")
     consumers.start_recommendations_from_trends(spark, log_path, out, str(tmp_path / "ckpt"),
                                                 available_now=True).awaitTermination()
-    streamed = spark.read.parquet(out).drop("value")
-    batch = stored_trends.recommendations_from_trend_messages(read_log(spark, log_path))
+    written = consumers.read_folded(spark, out)
+    assert written.filter("size(json_object_keys(value)) <> 4").isEmpty()
+    streamed = written.drop("value")
+    batch = stored_trends.recommendations_from_trend_messages(read_log(spark, log_path)).distinct()
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
 
 
