@@ -19,9 +19,11 @@ U64 = np.uint64
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Library settings plus small Arrow batches, so that a batch of long
-    documents stays within a Python worker's memory."""
+    """Library settings plus small Arrow batches, so that a batch of long documents
+    stays within a Python worker's memory, and a lower measured size up to which a
+    join side is broadcast: hashed by a long key it takes many times its shuffled size."""
     configure(spark)
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "4MB")
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
     return spark
 

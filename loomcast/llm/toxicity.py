@@ -68,9 +68,10 @@ def _telling_words(sample: list[tuple], max_features: int) -> np.ndarray:
     """Words whose share of toxic documents differs from chance by over five
     standard errors, the strongest first up to the limit, in ascending order."""
     toxic = np.array([g > 0 for g, _, _ in sample])
-    words, at = np.unique(np.concatenate([w for _, w, _ in sample]), return_inverse=True)
-    owner = np.repeat(toxic, [len(w) for _, w, _ in sample])
-    seen, hits = np.bincount(at), np.bincount(at, weights=owner)
+    words, seen = np.unique(np.concatenate([w for _, w, _ in sample]), return_counts=True)
+    own, count = np.unique(np.concatenate([w for g, w, _ in sample if g > 0]), return_counts=True)
+    hits = np.zeros(len(words))
+    hits[np.searchsorted(words, own)] = count
     rate = toxic.mean()
     z = np.abs(hits - seen * rate) / np.sqrt(seen * rate * (1 - rate))
     telling = np.flatnonzero((z > 5) & (seen >= 5))
