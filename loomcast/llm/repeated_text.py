@@ -10,10 +10,10 @@ blocks of documents and buckets of triggers:
 1. Blocks list their distinct triggers; buckets answer which occur elsewhere too.
    Phrases at other triggers can't repeat and drop out.
 2. Blocks send the remaining phrases, each with the bytes that follow up to
-   ``size`` and with its smallest document. A bucket is one part of the dictionary:
-   its suffixes are put in order by their first ``size`` bytes (as hashes), which
-   brings equal ones together, and the smallest document of each run is compared
-   with the phrase's own.
+   ``size`` and with its smallest document. A bucket hashes the first ``size`` bytes
+   of every suffix and sorts the hashes, which brings equal strings together but not
+   into alphabetical order: no suffix array is built. The smallest document of each
+   run of equal hashes is compared with the phrase's own.
 
 A block sends each trigger and phrase once, however often it occurs, so frequent
 passages don't gather in one task. Answers are bit masks in the order of sending.
