@@ -10,10 +10,15 @@ blocks of documents and buckets of triggers:
 1. Blocks list their distinct triggers; buckets answer which occur elsewhere too.
    Phrases at other triggers can't repeat and drop out.
 2. Blocks send the remaining phrases, each with the bytes that follow up to
-   ``size`` and with its smallest document. A bucket hashes the first ``size`` bytes
-   of every suffix and sorts the hashes, which brings equal strings together but not
-   into alphabetical order: no suffix array is built. The smallest document of each
-   run of equal hashes is compared with the phrase's own.
+   ``size`` and with its smallest document. A bucket builds the suffix array of its
+   dictionary (the distinct words that end in a trigger) and that of the parse (what
+   follows each trigger), and combines them into the corpus order of all its starts.
+   Starts of equal strings are neighbours there, and the smallest document among them
+   is compared with the phrase's own.
+
+Both arrays are sorted only as deep as ``size`` bytes reach, since no later byte
+matters. The corpus order is alphabetical among the starts that share a trigger, and
+a bucket holds all of those.
 
 A block sends each trigger and phrase once, however often it occurs, so frequent
 passages don't gather in one task. Answers are bit masks in the order of sending.
@@ -32,6 +37,7 @@ from loomcast.llm.support import U64, RangeHasher, bucket_of, mix, shuffle_width
 TRIGGER_BYTES = 20
 STEP_BYTES = 1 << 18
 PHRASE_STARTS = 256
+ORDER_STARTS = 1 << 20
 LAST = np.iinfo(np.int64).max
 MESSAGE = "block int, bucket int, kind int, body binary"
 
@@ -229,32 +235,123 @@ def _shared_triggers(table: pa.Table) -> pa.Table:
         [np.packbits(x).tobytes() for x in np.split(shared, cuts)], pa.binary()))
 
 
+def _cut_at_triggers(data: np.ndarray, begins: np.ndarray, count: np.ndarray, size: int):
+    """Cut phrases with the bytes that follow them at each place of their trigger.
+
+    A start belongs to the next place of the trigger at or after it. For each place
+    with starts: a hash of the trigger, the number of starts, a hash of the word (from
+    the first start to the end of the trigger), its length, its bytes at the right end
+    of ``size`` bytes, and the bytes after the trigger. All else there is zero."""
+    wide = min(TRIGGER_BYTES, size)
+    rolling = RangeHasher(data)
+    hashes = rolling.fixed(wide)
+    edges = np.stack([begins, begins + size - wide + 1], axis=1).ravel()
+    lowest = np.minimum.reduceat(np.append(hashes, hashes[-1:]), edges)[::2]
+    places = np.flatnonzero(hashes == np.repeat(lowest, count + size - 1)[:len(hashes)])
+    starts = np.repeat(begins - np.cumsum(count) + count, count) + np.arange(count.sum())
+    place = places[np.searchsorted(places, starts)]
+    heads = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
+    own = np.diff(np.append(heads, len(starts)))
+    begin, end = starts[heads], place[heads] + wide
+    length, rest = end - begin, begin + own - 1 + size - end
+    blank = np.zeros(size, np.uint8)
+    around = np.concatenate([blank, data, blank])
+    words = np.lib.stride_tricks.sliding_window_view(around, size)[end]
+    words[np.arange(size) < (size - length)[:, None]] = 0
+    tail = max(1, size - wide)
+    after = np.lib.stride_tricks.sliding_window_view(around, tail)[end + size]
+    after[np.arange(tail) >= rest[:, None]] = 0
+    return hashes[place[heads]], own, rolling.ranges(begin, end) ^ length.astype(U64), length, words, after
+
+
+def _sorted_rows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Alphabetical order of byte rows of one width, and the sorted rows."""
+    order = np.argsort(np.ascontiguousarray(rows).view(f"S{rows.shape[1]}").ravel())
+    return order, rows[order]
+
+
+def _dictionary_ranks(words: np.ndarray, length: np.ndarray, shortest: np.ndarray):
+    """Suffix array of the dictionary: the rank of every suffix of each word, from the
+    whole word down to its shortest suffix in use. Equal suffixes share a rank."""
+    size = words.shape[1]
+    count = length - shortest + 1
+    first = np.cumsum(count) - count
+    long = np.repeat(length + first, count) - np.arange(count.sum())
+    flat = np.concatenate([words, np.zeros_like(words)], axis=1).ravel()
+    at = np.repeat(np.arange(len(words)) * 2 * size, count) + size - long
+    rows = np.empty((len(at), size + 2), np.uint8)
+    rows[:, :size] = np.lib.stride_tricks.sliding_window_view(flat, size)[at]
+    rows[:, size], rows[:, size + 1] = long >> 8, long & 255
+    order, rows = _sorted_rows(rows)
+    ranks = np.empty(len(order), np.int64)
+    ranks[order] = np.cumsum(np.append(False, (rows[1:] != rows[:-1]).any(axis=1)))
+    return first, ranks
+
+
+def _parse_groups(after: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Suffix array of the parse, as deep as a repeat reaches past a trigger: the
+    position of each place in it, and for each depth the group of every position
+    (neighbours with a common prefix so long)."""
+    order, rows = _sorted_rows(after)
+    position = np.empty(len(order), np.int64)
+    position[order] = np.arange(len(order))
+    differs = rows[1:] != rows[:-1]
+    common = np.where(differs.any(axis=1), differs.argmax(axis=1), rows.shape[1])
+    depths = np.arange(rows.shape[1] + 1)[:, None]
+    return position, np.cumsum(np.append(0, common)[None, :] < depths, axis=1, dtype=np.int32)
+
+
+def _corpus_order(own, word, length, words, after) -> tuple[np.ndarray, np.ndarray]:
+    """Order of all starts by the text from there on, and where in it the first
+    ``size`` bytes change. The suffix of the word decides first; what follows the
+    trigger decides between equal ones."""
+    size = words.shape[1]
+    _, sample, word = np.unique(word, return_index=True, return_inverse=True)
+    shortest = length[sample]
+    np.minimum.at(shortest, word, length - own + 1)
+    first, ranks = _dictionary_ranks(words[sample], length[sample], shortest)
+    position, groups = _parse_groups(after)
+    place = np.repeat(np.arange(len(own)), own)
+    inner = np.arange(len(place)) - np.repeat(np.cumsum(own) - own, own)
+    key = ranks[first[word][place] + inner] << 32 | groups[size - length[place] + inner, position[place]]
+    order = np.argsort(key)
+    return order, np.flatnonzero(np.append(True, key[order][1:] != key[order][:-1]))
+
+
 def _earlier_elsewhere(table: pa.Table, size: int) -> pa.Table:
     """Tell each block at which starts of its phrases the same ``size`` bytes occur
     in a document smaller than the phrase's own smallest."""
-    hashes, owners, ends = [], [], []
+    places, owners, ends = [], [], []
     for body in table["body"].to_pylist():
         n = int(np.frombuffer(body, np.int64, 1)[0])
         smallest, count = np.frombuffer(body, np.int64, n, 8), np.frombuffer(body, np.uint16, n, 8 + 8 * n).astype(np.int64)
-        at, length = 8 + 10 * n, count + size - 1
+        length = count + size - 1
         begins = np.cumsum(length) - length
-        first, total = 0, 0
+        first = 0
         while first < n:
             to = max(first + 1, int(np.searchsorted(begins, begins[first] + STEP_BYTES)))
-            stop = begins[to] if to < n else begins[-1] + length[-1]
-            data = np.frombuffer(body, np.uint8, int(stop - begins[first]), at + int(begins[first]))
-            inner = np.arange(count[first:to].sum()) - np.repeat(np.cumsum(count[first:to]) - count[first:to], count[first:to])
-            hashes.append(RangeHasher(data).fixed(size)[np.repeat(begins[first:to] - begins[first], count[first:to]) + inner])
-            owners.append(np.repeat(smallest[first:to], count[first:to]))
-            total += len(inner)
+            data = np.frombuffer(body, np.uint8, int(length[first:to].sum()), 8 + 10 * n + int(begins[first]))
+            found = _cut_at_triggers(data, begins[first:to] - begins[first], count[first:to], size)
+            edges = np.cumsum(found[1]) - found[1]
+            phrase = np.searchsorted(np.cumsum(count[first:to]), edges, "right")
+            places.append(found)
+            owners.append(smallest[first:to][phrase])
             first = to
-        ends.append(total)
-    hashes, owners = np.concatenate(hashes), np.concatenate(owners)
-    order = np.argsort(hashes, kind="stable")
-    new = np.flatnonzero(np.append(True, hashes[order][1:] != hashes[order][:-1]))
-    lowest = np.repeat(np.minimum.reduceat(owners[order], new), np.diff(np.append(new, len(order))))
-    earlier = np.empty(len(order), dtype=bool)
-    earlier[order] = lowest < owners[order]
+        ends.append(int(count.sum()))
+    trigger, own, word, length, words, after = (np.concatenate(x) for x in zip(*places))
+    owners, offset = np.concatenate(owners), np.cumsum(own) - own
+    earlier = np.empty(int(own.sum()), dtype=bool)
+    order = np.argsort(trigger)
+    # Equal strings share a trigger, so the order is built for some triggers at a time.
+    changes = np.flatnonzero(np.append(trigger[order][1:] != trigger[order][:-1], True)) + 1
+    total = np.cumsum(own[order])[changes - 1]
+    cuts = changes[np.flatnonzero(np.append(total[1:] // ORDER_STARTS != total[:-1] // ORDER_STARTS, True))]
+    for rows in np.split(order, cuts[:-1]):
+        starts, new = _corpus_order(own[rows], word[rows], length[rows], words[rows], after[rows])
+        owner = np.repeat(owners[rows], own[rows])[starts]
+        lowest = np.repeat(np.minimum.reduceat(owner, new), np.diff(np.append(new, len(starts))))
+        at = np.repeat(offset[rows] - np.cumsum(own[rows]) + own[rows], own[rows]) + np.arange(len(starts))
+        earlier[at[starts]] = lowest < owner
     return table.set_column(table.schema.get_field_index("body"), "body", pa.array(
         [np.packbits(x).tobytes() for x in np.split(earlier, np.cumsum(ends)[:-1])], pa.binary()))
 
@@ -282,7 +379,7 @@ def remove_repeats(docs: DataFrame, size: int = 50, id_column: str = "doc_id", t
     a document with a smaller id. Matches never cross documents, repeats within one
     document stay, and strings are judged on the input. Null texts count as empty.
     Rows with equal ids never remove from each other; a null id counts as the
-    largest. Equal strings are told by 64-bit hashes within a bucket.
+    largest. Equal triggers and words are told by 64-bit hashes.
     """
     width = shuffle_width(docs.sparkSession)
     blocks, buckets = 2 * width, width

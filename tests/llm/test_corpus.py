@@ -115,6 +115,41 @@ def test_repeated_text_equals_brute_force(docs, texts):
         assert "�" not in row["text"]
 
 
+def test_corpus_order_is_alphabetical_among_starts_with_one_trigger():
+    rng = random.Random(8)
+    size, shared = 50, "a trigger of passages"
+    texts = ["".join(rng.choices("ab\0 ", k=40)) + shared + "".join(rng.choices("ab\0 ", k=rng.randrange(9, 40)))
+             for _ in range(60)]
+    phrases = repeated_text.Phrases([t.encode() for t in texts], size)
+    begins, parts = [], []
+    for owner, start, count in zip(phrases.owner, phrases.start, phrases.count):
+        begins.append(sum(map(len, parts)))
+        parts.append(texts[owner].encode()[start:start + count + size - 1])
+    data = np.frombuffer(b"".join(parts), np.uint8)
+    trigger, own, word, length, words_, after = repeated_text._cut_at_triggers(
+        data, np.array(begins), phrases.count, size)
+    strings = [part[i:i + size] for part, n in zip(parts, phrases.count) for i in range(n)]
+    first = np.cumsum(own) - own
+    for value in np.unique(trigger):
+        rows = np.flatnonzero(trigger == value)
+        order, new = repeated_text._corpus_order(own[rows], word[rows], length[rows], words_[rows], after[rows])
+        mine = [strings[first[r] + i] for r in rows for i in range(own[r])]
+        found = [mine[i] for i in order]
+        assert found == sorted(mine)
+        assert [found[i] for i in new] == sorted(set(mine))
+
+
+@pytest.mark.parametrize("size", [5, 21, 50, 300])
+def test_repeats_of_any_length_equal_brute_force(session, size):
+    rng = random.Random(size)
+    passages = ["".join(rng.choices(rng.choice(["ab", "a\0", "abcdefgh "]), k=rng.randrange(1, 400))) for _ in range(8)]
+    made = ["".join(rng.choice(passages)[rng.randrange(20):] for _ in range(rng.randrange(8))) for _ in range(40)]
+    found = by_id(repeated_text.remove_repeats(
+        session.createDataFrame(list(enumerate(made)), "doc_id long, text string"), size))
+    for row, (data, gone) in zip(found, brute_removed(made, size)):
+        assert bytes(row["repeats"]["kept"]) == np.frombuffer(data, np.uint8)[~gone].tobytes()
+
+
 def test_toxic_documents_are_rejected_and_graded(session):
     rng = random.Random(3)
     rows, labels = [], []
