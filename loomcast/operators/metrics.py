@@ -7,6 +7,8 @@ ascending order. Repeated rows of one (metric, labels, ts) count once.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -236,6 +238,32 @@ def alert_episodes(alerts: list[tuple[DataFrame, str | None]]) -> DataFrame:
         F.count(F.lit(1)).alias("ticks"))
 
 
+def _matches(label: str, operator: str, text: str) -> Column:
+    """A label matcher; a label that a series lacks has the value ''."""
+    value = F.coalesce(labels_map()[label], F.lit(""))
+    if operator in ("=", "!="):
+        holds = value == text
+    elif operator in ("=~", "!~"):
+        holds = value.rlike(rf"\A(?:{text})\z")
+    else:
+        raise ValueError(f"unknown matcher operator {operator!r}")
+    return ~holds if operator.startswith("!") else holds
+
+
+def select_series(points: DataFrame, metric: str, matchers: list[tuple[str, str, str]],
+                  start: dt.datetime, end: dt.datetime) -> DataFrame:
+    """Grid values of one metric's series from ``start`` to ``end``, both included.
+
+    ``matchers`` are (label, operator, text) and must all hold: ``=`` and ``!=``
+    compare the value, ``=~`` and ``!~`` match a regular expression with the whole of
+    it. Metric and time range reach the scan; series are chosen before the grid."""
+    low = start - dt.timedelta(seconds=LOOKBACK_SECONDS)
+    chosen = points.filter((F.col("metric") == metric) & (F.col("ts") > F.lit(low)) & (F.col("ts") <= F.lit(end)))
+    for matcher in matchers:
+        chosen = chosen.filter(_matches(*matcher))
+    return align_samples(chosen).filter(F.col("ts").between(F.lit(start), F.lit(end))).select("labels", "ts", "value")
+
+
 def controller_count_panel(points: DataFrame,
                            metric: str = "kafka_controller_kafkacontroller_activecontrollercount",
                            hours: int = 6) -> DataFrame:

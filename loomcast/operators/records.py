@@ -88,7 +88,11 @@ def valid_records(checked: DataFrame, fields: list[str]) -> DataFrame:
 def land_orders(order_log: DataFrame) -> DataFrame:
     """Typed orders, one per order_id: the first valid delivery by envelope
     (timestamp, partition, offset), with the number of valid deliveries."""
-    valid = valid_records(check_messages(order_log, ORDER_FIELDS), ORDER_FIELDS)
+    return first_deliveries(valid_records(check_messages(order_log, ORDER_FIELDS), ORDER_FIELDS))
+
+
+def first_deliveries(valid: DataFrame) -> DataFrame:
+    """One row per order_id from distinct valid order messages."""
     rest = [f for f in ORDER_FIELDS if f != "order_id"]
     first = F.min(F.struct("arrival_ts", "source_partition", "source_offset", *rest))
     landed = valid.groupBy("order_id").agg(first.alias("first"), F.count(F.lit(1)).alias("deliveries"))

@@ -288,6 +288,14 @@ def controller_panel(spark: SparkSession, base: str) -> DataFrame:
     return metrics.controller_count_panel(_points(spark, base))
 
 
+def order_rate_series(spark: SparkSession, base: str) -> DataFrame:
+    """The order topic's incoming message rate on every broker over one evening."""
+    return metrics.select_series(
+        _points(spark, base), "kafka_server_brokertopicmetrics_messagesinpersec_oneminuterate",
+        [("strimzi_io_name", "=~", ".*-kafka"), ("topic", "=", "retail-orders")],
+        dt.datetime(2025, 3, 30, 18, tzinfo=dt.timezone.utc), dt.datetime(2025, 3, 31, tzinfo=dt.timezone.utc))
+
+
 def target_availability(spark: SparkSession, base: str) -> DataFrame:
     return metrics.scrape_health(_points(spark, base))
 

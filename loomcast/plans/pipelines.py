@@ -1,4 +1,4 @@
-"""Batch pipelines that write their results: landing, merges, backfills,
+"""Batch pipelines that write their results: merges, backfills,
 summaries, retention, compaction and alert history.
 
 Each function takes its inputs and output locations as arguments and is safe
@@ -18,20 +18,6 @@ from loomcast.operators import maintenance, metrics, records, sales, trends
 from loomcast.plans import storage
 
 
-def land_order_log(order_log: DataFrame, out_root: str) -> None:
-    """Quarantine invalid messages with their reasons and write the typed
-    order table, one row per order id, both replaced by arrival day."""
-    checked = records.check_messages(order_log, records.ORDER_FIELDS).cache()
-    try:
-        quarantine = records.rejects(checked).withColumn("day", F.to_date("arrival_ts"))
-        storage.write_days(quarantine, os.path.join(out_root, "quarantine"))
-        valid = records.valid_records(checked, records.ORDER_FIELDS)
-        landed = _first_delivery(valid).withColumn("day", F.to_date("arrival_ts"))
-        storage.write_days(landed, os.path.join(out_root, "orders"))
-    finally:
-        checked.unpersist()
-
-
 def _first_delivery(valid: DataFrame) -> DataFrame:
     rest = [f for f in records.ORDER_FIELDS if f != "order_id"]
     first = F.min(F.struct("arrival_ts", "source_partition", "source_offset", *rest))
@@ -58,7 +44,8 @@ def stored_catalog(spark: SparkSession, catalog_root: str) -> DataFrame | None:
 def merge_orders_day(order_log: DataFrame, day: dt.date, history_root: str) -> None:
     """Land one day's messages (by arrival) into the day partition of the
     stored orders; merging the same day again replaces it."""
-    day_log = order_log.filter(F.to_date("timestamp") == F.lit(day))
+    start = dt.datetime.combine(day, dt.time(), dt.timezone.utc)
+    day_log = order_log.filter((F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") < F.lit(start + dt.timedelta(1))))
     valid = records.valid_records(records.check_messages(day_log, records.ORDER_FIELDS), records.ORDER_FIELDS)
     storage.write_days(_first_delivery(valid).withColumn("day", F.to_date("arrival_ts")), history_root)
 
@@ -101,30 +88,27 @@ def write_downsample(points: DataFrame, out_path: str) -> None:
 def expire_samples(spark: SparkSession, table_root: str, as_of: dt.datetime = maintenance.DEFAULT_AS_OF) -> None:
     """Publish a version of a day-partitioned sample table without expired
     samples; whole expired days disappear with it."""
-    current = storage.read_current(spark, table_root)
-    if current is not None:
-        kept = maintenance.metric_retention(current.drop("day"), as_of).withColumn("day", F.to_date("ts"))
-        storage.publish_version(kept, table_root, partition_by=["day"])
+    current = storage.read_existing(spark, table_root)
+    kept = maintenance.metric_retention(current.drop("day"), as_of).withColumn("day", F.to_date("ts"))
+    storage.publish_version(kept, table_root, partition_by=["day"])
 
 
 def expire_messages(spark: SparkSession, table_root: str, as_of: dt.datetime = maintenance.DEFAULT_AS_OF) -> None:
     """Publish a version of a stored topic table without expired messages."""
-    current = storage.read_current(spark, table_root)
-    if current is not None:
-        kept = (current.drop("day").filter(maintenance.retention_condition(as_of))
-                .dropDuplicates(["topic", "partition", "offset"]).withColumn("day", F.to_date("timestamp")))
-        storage.publish_version(kept, table_root, partition_by=["day"])
+    current = storage.read_existing(spark, table_root)
+    kept = (current.drop("day").filter(maintenance.retention_condition(as_of))
+            .dropDuplicates(["topic", "partition", "offset"]).withColumn("day", F.to_date("timestamp")))
+    storage.publish_version(kept, table_root, partition_by=["day"])
 
 
 def compact_trend_table(spark: SparkSession, table_root: str,
                         as_of: dt.datetime = maintenance.DEFAULT_AS_OF) -> None:
     """Rewrite the stored trend topic compacted; readers keep the previous
     version until the pointer switches."""
-    current = storage.read_current(spark, table_root)
-    if current is not None:
-        compacted = maintenance.trend_compaction(current, as_of)
-        keep = [c for c in current.columns if c in compacted.columns]
-        storage.publish_version(compacted.select(*keep), table_root)
+    current = storage.read_existing(spark, table_root)
+    compacted = maintenance.trend_compaction(current, as_of)
+    keep = [c for c in current.columns if c in compacted.columns]
+    storage.publish_version(compacted.select(*keep), table_root)
 
 
 def append_closed_episodes(spark: SparkSession, episodes: DataFrame, history_root: str,

@@ -5,72 +5,62 @@ Two patterns, both plain parquet:
 * Day-partitioned tables are written with dynamic partition overwrite: a run
   replaces exactly the days it carries and leaves other days alone.
 * Tables rewritten from their own contents (retention, compaction, merges)
-  are published as a new numbered version folder, and a small pointer file is
-  switched afterwards by an atomic rename. Readers resolve the pointer first,
-  so they keep reading a complete version while the next one is written.
-  Older versions stay until an operator removes them.
+  are published as a new numbered version folder. Readers take the newest one
+  that holds Spark's success marker, which is written last, so they keep reading
+  a complete version while the next one is written. This needs no rename and
+  works on any file system or object store that Spark can reach. Older versions
+  stay until an operator removes them.
 """
 
 from __future__ import annotations
 
-import os
 import re
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-POINTER = "_CURRENT"
-
-
 def write_days(df: DataFrame, path: str, day_col: str = "day") -> None:
     """Replace the day partitions present in ``df`` under ``path``."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(day_col).parquet(path))
 
 
-def _local(path: str) -> str | None:
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path if "://" not in path else None
+def _versions(spark: SparkSession, root: str) -> dict[int, bool]:
+    """Numbers of the version folders, and whether each was written to its end."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    path = hadoop.Path(root)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(path):
+        return {}
+    names = [status.getPath().getName() for status in files.listStatus(path)]
+    return {int(n[2:]): files.exists(hadoop.Path(f"{root}/{n}/_SUCCESS")) for n in names if re.fullmatch(r"v=\d+", n)}
+
+
+def current_version(spark: SparkSession, root: str) -> str | None:
+    """Folder of the newest complete version, or None before the first."""
+    complete = [n for n, done in _versions(spark, root).items() if done]
+    return f"{root}/v={max(complete)}" if complete else None
 
 
-def current_version(root: str) -> str | None:
-    """Folder of the version the pointer names, or None before the first."""
-    local = _local(root)
-    pointer = os.path.join(local, POINTER) if local else None
-    if pointer and os.path.exists(pointer):
-        with open(pointer, encoding="utf-8") as fh:
-            return os.path.join(root, fh.read().strip())
-    return None
+def read_current(spark: SparkSession, root: str) -> DataFrame | None:
+    """The table at ``root``, or None before its first version."""
+    folder = current_version(spark, root)
+    return None if folder is None else spark.read.parquet(folder)
 
 
-def read_current(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
-    folder = current_version(root)
-    if folder is None:
-        return None
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(folder)
+def read_existing(spark: SparkSession, root: str) -> DataFrame:
+    """The table at ``root``, which must exist."""
+    table = read_current(spark, root)
+    if table is None:
+        raise FileNotFoundError(f"no complete table version under {root}")
+    return table
 
 
 def publish_version(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as the next version of the table at ``root`` and switch
-    the pointer to it. Returns the new version folder.
+    """Write ``df`` as the next version of the table at ``root`` and return its folder.
 
     ``df`` may read the current version: the new version goes to a fresh
     folder, so no file is read and overwritten by the same job.
     """
-    local = _local(root)
-    if local is None:
-        raise ValueError("versioned tables need a file system with atomic rename")
-    os.makedirs(local, exist_ok=True)
-    numbers = [int(m.group(1)) for m in (re.match(r"^v=(\d+)$", n) for n in os.listdir(local)) if m]
-    name = f"v={max(numbers, default=0) + 1}"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(os.path.join(root, name))
-    tmp = os.path.join(local, f".{POINTER}-{uuid.uuid4().hex}")
-    with open(tmp, "w", encoding="utf-8") as fh:
-        fh.write(name)
-    os.replace(tmp, os.path.join(local, POINTER))
-    return os.path.join(root, name)
+    folder = f"{root}/v={max(_versions(df.sparkSession, root), default=0) + 1}"
+    df.write.mode("errorifexists").partitionBy(*partition_by or []).parquet(folder)
+    return folder

@@ -46,6 +46,32 @@ def start_audit(spark: SparkSession, log_path: str | DataFrame, id_field: str, o
             .option("checkpointLocation", checkpoint_dir).foreachBatch(write).start())
 
 
+def start_landing(spark: SparkSession, log_path: str | DataFrame, fields: list[str], output_dir: str,
+                  checkpoint_dir: str, available_now: bool = False):
+    """Land an order or product log: valid messages with their typed ``fields`` go to
+    ``valid``, the others with their reasons to ``quarantine``.
+
+    Each batch replaces its own output, so a stop at any point loses and repeats
+    nothing. Messages may land in any order and more than once; ``landed_orders`` and
+    ``read_folded`` count each once."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        checked = records.check_messages(batch, fields).persist()
+        try:
+            for name, rows in (("valid", records.valid_records(checked, fields)),
+                               ("quarantine", records.rejects(checked))):
+                rows.write.mode("overwrite").parquet(os.path.join(output_dir, name, f"batch_id={batch_id}"))
+        finally:
+            checked.unpersist()
+
+    return (read_log_stream(spark, log_path).writeStream.trigger(**_trigger(available_now))
+            .option("checkpointLocation", checkpoint_dir).foreachBatch(write).start())
+
+
+def landed_orders(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The typed order table over everything landed so far, one row per order id."""
+    return records.first_deliveries(read_folded(spark, os.path.join(output_dir, "valid")))
+
+
 def read_folded(spark: SparkSession, path: str) -> DataFrame:
     """What a consumer wrote to ``path``, each message once."""
     return spark.read.parquet(path).drop("batch_id").distinct()

@@ -237,3 +237,25 @@ def test_counter_rate_equals_row_by_row(spark, folder):
     assert set(got) == set(want)
     for k, v in want.items():
         assert math.isclose(got[k], v, rel_tol=1e-9, abs_tol=1e-9)
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+@pytest.mark.parametrize("matchers", [
+    [],
+    [("strimzi_io_name", "=~", ".*-kafka"), ("topic", "=", "retail-orders")],
+    [("topic", "!=", "retail-orders"), ("absent", "=", "")],
+    [("topic", "!~", "retail"), ("topic", "=~", "retail-.*|")],
+])
+def test_selected_series_follow_grid(spark, folder, matchers):
+    path = table_path(data_dir(folder), "metric_points")
+    metric = "kafka_server_brokertopicmetrics_messagesinpersec_oneminuterate"
+    start, end = dt.datetime(2025, 3, 30, 18, tzinfo=UTC), dt.datetime(2025, 3, 31, tzinfo=UTC)
+    holds = {"=": lambda v, x: v == x, "!=": lambda v, x: v != x,
+             "=~": lambda v, x: bool(re.fullmatch(x, v)), "!~": lambda v, x: not re.fullmatch(x, v)}
+    want = {(labels, t): v for (m, labels, t), (v, _) in grid(load(path)).items()
+            if m == metric and start <= t <= end
+            and all(holds[op](json.loads(labels).get(name, ""), x) for name, op, x in matchers)}
+    rows = metrics.select_series(read_metric_points(spark, path), metric, matchers, start, end).collect()
+    got = {(r["labels"], utc(r["ts"])): r["value"] for r in rows}
+    assert len(rows) == len(got) and set(got) == set(want)
+    assert all(same(got[k], v) for k, v in want.items())

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from loomcast.operators import maintenance, metrics, records, sales
@@ -56,13 +57,27 @@ def test_versioned_rewrite_keeps_old_version_readable(spark, tmp_path):
     first = storage.publish_version(log, root)
     before = log.count()
     pipelines.compact_trend_table(spark, root)
-    assert storage.current_version(root) != first
+    assert storage.current_version(spark, root) != first
     assert spark.read.parquet(first).count() == before
     compacted = storage.read_current(spark, root)
     assert rows(compacted.select("partition", "offset")) == rows(
         maintenance.trend_compaction(log).select("partition", "offset"))
 
 
+def test_stored_tables_by_url_and_unfinished_versions(spark, tmp_path):
+    log = read_log(spark, table_path(data_dir(FOLDER), "order_messages"))
+    root = f"file://{tmp_path}/messages"
+    with pytest.raises(FileNotFoundError):
+        pipelines.expire_messages(spark, root)
+    storage.publish_version(log, root)
+    (tmp_path / "messages" / "v=2").mkdir()  # a writer that was lost leaves no success marker
+    pipelines.expire_messages(spark, root)
+    assert storage.current_version(spark, root).endswith("/v=3")
+    kept = storage.read_current(spark, root).select("topic", "partition", "offset")
+    assert rows(kept) == rows(log.filter(maintenance.retention_condition(maintenance.DEFAULT_AS_OF))
+                              .select("topic", "partition", "offset").distinct())
+
+
 def test_alert_history_rerun_adds_nothing(spark, tmp_path):
     points = read_metric_points(spark, table_path(data_dir("sf0.01"), "metric_points"))
     episodes = metrics.alert_episodes([(metrics.under_replicated_alert(points), None),

@@ -63,6 +63,28 @@ def test_late_landing_files_reach_the_audit(spark, tmp_path):
     assert streamed.exceptAll(batch).isEmpty() and batch.exceptAll(streamed).isEmpty()
 
 
+@pytest.mark.parametrize("source", ["sf0.001", "odd"])
+def test_orders_land_in_slices_and_any_order(spark, tmp_path, source):
+    log = read_log(spark, table_path(data_dir(source), "order_messages"))
+    landed, out = str(tmp_path / "landed"), str(tmp_path / "out")
+    for _ in newest_first(spark, landed, log, 3):
+        consumers.start_landing(spark, landed, records.ORDER_FIELDS, out, str(tmp_path / "ckpt"),
+                                available_now=True).awaitTermination()
+    for streamed, batch in ((consumers.landed_orders(spark, out), records.land_orders(log)),
+                            (consumers.read_folded(spark, os.path.join(out, "quarantine")), records.order_rejects(log))):
+        assert streamed.columns == batch.columns
+        assert streamed.exceptAll(batch).isEmpty() and batch.exceptAll(streamed).isEmpty()
+
+
+def test_products_land_with_their_quarantine(spark, tmp_path):
+    path, out = table_path(data_dir("odd"), "product_messages"), str(tmp_path / "out")
+    consumers.start_landing(spark, path, records.PRODUCT_FIELDS, out, str(tmp_path / "ckpt"),
+                            available_now=True).awaitTermination()
+    batch = records.product_rejects(read_log(spark, path))
+    streamed = consumers.read_folded(spark, os.path.join(out, "quarantine"))
+    assert streamed.exceptAll(batch).isEmpty() and batch.exceptAll(streamed).isEmpty()
+
+
 def test_consumer_stream_equals_batch(spark, tmp_path):
     log_path = table_path(data_dir("odd"), "order_messages")
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
