@@ -7,6 +7,7 @@ import math
 import re
 import unicodedata
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,9 +21,8 @@ OFFSET_BUCKET = 1 << 20
 EWMA_TICK_SECONDS = 5
 EWMA_WINDOW_SECONDS = 60
 EWMA_REPORT_SECONDS = 30
-# Ticks after which a count's weight exp(-5/60 * ticks) is below 1e-13 of its
-# first weight; older counts are left out of a tick's rate.
-EWMA_HORIZON_TICKS = 360
+EWMA_DECAY = math.exp(-EWMA_TICK_SECONDS / EWMA_WINDOW_SECONDS)
+EWMA_HOUR = 3600 // EWMA_TICK_SECONDS
 
 
 def duplicate_deliveries(order_log: DataFrame) -> DataFrame:
@@ -81,47 +81,62 @@ def message_rate(logs: DataFrame) -> DataFrame:
                              F.col("bytes").cast("long").alias("bytes"))
 
 
+def _carry_rates(hours: pd.DataFrame) -> pd.DataFrame:
+    """Rate at the start of every hour from a topic's first to its last one, given
+    what each hour with messages adds by its end."""
+    hours = hours.sort_values("hour")
+    first, last = int(hours["hour"].iloc[0]), int(hours["hour"].max())
+    added = np.zeros(last - first + 1)
+    added[hours["hour"].to_numpy() - first] = hours["added"]
+    # The first tick takes its count whole, so the share that smoothing would leave
+    # out counts as a rate from before it.
+    k, n = hours["first_k"].iloc[0], hours["first_n"].iloc[0]
+    rate = EWMA_DECAY * n / EWMA_TICK_SECONDS * EWMA_DECAY ** float(first * EWMA_HOUR - k)
+    carried = np.empty(len(added))
+    for i, more in enumerate(added):
+        carried[i] = rate
+        rate = rate * EWMA_DECAY ** EWMA_HOUR + more
+    return pd.DataFrame({"topic": hours["topic"].iloc[0], "hour": np.arange(first, last + 1), "carried": carried,
+                         "first_k": k, "last_k": hours["last_k"].max()})
+
+
 def message_rate_ewma(logs: DataFrame) -> DataFrame:
     """One-minute exponentially weighted messages-in rate per topic.
 
-    Every 5 s the rate moves a = 1 - exp(-5/60) of the way to the last 5 s
-    count per second (the first tick takes that count as is). Unrolled, the
-    rate at tick K is the sum of each tick's contribution times
-    (1 - a) ** (K - k); contributions are pre-summed per 30-second report tick
-    and spread over the report ticks of the following half hour, after which
-    their weight is below 1e-13.
+    Every 5 s the rate moves 1 - exp(-5/60) of the way to the last 5 s count per
+    second (the first tick takes that count as is). The logs are read once and
+    counted into 30-second blocks, which are checkpointed; rates are then scanned
+    within each hour, and one rate per topic and hour is carried to the next hour.
     """
     tick_us = EWMA_TICK_SECONDS * MICROS
     per = EWMA_REPORT_SECONDS // EWMA_TICK_SECONDS
-    alpha = 1.0 - math.exp(-EWMA_TICK_SECONDS / EWMA_WINDOW_SECONDS)
-    decay = 1.0 - alpha
-    msgs = logs.select("topic", "partition", "offset", "timestamp").distinct()
     us = F.unix_micros("timestamp")
-    msgs = msgs.select("topic", (F.floor(us / tick_us) + 1).alias("k"),
-                       F.ceil(us / tick_us).alias("k_end"))
-    counts = msgs.groupBy("topic", "k").agg(F.count(F.lit(1)).alias("n"))
-    span = msgs.groupBy("topic").agg(F.min("k").alias("k_first"), F.max("k_end").alias("k_last"))
-    counts = counts.join(span, on="topic", how="inner")
-    x = F.col("n") / F.lit(float(EWMA_TICK_SECONDS))
-    coeff = F.when(F.col("k") == F.col("k_first"), x).otherwise(F.lit(alpha) * x)
-    report_k = F.ceil(F.col("k") / per) * per
-    blocks = counts.select("topic", "k_last", report_k.alias("rk"),
-                           (coeff * F.pow(F.lit(decay), report_k - F.col("k"))).alias("c"))
-    blocks = blocks.groupBy("topic", "k_last", "rk").agg(F.sum("c").alias("s"))
-    steps = F.sequence(F.lit(0), F.lit(EWMA_HORIZON_TICKS // per))
-    spread = blocks.select("topic", "k_last", "s", "rk", F.explode(steps).alias("m"))
-    spread = spread.select("topic", (F.col("rk") + F.col("m") * per).alias("rk"),
-                           (F.col("s") * F.pow(F.lit(decay), F.col("m") * per)).alias("c"), "k_last") \
-        .filter(F.col("rk") <= F.col("k_last"))
-    rates = spread.groupBy("topic", "rk").agg(F.sum("c").alias("rate"))
-    # A topic whose messages all lie between two report ticks has none to report.
-    reported = span.where(F.ceil(F.col("k_first") / per) <= F.floor(F.col("k_last") / per))
-    grid = reported.select("topic", F.explode(F.sequence(
-        F.ceil(F.col("k_first") / per) * per, F.floor(F.col("k_last") / per) * per,
-        F.lit(per).cast("long"))).alias("rk"))
-    out = grid.join(rates, on=["topic", "rk"], how="left")
-    return out.select("topic", F.timestamp_micros(F.col("rk") * tick_us).alias("ts"),
-                      F.coalesce(F.col("rate"), F.lit(0.0)).alias("rate"))
+    faded = lambda ticks: F.pow(F.lit(EWMA_DECAY), ticks)
+    ticks = (logs.where("timestamp is not null").select("topic", "partition", "offset", "timestamp").distinct()
+             .groupBy("topic", (F.floor(us / tick_us) + 1).alias("k"))
+             .agg(F.count(F.lit(1)).alias("n"), F.max(F.ceil(us / tick_us)).alias("last_k")))
+    block = F.ceil(F.col("k") / per) * per
+    share = (1.0 - EWMA_DECAY) * F.col("n") / EWMA_TICK_SECONDS
+    blocks = (ticks.groupBy("topic", block.alias("report_k"))
+              .agg(F.sum(share * faded(block - F.col("k"))).alias("added"),
+                   F.min(F.struct("k", "n")).alias("first"), F.max("last_k").alias("last_k"))
+              .withColumn("hour", F.ceil(F.col("report_k") / EWMA_HOUR) - 1).checkpoint())
+    hours = blocks.groupBy("topic", "hour").agg(
+        F.sum(F.col("added") * faded((F.col("hour") + 1) * EWMA_HOUR - F.col("report_k"))).alias("added"),
+        F.min("first").alias("first"), F.max("last_k").alias("last_k"))
+    carried = (hours.select("topic", "hour", "added", "last_k", F.col("first.k").alias("first_k"),
+                            F.col("first.n").alias("first_n"))
+               .groupBy("topic").applyInPandas(
+                   _carry_rates, "topic string, hour long, carried double, first_k long, last_k long"))
+    start = F.col("hour") * EWMA_HOUR
+    grid = (carried.withColumn("report_k", F.explode(F.sequence(start + per, start + EWMA_HOUR, F.lit(per).cast("long"))))
+            .where("report_k between first_k and last_k"))
+    so_far = Window.partitionBy("topic", "hour").orderBy("report_k")
+    since = F.col("report_k") - start
+    grown = F.sum(F.coalesce("added", F.lit(0.0)) * faded(-since)).over(so_far)
+    return (grid.join(blocks.select("topic", "hour", "report_k", "added"), on=["topic", "hour", "report_k"], how="left")
+            .select("topic", F.timestamp_micros(F.col("report_k") * tick_us).alias("ts"),
+                    ((F.col("carried") + grown) * faded(since)).alias("rate")))
 
 
 def _normal_form(text: str | None) -> str | None:

@@ -155,6 +155,26 @@ def test_ewma_matches_sequential_recurrence(spark):
         assert math.isclose(got[t], v, rel_tol=1e-9, abs_tol=1e-12)
 
 
+def test_ewma_across_idle_hours_and_repeated_rows(spark):
+    start = dt.datetime(2025, 3, 3, 0, 59, 31, tzinfo=UTC)
+    seconds = [0, 1, 1, 28, 29, 30, 64, 3 * 3600, 3 * 3600 + 7, 40 * 3600, 40 * 3600 + 90]
+    rows = [("busy", 0, i, start + dt.timedelta(seconds=s)) for i, s in enumerate(seconds)]
+    rows += rows[:3] + [("single", 0, 0, start + dt.timedelta(seconds=27))]
+    logs = spark.createDataFrame(rows, "topic string, partition int, offset long, timestamp timestamp")
+    got = {(r.topic, int(utc(r.ts).timestamp())): r.rate for r in delivery.message_rate_ewma(logs).collect()}
+    base = int(start.timestamp())
+    ticks = [(base + s) // 5 + 1 for s in seconds]
+    rate, want = None, {("single", base + 29): 0.2}
+    for k in range(ticks[0], -(-(base + seconds[-1]) // 5) + 1):
+        x = ticks.count(k) / 5
+        rate = x if rate is None else rate + (1 - math.exp(-5 / 60)) * (x - rate)
+        if k % 6 == 0:
+            want["busy", k * 5] = rate
+    assert set(got) == set(want)
+    for key, v in want.items():
+        assert math.isclose(got[key], v, rel_tol=1e-9, abs_tol=1e-300), key
+
+
 def test_normalized_samples_of_table(spark):
     path = table_path(data_dir("sf0.001"), "jmx_samples")
     out = metrics.metrics_normalize(read_raw_samples(spark, path))
