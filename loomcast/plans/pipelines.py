@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomcast.operators import maintenance, metrics, records, sales, trends
+from loomcast.operators import catalog, maintenance, metrics, records, sales, trends
 from loomcast.plans import storage
 
 
@@ -41,6 +42,27 @@ def stored_catalog(spark: SparkSession, catalog_root: str) -> DataFrame | None:
     return None if versions is None else records.current_products(versions)
 
 
+def publish_products(product_log: DataFrame, send: Callable[[DataFrame], None]) -> None:
+    """Send the current catalogue as keyless records, one ``value`` per product; the
+    same catalogue always gives the same values.
+
+    ``send`` appends records to a topic, for example
+    ``lambda records: kafka.write_records(records, servers, PRODUCTS_TOPIC)``.
+    """
+    current = records.current_products(records.product_versions(product_log))
+    send(catalog.product_json(current).select("value"))
+
+
+def publish_orders(purchases: DataFrame, product_log: DataFrame, send: Callable[[DataFrame], None],
+                   rejects_root: str) -> None:
+    """Send every purchase that can be completed from the catalogue as a keyless order
+    record, and store the others with their reasons as a new version of the table at
+    ``rejects_root``, before anything is sent."""
+    checked = catalog.purchase_checks(purchases, records.product_versions(product_log)).checkpoint()
+    storage.publish_version(catalog.purchase_rejects(checked), rejects_root)
+    send(catalog.published_orders(checked).select("value"))
+
+
 def merge_orders_day(order_log: DataFrame, day: dt.date, history_root: str) -> None:
     """Land one day's messages (by arrival) into the day partition of the
     stored orders; merging the same day again replaces it."""

@@ -29,15 +29,14 @@ def read_topic_stream(spark: SparkSession, servers: str, topic: str, starting_of
 
     A new query starts at ``starting_offsets``; a restarted one resumes from
     the offsets in its checkpoint, which is the committed progress of that
-    consumer. ``failOnDataLoss`` is off so offsets expired by retention do
-    not stop the query.
+    consumer. The query stops if messages expired before it read them; pass
+    ``{"failOnDataLoss": "false"}`` as ``options`` to go on without them.
     """
     configure(spark)
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", servers)
               .option("subscribe", topic)
-              .option("startingOffsets", starting_offsets)
-              .option("failOnDataLoss", "false"))
+              .option("startingOffsets", starting_offsets))
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     for key, value in (options or {}).items():

@@ -1,6 +1,7 @@
 """Written outputs: re-runs, merges in any order and versioned rewrites."""
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from loomcast.operators import maintenance, metrics, records, sales
 from loomcast.plans import pipelines, storage
 from loomcast.sources.messages import read_log, table_path
-from loomcast.sources.tables import read_metric_points
+from loomcast.sources.tables import read_metric_points, read_purchases
 
 from conftest import data_dir
 
@@ -96,3 +97,33 @@ def test_day_replace_for_summaries(spark, tmp_path):
     pipelines.write_downsample(points, out)
     pipelines.write_downsample(points, out)
     assert spark.read.parquet(out).count() == metrics.metric_downsample(points).count()
+
+
+def test_published_records_survive_a_round_trip(spark, tmp_path):
+    log = read_log(spark, table_path(data_dir(FOLDER), "product_messages"))
+    purchases = read_purchases(spark, table_path(data_dir(FOLDER), "purchases"))
+
+    def topic(name):
+        return lambda sent: sent.write.mode("append").parquet(str(tmp_path / name))
+
+    def values(name):
+        sent = spark.read.parquet(str(tmp_path / name))
+        assert sent.columns == ["value"]
+        return [r.value for r in sent.collect()]
+
+    for name in ("products", "again"):
+        pipelines.publish_products(log, topic(name))
+    assert sorted(values("products")) == sorted(values("again"))
+    current = {r.id: r for r in records.current_products(records.product_versions(log)).collect()}
+    sent = [json.loads(v) for v in values("products")]
+    assert len(sent) == len(current)
+    for product in sent:
+        assert list(product) == ["id", "name", "category", "price", "color"]
+        assert all(current[product["id"]][field] == value for field, value in product.items())
+
+    pipelines.publish_orders(purchases, log, topic("orders"), str(tmp_path / "rejects"))
+    orders = [json.loads(v) for v in values("orders")]
+    rejected = storage.read_existing(spark, str(tmp_path / "rejects")).collect()
+    assert orders and rejected and all(r.reasons for r in rejected)
+    assert all(list(o)[:5] == ["order_id", "product_id", "product_name", "category", "price"] for o in orders)
+    assert len(orders) + len(rejected) == purchases.distinct().count()
