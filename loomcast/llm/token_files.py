@@ -10,6 +10,7 @@ are rows of a Parquet table, so they go to whatever storage Spark writes to.
 from __future__ import annotations
 
 import string
+import unicodedata
 import uuid
 import zlib
 from array import array
@@ -155,7 +156,9 @@ class WordTokenizer:
             return word, ""
         word = word.lower() if word.isascii() else word
         core = word.rstrip(string.punctuation)
-        return (core, word[len(core):]) if core and core[-1].isalpha() else (word, "")
+        # Some letters become a letter and a mark, which joins the punctuation's run.
+        last = unicodedata.normalize("NFC", core[-1:]).lower()
+        return (core, word[len(core):]) if len(last) == 1 and last.isalpha() else (word, "")
 
     def _solve(self, words: list[str]) -> list[bytes]:
         if len(self.parts) > 2 * KEPT_WORDS:

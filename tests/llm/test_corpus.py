@@ -245,6 +245,14 @@ def test_token_shards_hold_the_tokenizers_ids(docs, texts):
     assert by_id(token_files.tokenized(docs, made.to_str())) == expected
 
 
+@pytest.mark.parametrize("word, parts", [
+    ("Word...", ("word", "...")), ("mot\u00e9!", ("mot\u00e9", "!")), ("a_", ("a", "_")), ("...", ("...", "")),
+    ("\u0130.", ("\u0130.", "")), ("\u095e{", ("\u095e{", "")),  # these letters end in a mark once normalised
+])
+def test_punctuation_is_split_only_from_plain_letters(word, parts):
+    assert token_files.WordTokenizer._split(" " + word) == parts
+
+
 def test_fingerprints_match_a_direct_winnowing(docs, texts):
     found = by_id(fingerprints.compare_with_edits(docs))
     for i, row in enumerate(found):
