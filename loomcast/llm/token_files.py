@@ -22,13 +22,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loomcast.llm.pieces import KEPT_WORDS, encode_by_word
 from loomcast.llm.support import shuffle_width
 from loomcast.session import checkpoint_root
 
 BLOCK = 256
 COVERED = 0.9
 SHARD_IDS = 2_000_000
+# Solved words that a worker keeps at most.
+KEPT_WORDS = 500_000
+LATIN_END = "\u0250"
 MAGIC = b"PFORIDS1"
 U64 = np.uint64
 
@@ -141,39 +143,53 @@ class WordTokenizer:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
         self.words: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
+        # How the tokenizer writes the letters of extended Latin before it merges them.
+        steps = self.tokenizer.pre_tokenizer
+        self.letters = {ord(c): "".join(piece for piece, _ in steps.pre_tokenize_str(c))
+                        for c in map(chr, range(0x80, ord(LATIN_END))) if c.isalpha()} if steps else {}
         # Plain words can skip the rest of the tokenizer if it leaves them as they are.
-        self.plain = all(self._merge(w) == self.tokenizer.encode(w, add_special_tokens=False).ids for w in ("a", "plain", "words"))
+        self.plain = all(self._merge(w) == self.tokenizer.encode(w, add_special_tokens=False).ids
+                         for w in ("a", "plain", "words", "d\u00e9j\u00e0", "\u0142"))
 
     def _merge(self, word: str) -> list[int]:
-        return [token.id for token in self.tokenizer.model.tokenize(word)]
+        return [token.id for token in self.tokenizer.model.tokenize(word.translate(self.letters))]
 
     @staticmethod
     def _split(word: str) -> tuple[str, str]:
         """A word and the punctuation after its last letter, which is a token run of its own."""
-        word = word[1:]
-        if "<|" in word:
+        if not word or "<|" in word:
+            return word, ""
+        low = word.lower()
+        if word.isascii() or max(low) < LATIN_END:
+            word = low
+        if word[-1:].isalpha():
             return word, ""
-        word = word.lower() if word.isascii() else word
         core = word.rstrip(string.punctuation)
         # Some letters become a letter and a mark, which joins the punctuation's run.
         last = unicodedata.normalize("NFC", core[-1:]).lower()
         return (core, word[len(core):]) if len(last) == 1 and last.isalpha() else (word, "")
 
-    def _solve(self, words: list[str]) -> list[bytes]:
-        if len(self.parts) > 2 * KEPT_WORDS:
-            self.parts.clear()
-        split = [self._split(w) for w in words]
-        new = {p for pair in split for p in pair if p not in self.parts}
-        plain = {p for p in new if self.plain and p.isascii() and p.isalpha()}
-        self.parts.update((p, array("I", self._merge(p)).tobytes()) for p in plain)
+    def _solve(self, words: set[str]) -> None:
+        known = self.words
+        split = [(w, *self._split(w)) for w in words]
+        new = {p for _, core, end in split for p in (core, end) if p not in known}
+        plain = {p for p in new if self.plain and p.isalpha() and max(p) < LATIN_END and p == p.lower()}
+        known.update((p, array("I", self._merge(p)).tobytes()) for p in plain)
         others = list(new - plain)
         for part, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
-            self.parts[part] = array("I", found.ids).tobytes()
-        return [self.parts[a] + self.parts[b] for a, b in split]
+            known[part] = array("I", found.ids).tobytes()
+        known.update((w, known[core] + known[end]) for w, core, end in split)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        return encode_by_word([t and t.replace("\n", " ") for t in texts], self.words, self._solve)
+        """Ids of each text as unsigned 32-bit integers."""
+        out = []
+        for lo in range(0, len(texts), 64):
+            split = [t.replace("\n", " ").split(" ") if t else [] for t in texts[lo:lo + 64]]
+            if len(self.words) > KEPT_WORDS:
+                self.words.clear()
+            self._solve(set().union(*split).difference(self.words))
+            out.extend(b"".join(map(self.words.__getitem__, own)) for own in split)
+        return out
 
 
 _tokenizers: dict[int, WordTokenizer] = {}

@@ -250,7 +250,7 @@ def test_token_shards_hold_the_tokenizers_ids(docs, texts):
     ("\u0130.", ("\u0130.", "")), ("\u095e{", ("\u095e{", "")),  # these letters end in a mark once normalised
 ])
 def test_punctuation_is_split_only_from_plain_letters(word, parts):
-    assert token_files.WordTokenizer._split(" " + word) == parts
+    assert token_files.WordTokenizer._split(word) == parts
 
 
 def test_fingerprints_match_a_direct_winnowing(docs, texts):
