@@ -2,15 +2,13 @@
 
 Iterative proportional fitting rakes the token weights of the cells (source,
 language, topic) until their totals match every target marginal; a document is
-then kept with the probability of its cell. Counting and sampling are DataFrame
-expressions; only the cell totals, whose number is bounded by the named groups,
-come to the driver.
+then kept with the probability of its cell. Cells and their factors stay in
+DataFrames, so the number of sources isn't limited.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,8 +29,14 @@ TARGETS: dict[str, Target] = {
     "lang": {"en": 0.57, "de": 0.16, "fr": 0.16, "es": 0.11},
     "topic": 0.9,
 }
-# A power applies to this many groups, those with the most tokens.
-POWER_GROUPS = 64
+# Shares that groups out of reach may miss together for any gain in sample size, and
+# how many times larger the sample must get if they miss more.
+SMALL_MISS = 0.01
+WORTH = 8
+SWEEPS = 40
+TOLERANCE = 1e-7
+# Up to this many cells are sent to every task.
+BROADCAST_CELLS = 50_000
 
 
 def topic_of(text: Column, terms: Mapping[str, list[str]] = TOPIC_TERMS) -> Column:
@@ -54,54 +58,96 @@ def token_count(text: Column) -> Column:
     return F.when(F.coalesce(size, F.lit(0)) == 0, 0).otherwise(gaps + 1)
 
 
-def fit_cells(cells: Mapping[tuple[str, ...], float], targets: list[Mapping[str, float]],
-              sweeps: int = 200, tolerance: float = 1e-9) -> dict[tuple[str, ...], float]:
-    """Factor of each cell by iterative proportional fitting.
-
-    Groups without tokens give their target share to the others in proportion.
+def wanted_shares(groups: DataFrame, axis: str, target: Target) -> DataFrame:
+    """Adds ``share``, the target share of each group. Named groups without tokens
+    give theirs to the others in proportion."""
+    if not isinstance(target, Mapping):
+        raised = F.pow("own", F.lit(float(target)))
+        return groups.withColumn("share", raised / F.lit(groups.agg(F.sum(raised)).first()[0]))
+    own = {r[0]: r[1] for r in groups.select(axis, "own").collect()}
+    listed = {g: target[g] for g in own if g in target}
+    left = (max(1 - sum(target.values()), 0.0) or own[OTHER] / sum(own.values())) if OTHER in own else 0.0
+    left = left if sum(listed.values()) else 1.0
+    share = F.lit(left)
+    for group, part in listed.items():
+        share = F.when(F.col(axis) == group, (1 - left) * part / (sum(listed.values()) or 1)).otherwise(share)
+    return groups.withColumn("share", share)
+
+
+def reachable_level(groups: DataFrame) -> float:
+    """Tokens of the sample at which the groups are given their shares. A group with
+    fewer tokens than its share of that is out of reach.
+
+    The first choice is the largest sample without such groups. A larger one is taken
+    if its groups out of reach miss up to ``SMALL_MISS`` of all shares, or if it holds
+    over ``WORTH`` times as many tokens.
     """
-    total = sum(cells.values())
-    wanted = []
-    for axis, named in enumerate(targets):
-        own: dict[str, float] = {}
-        for key, tokens in cells.items():
-            own[key[axis]] = own.get(key[axis], 0.0) + tokens
-        listed = {g: named[g] for g in own if g in named}
-        rest = {g: t for g, t in own.items() if g not in named}
-        left = max(1 - sum(named.values()), 0.0) if rest else 0.0
-        if rest and not left:
-            left = sum(rest.values()) / total
-        scale = (1 - left) / sum(listed.values()) if listed and sum(listed.values()) else 0.0
-        left = left if scale else 1.0
-        wanted.append({g: total * s * scale for g, s in listed.items()}
-                      | {g: total * left * t / sum(rest.values()) for g, t in rest.items()})
-    factor = dict.fromkeys(cells, 1.0)
-    for _ in range(sweeps):
-        worst = 0.0
-        for axis, goal in enumerate(wanted):
-            now = dict.fromkeys(goal, 0.0)
-            for key, tokens in cells.items():
-                now[key[axis]] += tokens * factor[key]
-            for key in cells:
-                group = key[axis]
-                step = goal[group] / now[group] if now[group] else 0.0
-                worst = max(worst, abs(step - 1))
-                factor[key] *= step
-        if worst < tolerance:
-            break
-    return factor
+    ratio = F.col("own") / F.col("share")
+    # The logarithm bounds the number of steps, whatever the number of groups.
+    steps = (groups.where("share > 0").groupBy(F.floor(F.log2(ratio) * 8).alias("step"))
+             .agg(F.sum("own"), F.sum("share"), F.min(ratio)).orderBy("step").collect())
+    best = found = short = 0.0
+    share = sum(r[2] for r in steps)
+    for _, tokens, part, level in steps:
+        size = short + level * share
+        worth = size if 1 - size / level <= SMALL_MISS else size / WORTH
+        if worth > best * (1 + 1e-9):
+            best, found = worth, level
+        short, share = short + tokens, share - part
+    return found
+
 
+def fit_cells(cells: DataFrame, targets: Mapping[str, Target]) -> DataFrame:
+    """Cells with ``chance``, the probability to keep their documents, by iterative
+    proportional fitting with chances of at most 1.
 
-def named_shares(totals: DataFrame, axis: str, target: Target) -> dict[str, float]:
-    """The target as shares of named groups; a power is applied to the largest ones."""
-    if isinstance(target, Mapping):
-        return dict(target)
-    largest = (totals.where(F.col(axis).isNotNull()).groupBy(axis).agg(F.sum("tokens").alias("n"))
-               .where("n > 0").orderBy(F.desc("n"), axis).limit(POWER_GROUPS).collect())
-    whole = totals.agg(F.sum("tokens")).first()[0] or 1
-    raised = {r[0]: (r[1] / whole) ** target for r in largest}
-    named = sum(r[1] for r in largest) / whole
-    return {group: named * share / sum(raised.values()) for group, share in raised.items()}
+    Cells of groups out of reach are kept whole; the other groups share what these
+    leave of the sample.
+    """
+    few = {axis for axis, target in targets.items() if axis == "topic" or isinstance(target, Mapping)}
+    small = lambda axis, rows: F.broadcast(rows) if axis in few else rows
+    goals, cells = {}, cells.withColumn("whole", F.lit(False))
+    for axis in sorted(targets, key=lambda axis: axis not in few):
+        groups = wanted_shares(cells.groupBy(axis).agg(F.sum("n").alias("own")), axis, targets[axis]).checkpoint()
+        # Rounding must not put the group that sets the level out of reach.
+        short = F.col("own") < F.col("share") * (reachable_level(groups) * (1 - 1e-9))
+        goals[axis] = groups.select(axis, "own", F.when(~short, F.col("share")).alias("share"))
+        cells = (cells.join(small(axis, goals[axis].select(axis, "share")), axis)
+                 .withColumn("whole", F.col("whole") | F.col("share").isNull()).drop("share"))
+    cells = cells.select(*targets, "n", "whole", F.lit(1.0).alias("chance")).checkpoint()
+    whole = F.when(F.col("whole"), F.col("n")).otherwise(0.0)
+    held, size = cells.agg(F.sum(whole), F.sum(F.col("n") - whole)).first()
+    if not size:
+        return cells
+    short, shares = {}, {}
+    for axis, goal in goals.items():
+        short[axis], shares[axis], own, level = goal.agg(
+            F.sum(F.when(F.col("share").isNull(), F.col("own")).otherwise(0.0)), F.sum("share"),
+            F.sum(F.when(F.col("share").isNotNull(), F.col("own"))),
+            F.min(F.when(F.col("share") > 0, F.col("own") / F.col("share")))).first()
+        size *= min(1.0, level * shares[axis] / own)
+    for _ in range(SWEEPS):
+        cells = cells.withColumn("last", F.col("chance"))
+        for axis, goal in goals.items():
+            now = cells.groupBy(axis).agg(F.sum(whole).alias("held"),
+                                          F.sum((F.col("n") - whole) * F.col("chance")).alias("now"))
+            aim = F.greatest(F.col("share") * ((size + held - short[axis]) / shares[axis]) - F.col("held"), F.lit(0.0))
+            steps = now.where("now > 0").join(small(axis, goal), axis).select(axis, (aim / F.col("now")).alias("step"))
+            if axis in few:
+                step = F.lit(1.0)
+                for group, factor in steps.collect():
+                    step = F.when(F.col(axis) == group, factor).otherwise(step)
+            else:
+                cells, step = cells.join(steps, axis, "left"), F.col("step")
+            moved = F.least(F.lit(1.0), F.col("chance") * F.coalesce(step, F.lit(1.0)))
+            cells = cells.select(*targets, "n", "whole", "last", F.when(F.col("whole"), 1.0).otherwise(moved).alias("chance"))
+        cells = cells.select(*targets, "n", "whole", "chance", F.abs(F.col("chance") - F.col("last")).alias("moved")).checkpoint()
+        moved, top = cells.agg(F.max("moved"), F.max(F.when(~F.col("whole"), F.col("chance")))).first()
+        if not top or moved < TOLERANCE:
+            break
+        # As long as no cell is whole, the sample can grow.
+        size /= top
+    return cells
 
 
 def mix_sources(docs: DataFrame, targets: Mapping[str, Target] = TARGETS,
@@ -109,30 +155,28 @@ def mix_sources(docs: DataFrame, targets: Mapping[str, Target] = TARGETS,
     """All columns of ``docs`` plus a struct ``mix``: ``topic``, ``tokens``,
     ``probability`` and ``kept``.
 
-    Kept documents hold the target token shares in expectation, and as many tokens
-    as that allows: the cell that is rarest against its target is kept whole. The
-    draw hashes ``doc_id`` and ``seed``, so it repeats; rows with equal ids share it.
-    Null and unlisted sources, languages and topics form one group each axis.
-    Documents without tokens have no weight and are kept.
+    Kept documents hold the target token shares in expectation, in a sample as large
+    as that allows. Groups too small for their target are kept whole and don't make
+    the sample smaller. The draw hashes ``doc_id`` and ``seed``, so it repeats; rows
+    with equal ids share it. Null and unlisted sources, languages and topics form one
+    group each axis. Documents without tokens have no weight and are kept.
     """
     topic, tokens = topic_of(F.col("text"), terms), token_count(F.col("text"))
-    axes = {"source": F.col("source").cast("string"), "lang": F.col("lang").cast("string"), "topic": topic}
-    totals = (docs.select(*[c.alias(a) for a, c in axes.items()], tokens.alias("tokens"))
-              .groupBy(*axes).agg(F.sum("tokens").alias("tokens")).checkpoint())
-    named = {axis: named_shares(totals, axis, targets[axis]) for axis in axes}
-    group = lambda axis, column: F.when(column.isin(*named[axis]), column).otherwise(F.lit(OTHER))
-    cells = {(r[0], r[1], r[2]): float(r[3]) for r in totals.groupBy(
-        *[group(axis, F.col(axis)).alias(f"{axis}_group") for axis in axes])
-        .agg(F.sum("tokens").alias("n")).where("n > 0").collect()}
-    keys = [group(axis, F.col("mix.topic") if axis == "topic" else column) for axis, column in axes.items()]
-    factors = fit_cells(dict(sorted(cells.items())), list(named.values())) if cells else {}
-    top = max(factors.values(), default=1.0)
-    chances = F.create_map(*chain.from_iterable(
-        (F.lit("\x1f".join(k)), F.lit(f / top)) for k, f in factors.items())) if factors else None
-    chance = F.coalesce(chances[F.concat_ws("\x1f", *keys)], F.lit(1.0)) if factors else F.lit(1.0)
-    draw = F.pmod(F.xxhash64(F.col("doc_id"), F.lit(seed)), F.lit(1 << 52)) / float(1 << 52)
     columns = [c for c in docs.columns if c != "mix"]
     found = docs.select(*columns, F.struct(topic.alias("topic"), tokens.cast("long").alias("tokens")).alias("mix"))
-    scored = found.withColumn("mix", F.col("mix").withField(
-        "probability", F.when(F.col("mix.tokens") == 0, 1.0).otherwise(chance)))
-    return scored.withColumn("mix", F.col("mix").withField("kept", draw < F.col("mix.probability")))
+    axes = {"source": F.col("source").cast("string"), "lang": F.col("lang").cast("string"), "topic": F.col("mix.topic")}
+    keys = {}
+    for axis, column in axes.items():
+        listed = column.isin(*targets[axis]) if isinstance(targets[axis], Mapping) else column.isNotNull()
+        keys[axis] = F.when(listed, column).otherwise(F.lit(OTHER))
+    cells = (found.select(*[key.alias(axis) for axis, key in keys.items()], F.col("mix.tokens").alias("n"))
+             .groupBy(*axes).agg(F.sum("n").cast("double").alias("n")).where("n > 0").checkpoint())
+    chances = fit_cells(cells, {axis: targets[axis] for axis in axes}).select(
+        *[F.col(axis).alias(f"_{axis}") for axis in axes], F.col("chance").alias("_chance"))
+    if chances.count() <= BROADCAST_CELLS:
+        chances = F.broadcast(chances)
+    same = [key == F.col(f"_{axis}") for axis, key in keys.items()]
+    draw = F.pmod(F.xxhash64(F.col("doc_id"), F.lit(seed)), F.lit(1 << 52)) / float(1 << 52)
+    chance = F.when(F.col("mix.tokens") == 0, 1.0).otherwise(F.coalesce("_chance", F.lit(1.0)))
+    scored = found.join(chances, same, "left").withColumn("mix", F.col("mix").withField("probability", chance))
+    return scored.select(*columns, F.col("mix").withField("kept", draw < F.col("mix.probability")).alias("mix"))

@@ -190,6 +190,14 @@ def test_mix_meets_target_marginals(session):
     assert mixed.where("doc_id is null and mix.kept").count() == 1
 
 
+@pytest.mark.parametrize("rare", [{"lang": "es", "source": "s1"}, {"lang": "en", "source": "tiny"}])
+def test_a_rare_group_is_kept_whole_and_leaves_the_sample_large(session, rare):
+    rows = [(i, "a b c d e " * 100, "en", f"s{i % 20}") for i in range(2000)] + [(2000, "a b", rare["lang"], rare["source"])]
+    mixed = source_mix.mix_sources(session.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    chance = {r.doc_id: r.probability for r in mixed.select("doc_id", "mix.probability").collect()}
+    assert chance[2000] == 1 and min(chance.values()) > 0.95
+
+
 @pytest.fixture(scope="module")
 def small_model():
     tokens = ["<unk>", "▁", "a", "b", "ab", "▁ab", "▁a", "é", "aba", "▁▁", *[f"<0x{b:02X}>" for b in range(256)]]
