@@ -198,6 +198,16 @@ def test_a_rare_group_is_kept_whole_and_leaves_the_sample_large(session, rare):
     assert chance[2000] == 1 and min(chance.values()) > 0.95
 
 
+def test_a_power_lifts_every_source(session):
+    rows = [(i, "a b c d", "en", f"s{int(i ** 0.5)}") for i in range(10_000)]
+    docs = session.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    mixed = source_mix.mix_sources(docs, {"source": 0.5, "lang": 1.0, "topic": 1.0})
+    found = {r[0]: r[1:] for r in mixed.groupBy("source").agg(F.sum("mix.tokens"), F.sum(F.col("mix.tokens") * F.col("mix.probability"))).collect()}
+    assert len(found) == 100
+    scale = {own ** 0.5 / kept for own, kept in found.values() if own > 100}
+    assert max(scale) == pytest.approx(min(scale), rel=1e-5)
+
+
 @pytest.fixture(scope="module")
 def small_model():
     tokens = ["<unk>", "▁", "a", "b", "ab", "▁ab", "▁a", "é", "aba", "▁▁", *[f"<0x{b:02X}>" for b in range(256)]]
