@@ -1,14 +1,16 @@
 """Unigram piece tokenisation: the most probable split of a text into pieces.
 
 A vocabulary of pieces with log scores is held as a double-array trie. Spaces
-become whitespace markers that only start pieces, so the best split of a text is
-the best splits of its words joined; each worker keeps the words it has solved.
+become whitespace markers. Texts are cut before spaces where no piece can cross, so
+the best split of a text is the best splits of its words joined, each with all the
+spaces before it; each worker keeps the words it has solved.
 Characters that no piece covers fall back to byte pieces, so decoding returns any
 text exactly.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable
 
 import numpy as np
@@ -93,12 +95,15 @@ class PieceModel:
     """Vocabulary with log scores: encodes texts to piece ids and back."""
 
     def __init__(self, pieces: list[str], scores: list[float], byte_ids: dict[int, int]):
-        """``byte_ids`` gives the id of each byte's fallback piece. Pieces with a
-        marker after their first character are never used."""
+        """``byte_ids`` gives the id of each byte's fallback piece."""
         self.bytes = [p.encode() for p in pieces]
         fallback = {i: b for b, i in byte_ids.items()}
         usable = [(b, i) for i, b in enumerate(self.bytes)
-                  if b and i not in fallback and np.isfinite(scores[i]) and MARKER not in pieces[i][1:]]
+                  if b and i not in fallback and np.isfinite(scores[i])]
+        # After these characters a piece can go on over a space.
+        joined = {c for _, i in usable for c in re.findall(f"([^{MARKER}]){MARKER}", pieces[i], re.DOTALL)}
+        self.crossed = bool(joined)
+        self.cut = re.compile(f"(?<=[^ {re.escape(''.join(sorted(joined)))}])(?= )")
         self.trie = PieceTrie(usable)
         self.scores = np.array(scores, dtype=np.float64)
         self.unknown = min(self.scores[[i for _, i in usable]], default=0.0) - UNKNOWN_PENALTY
@@ -112,8 +117,8 @@ class PieceModel:
 
     def split_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Best pieces of all words in a row, and where each word's begin, by a Viterbi
-        search over all words at once. A leading space stands for the whitespace marker; markers in a word are plain characters."""
-        coded = [(MARKER + w[1:] if w[:1] == " " else w).encode() for w in words]
+        search over all words at once. Spaces stand for the whitespace marker; markers in a word are plain characters."""
+        coded = [w.replace(" ", MARKER).encode() for w in words]
         data = np.frombuffer(b"".join(coded), np.uint8).astype(np.int64)
         lens = np.array([len(c) for c in coded], dtype=np.int64)
         ends = np.cumsum(lens)
@@ -123,13 +128,14 @@ class PieceModel:
         limit = np.repeat(ends, lens)
         start, end, piece = self.trie.matches(data, limit)
         if any(MARKER in w for w in words):
-            literal = np.zeros(len(data) + 1, dtype=bool)
-            for w, c, b in zip(words, coded, begins):
-                at = c.find(MARKER.encode(), 3 if w[:1] == " " else 0)
-                while at >= 0:
-                    literal[b + at] = True
-                    at = c.find(MARKER.encode(), at + 3)
-            good = ~literal[start]
+            literal = np.zeros(len(data) + 1, dtype=np.int64)
+            for w, at in zip(words, begins):
+                for part in w.split(MARKER)[:-1] if MARKER in w else ():
+                    at += len(part.replace(" ", MARKER).encode())
+                    literal[at + 1] = 1
+                    at += len(MARKER.encode())
+            before = np.cumsum(literal)
+            good = before[start] == before[end]
             start, end, piece = start[good], end[good], piece[good]
         heads = np.flatnonzero((data & 0xC0) != 0x80)
         tails = np.append(heads[1:], len(data))
@@ -190,7 +196,14 @@ class PieceModel:
             flat, cuts = found.tobytes(), (begins * 4).tolist()
             return [flat[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
 
-        return [np.frombuffer(x, np.int32) for x in encode_by_word(texts, self.solved, solve)]
+        return [np.frombuffer(x, np.int32) for x in encode_by_word(texts, self.solved, solve, self.words)]
+
+    def words(self, text: str) -> list[str]:
+        """Parts of a text that no piece crosses, each with the spaces before it."""
+        text = " " + text
+        if self.crossed or "  " in text:
+            return self.cut.split(text)
+        return [" " + w for w in text[1:].split(" ")]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of piece ids, without the marker put before the first word."""
@@ -199,12 +212,12 @@ class PieceModel:
 
 
 def encode_by_word(texts: list[str | None], solved: dict[str, bytes],
-                   solve: Callable[[list[str]], list[bytes]]) -> list[bytes]:
-    """Encode texts word by word, each word with its leading space, solving words
-    that ``solved`` lacks together. ``solved`` is emptied when it is full."""
+                   solve: Callable[[list[str]], list[bytes]], cut: Callable[[str], list[str]]) -> list[bytes]:
+    """Encode texts word by word, as ``cut`` gives them, solving words that
+    ``solved`` lacks together. ``solved`` is emptied when it is full."""
     out = []
     for lo in range(0, len(texts), 64):
-        words = [[" " + w for w in t.split(" ")] if t else [] for t in texts[lo:lo + 64]]
+        words = [cut(t) if t else [] for t in texts[lo:lo + 64]]
         if len(solved) > KEPT_WORDS:
             solved.clear()
         new = list({w for own in words for w in own if w not in solved})

@@ -223,7 +223,7 @@ def test_pieces_are_the_best_split(small_model):
         top = [0.0] + [-np.inf] * len(text)
         for end in range(1, len(text) + 1):
             for start in range(end):
-                if text[start:end].encode() in score and "▁▁" not in text[start:end]:
+                if text[start:end].encode() in score:
                     top[end] = max(top[end], top[start] + score[text[start:end].encode()])
         return top[-1]
 
@@ -233,6 +233,14 @@ def test_pieces_are_the_best_split(small_model):
         assert sum(small_model.scores[i] for i in ids) == pytest.approx(best("▁" + text.replace(" ", "▁")))
 
 
+def test_pieces_may_hold_and_cross_spaces():
+    tokens = ["▁", "a", "b", "▁a", "▁▁▁▁", "a▁b", *[f"<0x{b:02X}>" for b in range(256)]]
+    model = pieces.PieceModel(tokens, [-3.0, -2.0, -2.0, -3.5, -4.0, -2.5] + [-9.0] * 256, {b: 6 + b for b in range(256)})
+    assert [x.tolist() for x in model.encode(["    a", "a b", "b   ▁ a"])[:2]] == [[4, 3], [0, 5]]
+    for text in ("b   ▁ a", "    ▁▁  a b ", " ▁", "a▁b"):
+        assert model.decode(model.encode([text])[0]) == text
+
+
 def test_pieces_decode_to_every_text(docs, texts, small_model):
     back = by_id(pieces.decode_pieces(pieces.encode_pieces(docs, small_model), small_model))
     assert [r["decoded"] for r in back] == [t or "" for t in texts]
