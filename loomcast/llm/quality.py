@@ -1,14 +1,15 @@
 """Text quality by co-training two views of a document.
 
 One classifier sees what the text consists of, the other only data about the page:
-its source, language, length and layout. Each labels the unlabelled documents it is
-surest of for the other, over several rounds. Both are then calibrated on labelled
+its source, language, length and layout. In every round both score all unlabelled
+documents, and each learns from a sample of those that the other is surest of. Both are then calibrated on labelled
 documents kept aside, and their calibrated log odds are combined.
 """
 
 from __future__ import annotations
 
 import zlib
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +21,8 @@ from pyspark.sql import types as T
 from loomcast.llm.support import PIECE_BYTES, add_computed
 
 LABELLED_DOCUMENTS = 6_000
-UNLABELLED_DOCUMENTS = 4_000
+# Of all documents that a view is sure of, the other one learns from this many a round.
+PSEUDO_LABELLED_DOCUMENTS = 4_000
 CONTENT_BITS = 10
 META_GROUPS = 64
 QUALITY = (T.StructType().add("quality", "double").add("content", "double").add("metadata", "double")
@@ -80,28 +82,19 @@ class QualityModel:
     combination: np.ndarray
 
 
-def co_train(labelled: list[np.ndarray], y: np.ndarray, unlabelled: list[np.ndarray],
-             rounds: int = 4, share: float = 0.05) -> QualityModel:
-    """Train on three quarters of the labelled rows, calibrate on the others. In every
-    round each view hands the other its surest ``share`` of the unlabelled rows, in
-    the proportion of the labels."""
+def co_train(labelled: list[np.ndarray], y: np.ndarray, exchange: Callable, rounds: int = 4,
+             share: float = 0.05) -> QualityModel:
+    """Train on three quarters of the labelled rows, calibrate on the others.
+    ``exchange`` gets the weights of both views and the shares of surely bad and good
+    documents, which grow by ``share`` a round in the proportion of the labels; it
+    returns the rows and labels that each view gets from the other."""
     kept = np.arange(len(y)) % 4 == 3
     own = [(x[~kept], y[~kept]) for x in labelled]
-    taken = [np.zeros(len(x), dtype=bool) for x in unlabelled]
     views = [fit_logistic(x, t) for x, t in own]
-    for _ in range(rounds):
-        for giver, taker in ((0, 1), (1, 0)):
-            score = log_odds(unlabelled[giver], views[giver])
-            free = np.flatnonzero(~taken[taker])
-            order = free[np.argsort(score[free], kind="stable")]
-            good = int(share * len(score) * y.mean())
-            bad = int(share * len(score) * (1 - y.mean()))
-            picked = np.concatenate([order[:bad], order[len(order) - good:]]).astype(int)
-            picked = picked[np.abs(score[picked]) > 2]
-            taken[taker][picked] = True
-            x, t = own[taker]
-            own[taker] = np.concatenate([x, unlabelled[taker][picked]]), np.concatenate([t, score[picked] > 0])
-        views = [fit_logistic(x, t) for x, t in own]
+    for step in range(1, rounds + 1):
+        given = exchange(views, float(share * step * (1 - y.mean())), float(share * step * y.mean()))
+        views = [fit_logistic(np.concatenate([x, more]), np.concatenate([t, marks]))
+                 for (x, t), (more, marks) in zip(own, given)]
     aside = [log_odds(x[kept], w)[:, None] for x, w in zip(labelled, views)]
     calibration = [fit_logistic(s, y[kept]) for s in aside]
     both = np.column_stack([log_odds(s, c) for s, c in zip(aside, calibration)])
@@ -109,33 +102,58 @@ def co_train(labelled: list[np.ndarray], y: np.ndarray, unlabelled: list[np.ndar
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED_DOCUMENTS,
-                unlabelled: int = UNLABELLED_DOCUMENTS) -> QualityModel | None:
-    """Co-train on at most ``labelled`` and ``unlabelled`` documents, chosen by a hash
+                pseudo_labelled: int = PSEUDO_LABELLED_DOCUMENTS) -> QualityModel | None:
+    """Co-train on at most ``labelled`` documents and, in each round and view, at most
+    ``pseudo_labelled`` of all those that the other view is sure of, chosen by a hash
     of their id. None unless good and bad examples exist."""
     marks = (labels.where("quality is not null and doc_id is not null").groupBy("doc_id")
              .agg(F.max(F.col("quality").cast("int")).alias("mark")))
-    chosen = marks.orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled)
-    others = (docs.select("doc_id").where("doc_id is not null").join(marks, "doc_id", "left_anti").distinct()
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(unlabelled).withColumn("mark", F.lit(-1)))
+    known = (docs.where("doc_id is not null")
+             .select("doc_id", "text", F.col("source").cast("string"), F.col("lang").cast("string")))
+    some = lambda rows, most: rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+
+    def features(batch) -> list[np.ndarray]:
+        text, source, lang = (batch.column(c).to_pylist() for c in ("text", "source", "lang"))
+        return [content_features(text), metadata_features(text, source, lang)]
 
     def extract(batches):
         for batch in batches:
-            text, source, lang = (batch.column(c).to_pylist() for c in ("text", "source", "lang"))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("mark"),
-                 pa.array([x.tobytes() for x in content_features(text)], pa.binary()),
-                 pa.array([x.tobytes() for x in metadata_features(text, source, lang)], pa.binary())],
+                 *(pa.array([x.tobytes() for x in view], pa.binary()) for view in features(batch))],
                 names=["doc_id", "mark", "content", "metadata"])
 
-    found = (docs.select("doc_id", "text", F.col("source").cast("string"), F.col("lang").cast("string"))
-             .join(F.broadcast(chosen.union(others)), "doc_id")
-             .mapInArrow(extract, "doc_id long, mark int, content binary, metadata binary").toArrow()
-             .sort_by([("doc_id", "ascending"), ("content", "ascending"), ("metadata", "ascending")]))
-    mark = np.array(found["mark"].to_pylist(), dtype=np.int64)
-    if not ((mark == 0).sum() >= 4 and (mark > 0).sum() >= 4):
+    def examples(chosen: DataFrame) -> tuple[list[np.ndarray], np.ndarray]:
+        found = (known.join(F.broadcast(chosen), "doc_id")
+                 .mapInArrow(extract, "doc_id long, mark int, content binary, metadata binary").toArrow()
+                 .sort_by([("doc_id", "ascending"), ("content", "ascending"), ("metadata", "ascending")]))
+        views = [np.frombuffer(b"".join(found[name].to_pylist()), np.float32).reshape(-1, size)
+                 for name, size in (("content", 1 << CONTENT_BITS), ("metadata", META_GROUPS + 3))]
+        return views, (np.array(found["mark"].to_pylist(), dtype=np.int64) > 0).astype(float)
+
+    def exchange(weights: list[np.ndarray], bad: float, good: float) -> list[tuple[np.ndarray, np.ndarray]]:
+        def score(batches):
+            for batch in batches:
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id"), *(pa.array(log_odds(x, w).astype(np.float64)) for x, w in zip(features(batch), weights))],
+                    names=["doc_id", "content", "metadata"])
+
+        scores = (known.mapInArrow(score, "doc_id long, content double, metadata double").join(marks, "doc_id", "left_anti")
+                  .groupBy("doc_id").agg(F.avg("content").alias("content"), F.avg("metadata").alias("metadata")).checkpoint())
+        limits = scores.agg(*[F.percentile_approx(view, [bad, 1 - good], 10_000) for view in ("content", "metadata")]).first()
+        given = []
+        for taker, giver in ((0, "metadata"), (1, "content")):
+            low, high = limits[1 - taker] or (0.0, 0.0)
+            sure = (F.col(giver) <= min(low, -2.0)) | (F.col(giver) >= max(high, 2.0))
+            views, labels_given = examples(some(scores.where(sure), pseudo_labelled)
+                                           .select("doc_id", (F.col(giver) > 0).cast("int").alias("mark")))
+            given.append((views[taker], labels_given))
+        return given
+
+    views, y = examples(some(marks, labelled))
+    if min((y == 0).sum(), (y > 0).sum()) < 4:
         return None
-    views = [np.frombuffer(b"".join(found[c].to_pylist()), np.float32).reshape(len(mark), -1) for c in ("content", "metadata")]
-    return co_train([v[mark >= 0] for v in views], (mark[mark >= 0] > 0).astype(float), [v[mark < 0] for v in views])
+    return co_train(views, y, exchange)
 
 
 def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:

@@ -337,6 +337,17 @@ def test_quality_on_held_out_documents(session):
     assert quality.fit_quality(docs, labels.where("quality = 1")) is None
 
 
+def test_every_unlabelled_document_can_be_learned_from(session, monkeypatch):
+    rows = [(i, ("good words " if i % 2 else "## $$ ") * 9, "en", f"s{i % 2}") for i in range(6000)]
+    docs = session.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    labels = session.createDataFrame([(i, i % 2) for i in range(100)], "doc_id long, quality int")
+    seen = []
+    monkeypatch.setattr(quality, "co_train", lambda views, y, exchange: seen.extend(
+        exchange([quality.fit_logistic(x, y) for x in views], 0.5, 0.5)))
+    quality.fit_quality(docs, labels, pseudo_labelled=10_000)
+    assert [len(marks) for _, marks in seen] == [5900, 5900]
+
+
 def test_vector_links_equal_all_pairs(session):
     rng = np.random.default_rng(10)
     base = rng.normal(size=(40, 16))
