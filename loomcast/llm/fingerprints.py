@@ -2,8 +2,8 @@
 
 The hashes of all runs of ``GRAM`` words roll over the text; of every ``WINDOW``
 consecutive ones the smallest is kept, the rightmost if several are equal, together
-with its position. Two texts that share ``GRAM + WINDOW - 1`` words in a row
-therefore share a fingerprint entry.
+with its position. Two texts that share ``GRAM + WINDOW - 1`` words in a row, which
+are 6, therefore share a fingerprint entry.
 """
 
 from __future__ import annotations
@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from loomcast.llm.support import shuffle_width
 
-GRAM = 5
-WINDOW = 12
+GRAM = 3
+WINDOW = 4
 # Scripts without spaces give a word per character.
 WORDS = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]|[\p{L}\p{M}\p{N}&&[^\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]]+"
 POSITIONS = (1 << 31) - 1

@@ -290,6 +290,13 @@ def test_fingerprints_match_a_direct_winnowing(docs, texts):
     assert found[0]["fingerprint"] == found[30]["fingerprint"] == found[31]["fingerprint"]
 
 
+def test_short_texts_share_entries_with_their_edits(session):
+    rng = random.Random(11)
+    rows = [(i, " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(15))) for i in range(60)]
+    found = fingerprints.compare_with_edits(session.createDataFrame(rows, "doc_id long, text string"))
+    assert found.where("near_edited = 0").isEmpty()
+
+
 def test_windows_keep_the_rightmost_smallest_hash(session):
     made = session.createDataFrame([(0, "a b c d e " * 12)], "doc_id long, text string")
     steps = made.select(fingerprints.word_hashes(F.col("text")).alias("w")).select(fingerprints.rolled_grams(F.col("w")).alias("g"))
