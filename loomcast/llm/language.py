@@ -22,7 +22,7 @@ from loomcast.llm.support import IS_WORD, add_computed, word_steps
 GRAM_BITS = 16
 ROUNDS = 6
 UNDETERMINED = "und"
-IS_LETTER = IS_WORD & ~np.array([chr(b).isdigit() for b in range(256)])
+IS_LETTER = IS_WORD & ~np.isin(np.arange(256), list(b"0123456789"))
 MIXTURE = (T.StructType().add("lang", "string").add("score", "double")
            .add("languages", T.ArrayType(T.StructType().add("lang", "string").add("share", "double"))))
 

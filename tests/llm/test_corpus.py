@@ -328,6 +328,11 @@ def test_languages_of_held_out_and_mixed_texts(session):
     assert {r["language"]["lang"] for r in by_id(language.detect_languages(train, nothing))} == {"und"}
 
 
+def test_letters_of_several_bytes_stay_in_their_word():
+    (grams, begins, owner), = language.gram_steps(["però1", "вгй"])
+    assert len(grams) == len("peròвгй".encode()) and owner.tolist() == [0, 1]
+
+
 def test_quality_on_held_out_documents(session):
     rng = random.Random(9)
     rows, marks = [], []
