@@ -8,8 +8,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomcast.llm import (embeddings, fingerprints, jaccard_join, language, pieces, quality, repeated_text, source_mix,
-                          token_files, toxicity)
+from loomcast.llm import (embeddings, fingerprints, jaccard_join, language, lexical_search, line_dedup, pieces, quality,
+                          repeated_text, source_mix, token_alignment, token_files, toxicity)
 from loomcast.llm.support import prepare
 
 
@@ -94,3 +94,25 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and component of every vector."""
     return embeddings.link_vectors(read_table(spark, folder, "embeddings"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of tokens, groups and links of every document between the byte-level and
+    the piece vocabulary, and a digest of the groups."""
+    docs = read_table(spark, folder, "documents")
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as first, open(
+            tokenizer_file("piece_bpe_32k.model"), "rb") as second:
+        found = token_alignment.align_tokens(docs, first.read(), second.read())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents nearest to every benchmark item by their words."""
+    return lexical_search.rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def distinct_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines of every document others share and lose, and a digest of the rest."""
+    found = line_dedup.drop_common_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "lines.n_lines", "lines.n_dropped", F.sha2("lines.kept", 256).alias("kept_sha256"))

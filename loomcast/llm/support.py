@@ -50,6 +50,15 @@ def add_computed(docs: DataFrame, name: str, kind: T.DataType,
     return done.select(*[F.col("row").getField(c).alias(c) for c in docs.columns if c != name], name)
 
 
+def pack_others(docs: DataFrame, *used: str) -> tuple[DataFrame, list[Column]]:
+    """The columns ``used`` beside one struct ``others`` of all further columns, whose
+    names then can't clash; and expressions that restore the columns in order."""
+    others = [c for c in docs.columns if c not in used]
+    packed = F.struct(*[F.col(f"`{c}`") for c in others]) if others else F.lit(None)
+    return docs.select(*used, packed.alias("others")), [
+        F.col(c) if c in used else F.col("others").getField(c).alias(c) for c in docs.columns]
+
+
 def bucket_of(columns: Sequence[str | Column], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(buckets)).cast("int")
 
