@@ -8,11 +8,14 @@ DataFrames, so the number of sources isn't limited.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 OTHER = "(other)"
 # Topics by terms that name them; a text takes the first whose term it holds.
 TOPIC_TERMS: dict[str, list[str]] = {
@@ -102,81 +105,97 @@ def fit_cells(cells: DataFrame, targets: Mapping[str, Target]) -> DataFrame:
     proportional fitting with chances of at most 1.
 
     Cells of groups out of reach are kept whole; the other groups share what these
-    leave of the sample.
+    leave of the sample. Every cell carries the target shares of its groups, so a sweep
+    joins nothing: axes with few groups are totalled into one factor a group, and the
+    cells of one source, few as they are, are summed where they lie.
     """
     few = {axis for axis, target in targets.items() if axis == "topic" or isinstance(target, Mapping)}
-    small = lambda axis, rows: F.broadcast(rows) if axis in few else rows
-    goals, cells = {}, cells.withColumn("whole", F.lit(False))
-    for axis in sorted(targets, key=lambda axis: axis not in few):
+    order = sorted(targets, key=lambda axis: axis not in few)
+    cells, size_of, short, shares = cells.withColumn("whole", F.lit(False)), {}, {}, {}
+    for axis in order:
         groups = wanted_shares(cells.groupBy(axis).agg(F.sum("n").alias("own")), axis, targets[axis]).checkpoint()
         # Rounding must not put the group that sets the level out of reach.
-        short = F.col("own") < F.col("share") * (reachable_level(groups) * (1 - 1e-9))
-        goals[axis] = groups.select(axis, "own", F.when(~short, F.col("share")).alias("share"))
-        cells = (cells.join(small(axis, goals[axis].select(axis, "share")), axis)
-                 .withColumn("whole", F.col("whole") | F.col("share").isNull()).drop("share"))
-    cells = cells.select(*targets, "n", "whole", F.lit(1.0).alias("chance")).checkpoint()
+        reached = F.col("own") >= F.col("share") * (reachable_level(groups) * (1 - 1e-9))
+        goal = groups.select(axis, "own", F.when(reached, F.col("share")).alias(f"{axis}_share"))
+        share = F.col(f"{axis}_share")
+        short[axis], shares[axis], own, level = goal.agg(
+            F.sum(F.when(share.isNull(), F.col("own")).otherwise(0.0)), F.sum(share),
+            F.sum(F.when(share.isNotNull(), F.col("own"))),
+            F.min(F.when(share > 0, F.col("own") / share))).first()
+        size_of[axis] = min(1.0, level * shares[axis] / own) if own else 1.0
+        goal = goal.drop("own")
+        cells = (cells.join(F.broadcast(goal) if axis in few else goal, axis)
+                 .withColumn("whole", F.col("whole") | share.isNull()))
+    cells = cells.withColumn("chance", F.lit(1.0)).checkpoint()
     whole = F.when(F.col("whole"), F.col("n")).otherwise(0.0)
     held, size = cells.agg(F.sum(whole), F.sum(F.col("n") - whole)).first()
     if not size:
         return cells
-    short, shares = {}, {}
-    for axis, goal in goals.items():
-        short[axis], shares[axis], own, level = goal.agg(
-            F.sum(F.when(F.col("share").isNull(), F.col("own")).otherwise(0.0)), F.sum("share"),
-            F.sum(F.when(F.col("share").isNotNull(), F.col("own"))),
-            F.min(F.when(F.col("share") > 0, F.col("own") / F.col("share")))).first()
-        size *= min(1.0, level * shares[axis] / own)
+    for part in size_of.values():
+        size *= part
+    loose = (F.col("n") - whole) * F.col("chance")
     for _ in range(SWEEPS):
         cells = cells.withColumn("last", F.col("chance"))
-        for axis, goal in goals.items():
-            now = cells.groupBy(axis).agg(F.sum(whole).alias("held"),
-                                          F.sum((F.col("n") - whole) * F.col("chance")).alias("now"))
-            aim = F.greatest(F.col("share") * ((size + held - short[axis]) / shares[axis]) - F.col("held"), F.lit(0.0))
-            steps = now.where("now > 0").join(small(axis, goal), axis).select(axis, (aim / F.col("now")).alias("step"))
+        for axis in order:
+            def step(share, kept, now):
+                """Factor that brings a group from its tokens ``now`` to its share."""
+                goal = share * ((size + held - short[axis]) / shares[axis]) - kept if shares[axis] else F.lit(0.0)
+                return F.when(now > 0, F.greatest(goal, F.lit(0.0)) / now).otherwise(1.0)
+
             if axis in few:
-                step = F.lit(1.0)
-                for group, factor in steps.collect():
-                    step = F.when(F.col(axis) == group, factor).otherwise(step)
+                totals = cells.groupBy(axis).agg(F.first(f"{axis}_share").alias("share"), F.sum(whole).alias("kept"),
+                                                 F.sum(loose).alias("now"))
+                factor = F.lit(1.0)
+                for group, value in totals.select(axis, step(F.col("share"), F.col("kept"), F.col("now"))).collect():
+                    factor = F.when(F.col(axis) == group, value).otherwise(factor)
             else:
-                cells, step = cells.join(steps, axis, "left"), F.col("step")
-            moved = F.least(F.lit(1.0), F.col("chance") * F.coalesce(step, F.lit(1.0)))
-            cells = cells.select(*targets, "n", "whole", "last", F.when(F.col("whole"), 1.0).otherwise(moved).alias("chance"))
-        cells = cells.select(*targets, "n", "whole", "chance", F.abs(F.col("chance") - F.col("last")).alias("moved")).checkpoint()
+                group = Window.partitionBy(axis)
+                cells = cells.withColumn("factor", step(F.col(f"{axis}_share"), F.sum(whole).over(group),
+                                                        F.sum(loose).over(group)))
+                factor = F.col("factor")
+            moved = F.least(F.lit(1.0), F.col("chance") * factor)
+            cells = cells.withColumn("chance", F.when(F.col("whole"), 1.0).otherwise(moved)).drop("factor")
+        cells = cells.withColumn("moved", F.abs(F.col("chance") - F.col("last"))).drop("last").checkpoint()
         moved, top = cells.agg(F.max("moved"), F.max(F.when(~F.col("whole"), F.col("chance")))).first()
+        cells = cells.drop("moved")
         if not top or moved < TOLERANCE:
-            break
+            return cells
         # As long as no cell is whole, the sample can grow.
         size /= top
+    log.warning("target shares not settled after %d sweeps: chances still moved by %.2g", SWEEPS, moved)
     return cells
 
 
 def mix_sources(docs: DataFrame, targets: Mapping[str, Target] = TARGETS,
-                terms: Mapping[str, list[str]] = TOPIC_TERMS, seed: int = 1) -> DataFrame:
-    """All columns of ``docs`` plus a struct ``mix``: ``topic``, ``tokens``,
-    ``probability`` and ``kept``.
+                terms: Mapping[str, list[str]] = TOPIC_TERMS, seed: int = 1,
+                topic_column: str | None = None) -> DataFrame:
+    """All columns of ``docs`` plus a struct ``mix`` (which replaces a column so named):
+    ``topic``, ``tokens``, ``probability`` and ``kept``.
 
     Kept documents hold the target token shares in expectation, in a sample as large
     as that allows. Groups too small for their target are kept whole and don't make
-    the sample smaller. The draw hashes ``doc_id`` and ``seed``, so it repeats; rows
-    with equal ids share it. Null and unlisted sources, languages and topics form one
-    group each axis. Documents without tokens have no weight and are kept.
+    the sample smaller. Topics come from ``topic_column``, if the corpus has one with up to some hundred topics, else
+    from ``terms`` in the text. The draw hashes ``doc_id`` and ``seed``, so it repeats;
+    rows with equal ids share it. Null and unlisted sources, languages and topics form
+    one group each axis. Documents without tokens have no weight and are kept.
     """
-    topic, tokens = topic_of(F.col("text"), terms), token_count(F.col("text"))
+    topic = F.col(f"`{topic_column}`").cast("string") if topic_column else topic_of(F.col("text"), terms)
     columns = [c for c in docs.columns if c != "mix"]
-    found = docs.select(*columns, F.struct(topic.alias("topic"), tokens.cast("long").alias("tokens")).alias("mix"))
-    axes = {"source": F.col("source").cast("string"), "lang": F.col("lang").cast("string"), "topic": F.col("mix.topic")}
+    axes = {"source": F.col("source").cast("string"), "lang": F.col("lang").cast("string"), "topic": topic}
     keys = {}
     for axis, column in axes.items():
         listed = column.isin(*targets[axis]) if isinstance(targets[axis], Mapping) else column.isNotNull()
         keys[axis] = F.when(listed, column).otherwise(F.lit(OTHER))
-    cells = (found.select(*[key.alias(axis) for axis, key in keys.items()], F.col("mix.tokens").alias("n"))
-             .groupBy(*axes).agg(F.sum("n").cast("double").alias("n")).where("n > 0").checkpoint())
-    chances = fit_cells(cells, {axis: targets[axis] for axis in axes}).select(
-        *[F.col(axis).alias(f"_{axis}") for axis in axes], F.col("chance").alias("_chance"))
+    # Each input row is one struct beside the keys, so its column names can't clash.
+    found = docs.select(
+        F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"), F.col("doc_id").alias("id"), topic.alias("named"),
+        token_count(F.col("text")).cast("long").alias("tokens"), *[key.alias(axis) for axis, key in keys.items()])
+    cells = (found.groupBy(*axes).agg(F.sum("tokens").cast("double").alias("n")).where("n > 0").checkpoint())
+    chances = fit_cells(cells, {axis: targets[axis] for axis in axes}).select(*axes, "chance")
     if chances.count() <= BROADCAST_CELLS:
         chances = F.broadcast(chances)
-    same = [key == F.col(f"_{axis}") for axis, key in keys.items()]
-    draw = F.pmod(F.xxhash64(F.col("doc_id"), F.lit(seed)), F.lit(1 << 52)) / float(1 << 52)
-    chance = F.when(F.col("mix.tokens") == 0, 1.0).otherwise(F.coalesce("_chance", F.lit(1.0)))
-    scored = found.join(chances, same, "left").withColumn("mix", F.col("mix").withField("probability", chance))
-    return scored.select(*columns, F.col("mix").withField("kept", draw < F.col("mix.probability")).alias("mix"))
+    draw = F.pmod(F.xxhash64(F.col("id"), F.lit(seed)), F.lit(1 << 52)) / float(1 << 52)
+    chance = F.when(F.col("tokens") == 0, 1.0).otherwise(F.coalesce("chance", F.lit(1.0)))
+    return found.join(chances, list(axes), "left").select(
+        *[F.col("row").getField(c).alias(c) for c in columns],
+        F.struct(F.col("named").alias("topic"), "tokens", chance.alias("probability"), (draw < chance).alias("kept")).alias("mix"))

@@ -393,3 +393,14 @@ def test_empty_tables_give_empty_results(session, docs, small_model):
         embeddings.link_vectors(session.createDataFrame([], "vec_id long, embedding array<float>, label int")),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_many_sweeps_keep_the_plan_small(session, monkeypatch):
+    """The plan of the cells stays as small after 40 sweeps as before them."""
+    monkeypatch.setattr(source_mix, "TOLERANCE", -1.0)
+    rows = [(f"s{i % 30}", ["en", "de", "es"][i % 3], f"t{i % 4}", float(1 + i * i % 97)) for i in range(300)]
+    cells = session.createDataFrame(rows, "source string, lang string, topic string, n double").groupBy(
+        "source", "lang", "topic").agg(F.sum("n").alias("n"))
+    done = source_mix.fit_cells(cells, {"source": 0.5, "lang": {"en": 0.4, "de": 0.3, "es": 0.3}, "topic": 0.9})
+    estimate = int(done._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()).bit_length()
+    assert done.count() == cells.count() and estimate < 400
