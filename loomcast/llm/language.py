@@ -8,7 +8,6 @@ likelihood, penalised for each language used, doesn't fall.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -134,7 +133,7 @@ def detect_languages(docs: DataFrame, model: LanguageModel, text: str = "text")
         return out
 
     def compute(column) -> pa.Array:
-        texts = [t if t and re.search(r"[^\W\d_]", t) else None for t in column(text).to_pylist()]
+        texts = [t if t and any(c.isalpha() for c in t) else None for t in column(text).to_pylist()]
         found = []
         for t, own in zip(texts, shares_of(texts) if model.languages else [np.zeros(1)] * len(texts)):
             used = np.flatnonzero(own > 0)
