@@ -134,24 +134,25 @@ def fit_cells(cells: DataFrame, targets: Mapping[str, Target]) -> DataFrame:
     for part in size_of.values():
         size *= part
     loose = (F.col("n") - whole) * F.col("chance")
+    groups = {axis: [r[0] for r in cells.select(axis).distinct().collect()] for axis in few}
+    numbers = {axis: F.array_position(F.lit(named), F.col(axis)) for axis, named in groups.items()}
+    cells = cells.select("*", F.lit(0).alias("zero"), *[n.cast("int").alias(f"{axis}_no") for axis, n in numbers.items()])
+    # Values that change with each sweep are looked up in arrays, not written into the
+    # expressions, so that Spark compiles their code once.
     for _ in range(SWEEPS):
         cells = cells.withColumn("last", F.col("chance"))
         for axis in order:
-            def step(share, kept, now):
-                """Factor that brings a group from its tokens ``now`` to its share."""
-                goal = share * ((size + held - short[axis]) / shares[axis]) - kept if shares[axis] else F.lit(0.0)
-                return F.when(now > 0, F.greatest(goal, F.lit(0.0)) / now).otherwise(1.0)
-
+            scale = (size + held - short[axis]) / shares[axis] if shares[axis] else 0.0
             if axis in few:
-                totals = cells.groupBy(axis).agg(F.first(f"{axis}_share").alias("share"), F.sum(whole).alias("kept"),
-                                                 F.sum(loose).alias("now"))
-                factor = F.lit(1.0)
-                for group, value in totals.select(axis, step(F.col("share"), F.col("kept"), F.col("now"))).collect():
-                    factor = F.when(F.col(axis) == group, value).otherwise(factor)
+                totals = cells.groupBy(axis).agg(F.first(f"{axis}_share"), F.sum(whole), F.sum(loose))
+                steps = {g: max((share or 0.0) * scale - kept, 0.0) / now if now > 0 else 1.0
+                         for g, share, kept, now in totals.collect()}
+                factor = F.get(F.lit([1.0, *[steps[g] for g in groups[axis]]]), F.col(f"{axis}_no"))
             else:
                 group = Window.partitionBy(axis)
-                cells = cells.withColumn("factor", step(F.col(f"{axis}_share"), F.sum(whole).over(group),
-                                                        F.sum(loose).over(group)))
+                goal = F.col(f"{axis}_share") * F.get(F.lit([scale]), F.col("zero")) - F.sum(whole).over(group)
+                now = F.sum(loose).over(group)
+                cells = cells.withColumn("factor", F.when(now > 0, F.greatest(goal, F.lit(0.0)) / now).otherwise(1.0))
                 factor = F.col("factor")
             moved = F.least(F.lit(1.0), F.col("chance") * factor)
             cells = cells.withColumn("chance", F.when(F.col("whole"), 1.0).otherwise(moved)).drop("factor")

@@ -10,21 +10,22 @@ and composed in a tree, in whatever nesting.
 
 from __future__ import annotations
 
+import json
 import math
 import re
 import uuid
 from collections.abc import Sequence
-from itertools import islice
+from itertools import groupby, islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
-from tokenizers import Tokenizer
 
 from loomcast.llm.support import add_computed, shuffle_width
 from loomcast.session import checkpoint_root
@@ -114,17 +115,22 @@ def piece_bytes(piece: str) -> bytes:
     return piece.replace("▁", " ").encode()
 
 
-def level_bytes(entry: str) -> bytes:
-    """Bytes of a byte-level vocabulary entry: printable characters of Latin-1 stand
-    for themselves, the other bytes in order for the characters from 256 on."""
-    if not _letters:
-        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        rest = [b for b in range(256) if b not in plain]
-        _letters.update({chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)})
-    return bytes(_letters[c] for c in entry) if all(c in _letters for c in entry) else b""
+# How byte-level vocabularies split text before merging.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-_letters: dict[str, int] = {}
+def byte_level_entries(definition: str) -> dict[bytes, int]:
+    """Bytes and ids of a byte-level vocabulary. Printable characters of Latin-1 stand
+    for themselves, the other bytes in order for the characters from 256 on."""
+    model = json.loads(definition)["model"]
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    rest = [b for b in range(256) if b not in plain]
+    letters = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
+    entries = {bytes(letters[c] for c in entry): i for entry, i in model["vocab"].items() if all(c in letters for c in entry)}
+    merged = [model["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+    if merged != sorted(merged):
+        raise ValueError("the ids of the vocabulary don't follow the order of its merges")
+    return entries
 
 
 class Aligner:
@@ -135,13 +141,15 @@ class Aligner:
     """
 
     def __init__(self, byte_level: str, pieces: bytes):
-        self.first = Tokenizer.from_str(byte_level)
-        self.first.encode_special_tokens = True
+        entries = byte_level_entries(byte_level)
+        special = {x["content"].encode() for x in json.loads(byte_level)["added_tokens"]}
+        ranks = {entry: i for entry, i in entries.items() if entry not in special}
+        self.first = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.second = sentencepiece.SentencePieceProcessor(model_proto=pieces)
-        count = max(self.first.get_vocab().values()) + 1
-        entries = [self.first.id_to_token(i) or "" for i in range(count)]
-        self.bytes = ([level_bytes(e) for e in entries],
-                      [piece_bytes(self.second.id_to_piece(i)) for i in range(self.second.get_piece_size())])
+        first = [b""] * (max(entries.values()) + 1)
+        for entry, i in entries.items():
+            first[i] = entry
+        self.bytes = first, [piece_bytes(self.second.id_to_piece(i)) for i in range(self.second.get_piece_size())]
         self.base = len(self.bytes[1])
         self.names = [np.array([f"{i}{mark}" for i in range(len(table)) for mark in (",", last)], dtype=object)
                       for table, last in zip(self.bytes, "|;")]
@@ -160,23 +168,44 @@ class Aligner:
     def _learn(self, words: list[str | tuple[str]]) -> None:
         """Tokenise words. A word follows a space; one in a tuple is taken as it is, by
         the first tokenizer alone."""
+        plain = [not isinstance(w, tuple) and w != "" and not w[0].isspace() and not w[-1].isspace() for w in words]
+        if not all(plain):
+            # In order, so that the words keep their numbers.
+            for same, run in groupby(zip(plain, words), lambda x: x[0]):
+                run = [w for _, w in run]
+                if not same or not self._learn_joined(run):
+                    self._learn_apart(run)
+        elif not self._learn_joined(words):
+            self._learn_apart(words)
+
+    def _learn_joined(self, words: list[str]) -> bool:
+        """Tokenise words as one text; false if its bytes don't come back."""
+        text = " ".join(words)
+        data = (" " + text).encode()
+        found = self.first.encode_ordinary(" " + text), self.second.encode(text, num_threads=1)
+        if any(b"".join([table[i] for i in ids]) != data for ids, table in zip(found, self.bytes)):
+            return False
+        spaces = np.flatnonzero(np.frombuffer(data, np.uint8) == 32)
+        ends = np.r_[spaces[np.cumsum([w.count(" ") + 1 for w in words[:-1]], dtype=np.int64)], len(data)]
+        for side, ids in enumerate(found):
+            ids = np.array(ids, np.int64)
+            self._keep(side, ids, np.searchsorted(np.cumsum(self.sizes[side][ids]), ends) + 1, np.ones(len(words), bool))
+        return True
+
+    def _learn_apart(self, words: list[str | tuple[str]]) -> None:
         texts = [w[0] if isinstance(w, tuple) else " " + w for w in words]
         # An empty text has no pieces, but the space before it has one.
         lone = [self.second.piece_to_id("▁")]
-        found = ([e.ids for e in self.first.encode_batch_fast(texts, add_special_tokens=False)],
-                 [b if t != " " else lone for b, t in zip(self.second.encode([t[1:] for t in texts], num_threads=1), texts)])
-        data = [t.encode() for t in texts]
-        lengths = np.array([len(t) for t in data])
+        found = ([self.first.encode_ordinary(t) for t in texts],
+                 [lone if t == " " else self.second.encode(t[1:], num_threads=1) for t in texts])
         for side, (lists, table) in enumerate(zip(found, self.bytes)):
-            ids = np.array([i for own in lists for i in own], np.int64)
-            edges = np.cumsum([0] + [len(own) for own in lists])
-            covered = np.r_[0, np.cumsum(self.sizes[side][ids])]
-            right = np.diff(covered[edges]) == lengths
-            if not right.all() or b"".join([table[i] for i in ids.tolist()]) != b"".join(data):
-                right = np.array([b"".join([table[i] for i in own]) == t for own, t in zip(lists, data)])
-            self.edges[side] = np.r_[self.edges[side], edges[1:] + len(self.ids[side])]
-            self.ids[side] = np.r_[self.ids[side], ids]
-            self.right[side] = np.r_[self.right[side], right]
+            right = [b"".join([table[i] for i in own]) == t.encode() for own, t in zip(lists, texts)]
+            self._keep(side, np.array([i for own in lists for i in own], np.int64), np.cumsum([len(own) for own in lists]), right)
+
+    def _keep(self, side: int, ids: np.ndarray, ends: np.ndarray, right: Sequence[bool]) -> None:
+        self.edges[side] = np.r_[self.edges[side], ends + len(self.ids[side])]
+        self.ids[side] = np.r_[self.ids[side], ids]
+        self.right[side] = np.r_[self.right[side], np.array(right, bool)]
 
     def tokens(self, texts: Sequence[Sequence[str | tuple[str]]]) -> list[tuple]:
         """By tokenizer, for texts given as words: ids, token ends (running on from text

@@ -401,6 +401,10 @@ def test_many_sweeps_keep_the_plan_small(session, monkeypatch):
     rows = [(f"s{i % 30}", ["en", "de", "es"][i % 3], f"t{i % 4}", float(1 + i * i % 97)) for i in range(300)]
     cells = session.createDataFrame(rows, "source string, lang string, topic string, n double").groupBy(
         "source", "lang", "topic").agg(F.sum("n").alias("n"))
-    done = source_mix.fit_cells(cells, {"source": 0.5, "lang": {"en": 0.4, "de": 0.3, "es": 0.3}, "topic": 0.9})
-    estimate = int(done._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()).bit_length()
-    assert done.count() == cells.count() and estimate < 400
+    sizes = []
+    for sweeps in (2, 40):
+        monkeypatch.setattr(source_mix, "SWEEPS", sweeps)
+        done = source_mix.fit_cells(cells, {"source": 0.5, "lang": {"en": 0.4, "de": 0.3, "es": 0.3}, "topic": 0.9})
+        sizes.append(int(done._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()).bit_length())
+        assert done.count() == cells.count()
+    assert sizes[1] <= sizes[0] + 8

@@ -1,6 +1,7 @@
 """Shared lines, word search and token alignment against brute force. All texts here
 are made up for the tests."""
 
+import functools
 import math
 import os
 import random
@@ -8,6 +9,7 @@ import re
 from collections import Counter
 
 import pytest
+from tokenizers import Tokenizer
 
 from loomcast.llm import lexical_search, line_dedup, token_alignment
 from loomcast.llm.support import prepare
@@ -107,11 +109,18 @@ def vocabularies():
         return first.read(), second.read()
 
 
-def brute_alignment(aligner, text):
+@functools.cache
+def byte_level_tokenizer(definition):
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.encode_special_tokens = True
+    return tokenizer
+
+
+def brute_alignment(aligner, text, definition):
     """Groups by walking over whole tokenised texts, and links by comparing all ranges."""
     if not text:
         return "", Counter()
-    ids = aligner.first.encode(" " + text, add_special_tokens=False).ids, aligner.second.encode(text)
+    ids = byte_level_tokenizer(definition).encode(" " + text, add_special_tokens=False).ids, aligner.second.encode(text)
     parts = [[table[i] for i in own] for table, own in zip(aligner.bytes, ids)]
     if any(b"".join(p) != (" " + text).encode() for p in parts):
         return "", Counter()
@@ -138,7 +147,7 @@ def test_aligned_tokens_equal_brute_force(session, vocabularies, monkeypatch, in
     monkeypatch.setattr(token_alignment, "PAIRS_IN_MEMORY", in_memory)
     texts = [*odd_texts(200), "many words of one text " * 8000]
     aligner = token_alignment.Aligner(*vocabularies)
-    expected = [brute_alignment(aligner, t) for t in texts[:-1]]
+    expected = [brute_alignment(aligner, t, vocabularies[0]) for t in texts[:-1]]
     docs = table(session, list(enumerate(texts)))
     found = {r.doc_id: r for r in token_alignment.align_tokens(docs.where("doc_id < 210"), *vocabularies).collect()}
     counts = Counter(pair for _, links in expected for pair in links)
@@ -164,7 +173,7 @@ def test_fragments_compose_in_any_nesting(vocabularies):
             while len(parts) > 1:
                 i = rng.randrange(len(parts) - 1)
                 parts[i:i + 2] = [aligner.join(*parts[i:i + 2])]
-            groups, links = brute_alignment(aligner, text)
+            groups, links = brute_alignment(aligner, text, vocabularies[0])
             assert (parts[0].groups.groups[:-1] if parts[0].right else "") == groups
             if groups:
                 assert dict(zip(parts[0].groups.pairs.tolist(), parts[0].groups.times.tolist())) == {
