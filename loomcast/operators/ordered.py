@@ -35,6 +35,21 @@ def prefix_max(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]
     return joined.withColumn(out, F.greatest("_within", "_before")).drop("_within", "_before")
 
 
+def prefix_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], value: str,
+               bucket: str, out: str) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the rows of the same keys up to and
+    including the row in ``order``. ``bucket`` must not decrease along ``order``.
+    """
+    keys = list(keys)
+    inner = Window.partitionBy(*keys, bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    scanned = df.withColumn("_within", F.sum(value).over(inner))
+    per_bucket = df.groupBy(*keys, bucket).agg(F.sum(value).alias("_bucket_sum"))
+    earlier = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_bucket.select(*keys, bucket, F.coalesce(F.sum("_bucket_sum").over(earlier), F.lit(0)).alias("_before"))
+    joined = scanned.join(carried, on=[*keys, bucket], how="inner")
+    return joined.withColumn(out, F.col("_within") + F.col("_before")).drop("_within", "_before")
+
+
 def neighbor(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str],
              bucket: str, direction: str = "next", prefix: str = "next_") -> DataFrame:
     """Add ``prefix + v`` for each v in ``values``: the value on the following

@@ -8,15 +8,17 @@ returns the result DataFrame (lazy; nothing is collected).
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loomcast.operators import (catalog, delivery, maintenance, metrics, records, sales,
-                                stored_trends, trends, window_reports)
+from loomcast.operators import (baskets, catalog, delivery, inventory, maintenance, message_schema, metrics,
+                                price_changes, records, sales, stored_trends, trends, window_reports)
 from loomcast.sources.messages import (ORDER_LOG, PRODUCT_LOG, TREND_LOG, read_log,
                                        table_path)
-from loomcast.sources.tables import (METRIC_POINTS, PURCHASES, RAW_SAMPLES, read_metric_points,
-                                     read_purchases, read_raw_samples)
+from loomcast.sources.tables import (METRIC_POINTS, PURCHASES, RAW_SAMPLES, SHOP_SALES, STOCK_MOVEMENTS,
+                                     read_metric_points, read_purchases, read_raw_samples, read_shop_sales,
+                                     read_stock_movements)
 
 
 def _orders(spark: SparkSession, base: str) -> DataFrame:
@@ -212,8 +214,34 @@ def unpublishable_purchases(spark: SparkSession, base: str) -> DataFrame:
     return catalog.purchase_rejects(_purchase_checks(spark, base))
 
 
+def price_changes_and_sales(spark: SparkSession, base: str) -> DataFrame:
+    """How each product sold at the old and at the new price of every price change."""
+    return price_changes.price_change_effect(landed_product_versions(spark, base), landed_orders(spark, base).checkpoint())
+
+
+# Stock and shops
+
+def stock_of_products(spark: SparkSession, base: str) -> DataFrame:
+    """Stock of every product after all movements and orders, written to a new inventory
+    table under the session's checkpoint root and read back."""
+    from loomcast.plans import pipelines
+    from loomcast.session import checkpoint_root
+    movements = read_stock_movements(spark, table_path(base, STOCK_MOVEMENTS))
+    root = f"{checkpoint_root(spark)}/inventory-{uuid.uuid4().hex}"
+    pipelines.store_inventory(movements, _orders(spark, base), root)
+    return pipelines.stored_inventory(spark, root)
+
+
+def partner_products(spark: SparkSession, base: str) -> DataFrame:
+    return baskets.bought_together(read_shop_sales(spark, table_path(base, SHOP_SALES)))
+
+
 # Message-log reports and maintenance
 
+def fields_in_messages(spark: SparkSession, base: str) -> DataFrame:
+    return message_schema.message_schema_report(_all_logs(spark, base))
+
+
 def repeated_order_deliveries(spark: SparkSession, base: str) -> DataFrame:
     return delivery.duplicate_deliveries(_orders(spark, base))
 

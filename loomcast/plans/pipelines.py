@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomcast.operators import catalog, maintenance, metrics, records, sales, trends
+from loomcast.operators import catalog, inventory, maintenance, metrics, records, sales, trends
 from loomcast.plans import storage
 
 
@@ -83,6 +83,16 @@ def customer_history_from_store(spark: SparkSession, history_root: str) -> DataF
     return sales.customer_history(orders)
 
 
+def store_inventory(movements: DataFrame, order_log: DataFrame, root: str) -> None:
+    """Write the stock of every product as a new version of the table at ``root``. Levels
+    follow from all movements and orders, so processing a batch again changes nothing."""
+    storage.publish_version(inventory.product_inventory(movements, records.land_orders(order_log)), root)
+
+
+def stored_inventory(spark: SparkSession, root: str) -> DataFrame:
+    return storage.read_existing(spark, root)
+
+
 def write_trend_backfill(order_log: DataFrame, out_root: str) -> None:
     """Trend and recommendation records for the whole range, replaced by the
     day of the window start so a re-run is idempotent."""

@@ -1,9 +1,9 @@
-"""Readers for the non-log inputs: shop purchases and metric samples."""
+"""Readers for the non-log inputs: shop purchases and sales, stock and metric samples."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from loomcast.session import configure
 from loomcast.sources.messages import spread_splits
@@ -31,6 +31,24 @@ METRIC_POINT_SCHEMA = StructType([
     StructField("value", DoubleType()),
 ])
 
+SHOP_SALE_SCHEMA = StructType([
+    StructField("sale_id", LongType()),
+    StructField("basket_id", LongType()),
+    StructField("customer_id", LongType()),
+    StructField("product_id", LongType()),
+    StructField("ts", TimestampType()),
+])
+
+STOCK_MOVEMENT_SCHEMA = StructType([
+    StructField("movement_id", LongType()),
+    StructField("product_id", StringType()),
+    StructField("ts", TimestampType()),
+    StructField("kind", StringType()),
+    StructField("quantity", LongType()),
+])
+
+SHOP_SALES = "shop_sales"
+STOCK_MOVEMENTS = "stock_movements"
 PURCHASES = "purchases"
 RAW_SAMPLES = "jmx_samples"
 METRIC_POINTS = "metric_points"
@@ -51,3 +69,13 @@ def read_raw_samples(spark: SparkSession, path: str) -> DataFrame:
 def read_metric_points(spark: SparkSession, path: str) -> DataFrame:
     configure(spark)
     return spark.read.schema(METRIC_POINT_SCHEMA).parquet(path)
+
+
+def read_shop_sales(spark: SparkSession, path: str) -> DataFrame:
+    configure(spark)
+    return spark.read.schema(SHOP_SALE_SCHEMA).parquet(path)
+
+
+def read_stock_movements(spark: SparkSession, path: str) -> DataFrame:
+    configure(spark)
+    return spark.read.schema(STOCK_MOVEMENT_SCHEMA).parquet(path)

@@ -6,14 +6,15 @@ import math
 import duckdb
 import pytest
 
-from loomcast.operators import delivery, maintenance, metrics
+from loomcast.operators import baskets, delivery, maintenance, metrics
 from loomcast.plans import jobs
 
 from conftest import data_dir
 
-TABLES = ["order_messages", "product_messages", "trend_messages", "metric_points"]
+TABLES = ["order_messages", "product_messages", "trend_messages", "metric_points", "shop_sales"]
 
 CASES = {
+    "bought_together": (baskets.BOUGHT_TOGETHER_SQL, jobs.partner_products),
     "align_samples": (metrics.ALIGN_SAMPLES_SQL, jobs.aligned_samples),
     "partitions_by_topic": (metrics.PARTITIONS_BY_TOPIC_SQL, jobs.topic_partition_totals),
     "under_replicated_alert": (metrics.UNDER_REPLICATED_ALERT_SQL, jobs.under_replicated),
