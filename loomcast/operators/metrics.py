@@ -8,11 +8,13 @@ ascending order. Repeated rows of one (metric, labels, ts) count once.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loomcast.functions.timebuckets import MICROS, floor_time
+from loomcast.operators.maintenance import METRIC_RETENTION_DAYS
 from loomcast.operators.ordered import neighbor, run_starts
 
 STEP_SECONDS = 30
@@ -314,6 +316,82 @@ def metric_downsample(points: DataFrame, seconds: int = 300) -> DataFrame:
         F.max(F.struct("ts", "value")).getField("value").alias("last_value"))
 
 
+def stored_samples(points: DataFrame) -> DataFrame:
+    """Distinct samples as rows of the long-term store, which holds raw samples and
+    summaries of hours (``resolution``) in the same columns."""
+    number = F.when(~F.isnan("value"), F.col("value"))
+    return distinct_points(points).select(
+        *SERIES, F.lit("raw").alias("resolution"), "ts", F.lit(1).cast("long").alias("samples"), number.alias("min_value"),
+        number.alias("max_value"), number.alias("avg_value"), F.col("value").alias("last_value"))
+
+
+def due_for_summary(as_of: dt.datetime, retention_days: int = METRIC_RETENTION_DAYS) -> Column:
+    """True for raw samples in hours that ended by ``as_of`` less the retention."""
+    cut = F.lit(as_of - dt.timedelta(days=retention_days)).cast("timestamp")
+    return (F.col("resolution") == "raw") & (F.col("ts") < floor_time(cut, 3600))
+
+
+def summarize_old_hours(store: DataFrame, as_of: dt.datetime, retention_days: int = METRIC_RETENTION_DAYS) -> DataFrame:
+    """The store with one summary for each series and old hour in place of its raw samples.
+
+    Hours are summed up whole, so ageing again, or in several steps, gives the same rows.
+    Numbers leave out NaN; ``last_value`` is that of the latest sample, whatever it is.
+    """
+    due = due_for_summary(as_of, retention_days)
+    number = F.when(~F.isnan("last_value"), F.col("last_value"))
+    hours = store.where(due).groupBy(*SERIES, floor_time("ts", 3600).alias("hour")).agg(
+        F.sum("samples").alias("samples"), F.min(number).alias("min_value"), F.max(number).alias("max_value"),
+        F.avg(number).alias("avg_value"), F.max_by("last_value", "ts").alias("last_value"))
+    return store.where(~due).unionByName(hours.withColumnRenamed("hour", "ts").withColumn("resolution", F.lit("hour")))
+
+
+def watched_ticks(points: DataFrame) -> DataFrame:
+    """Ticks at which any series is on the grid. Samples are reduced to the few ticks they
+    first cover before these are spread over the lookback."""
+    step = STEP_SECONDS * MICROS
+    first = (F.ceil(F.unix_micros("ts") / F.lit(step)) * step).cast("long")
+    last = (F.floor((F.unix_micros("ts") + LOOKBACK_SECONDS * MICROS - 1) / F.lit(step)) * step).cast("long")
+    spans = points.select(first.alias("a"), last.alias("b")).distinct()
+    return spans.select(F.explode(F.sequence("a", "b", F.lit(step).cast("long"))).alias("t")).distinct().select(
+        F.timestamp_micros("t").alias("ts"))
+
+
+def service_levels(points: DataFrame) -> DataFrame:
+    """Per UTC day, alert and group: ticks watched, pending and firing, alerts that began
+    to fire, and the share of watched ticks without a firing alert.
+
+    Days without trouble are listed too. Runs go on over midnight, and ticks at which no
+    series is on the grid count nowhere.
+    """
+    label = "strimzi_io_name"
+    bounds = grid_tick_range(points)
+    watched = watched_ticks(points).checkpoint()
+    used = points.filter(F.col("metric").isin(*STOCK_ALERT_METRICS)).checkpoint()
+    rules = [("KafkaBrokerOffline", broker_offline_alert(used), F.col(label)),
+             ("KafkaTopicUnderReplicated", under_replicated_alert(used), F.lit("")),
+             ("ApicurioRegistryDown", registry_absent_alert(used, bounds=bounds), F.lit(""))]
+    states = reduce(DataFrame.unionByName, [rows.select("alert", group.alias("group"), "ts", "active_since", "state")
+                                            for _, rows, group in rules])
+    began = F.min(F.when(F.col("state") == "firing", F.col("ts"))).over(Window.partitionBy("alert", "group", "active_since"))
+    count = lambda condition: F.count(F.when(condition, 1))
+    per_day = (states.withColumn("began", began).join(watched, "ts", "left_semi")
+               .groupBy(F.to_date("ts").alias("day"), "alert", "group")
+               .agg(count(F.col("state") == "pending").alias("pending"), count(F.col("state") == "firing").alias("firing"),
+                    count(F.col("ts") == F.col("began")).alias("fired")))
+    clusters = used.where(F.col("metric") == LEADERS_METRIC).select(
+        F.lit(rules[0][0]).alias("alert"), F.coalesce(labels_map()[label], F.lit("")).alias("group")).distinct()
+    single = points.sparkSession.createDataFrame([(name, "") for name, _, _ in rules[1:]], "alert string, group string")
+    days = watched.groupBy(F.to_date("ts").alias("day")).agg(F.count(F.lit(1)).alias("watched"))
+    # Every group on every watched day: as many rows as the report has.
+    span = days.agg(F.collect_list(F.struct("day", "watched")).alias("days")).first()[0]
+    listed = F.array(*[F.struct(F.lit(r.day).alias("day"), F.lit(r.watched).alias("watched")) for r in span]) if span else F.array().cast(
+        "array<struct<day:date,watched:bigint>>")
+    groups = clusters.unionByName(single).select("alert", "group", F.explode(listed).alias("d")).select("d.*", "alert", "group")
+    filled = groups.join(per_day, ["day", "alert", "group"], "left").fillna(0, ["pending", "firing", "fired"])
+    return filled.select("day", "alert", "group", "watched", "pending", "firing", "fired",
+                         (1 - F.col("firing") / F.col("watched")).alias("availability"))
+
+
 def series_catalog(points: DataFrame) -> DataFrame:
     """Per series: first and last sample, counts and the longest silence."""
     d = distinct_points(points).withColumn("_bucket", floor_time("ts", SERIES_BUCKET_SECONDS))

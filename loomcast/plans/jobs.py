@@ -16,7 +16,7 @@ from loomcast.operators import (baskets, catalog, delivery, inventory, maintenan
                                 price_changes, records, sales, stored_trends, trends, window_reports)
 from loomcast.sources.messages import (ORDER_LOG, PRODUCT_LOG, TREND_LOG, read_log,
                                        table_path)
-from loomcast.sources.tables import (METRIC_POINTS, PURCHASES, RAW_SAMPLES, SHOP_SALES, STOCK_MOVEMENTS,
+from loomcast.sources.tables import (METRIC_HISTORY, METRIC_POINTS, PURCHASES, RAW_SAMPLES, SHOP_SALES, STOCK_MOVEMENTS,
                                      read_metric_points, read_purchases, read_raw_samples, read_shop_sales,
                                      read_stock_movements)
 
@@ -290,6 +290,21 @@ def aligned_samples(spark: SparkSession, base: str) -> DataFrame:
     return metrics.align_samples(_points(spark, base))
 
 
+def daily_service_levels(spark: SparkSession, base: str) -> DataFrame:
+    return metrics.service_levels(read_metric_points(spark, table_path(base, METRIC_HISTORY)))
+
+
+def aged_metric_store(spark: SparkSession, base: str, as_of: dt.datetime = maintenance.DEFAULT_AS_OF) -> DataFrame:
+    """Stored samples after ageing: written to a new table by day under the session's
+    checkpoint root, aged there, and read back."""
+    from loomcast.plans import pipelines, storage
+    from loomcast.session import checkpoint_root
+    root = f"{checkpoint_root(spark)}/metric-store-{uuid.uuid4().hex}"
+    storage.store_days(metrics.stored_samples(read_metric_points(spark, table_path(base, METRIC_HISTORY))), root, "ts")
+    pipelines.age_samples(spark, root, as_of)
+    return storage.read_days(spark, root)
+
+
 def topic_partition_totals(spark: SparkSession, base: str, metric: str = "kafka_topic_partitions",
                            label: str = "topic") -> DataFrame:
     sums = metrics.sum_by_label(metrics.grid_for(_points(spark, base), metric), label)

@@ -117,20 +117,29 @@ def write_downsample(points: DataFrame, out_path: str) -> None:
     storage.write_days(metrics.metric_downsample(points).withColumn("day", F.to_date("window_start")), out_path)
 
 
-def expire_samples(spark: SparkSession, table_root: str, as_of: dt.datetime = maintenance.DEFAULT_AS_OF) -> None:
-    """Publish a version of a day-partitioned sample table without expired
-    samples; whole expired days disappear with it."""
-    current = storage.read_existing(spark, table_root)
-    kept = maintenance.metric_retention(current.drop("day"), as_of).withColumn("day", F.to_date("ts"))
-    storage.publish_version(kept, table_root, partition_by=["day"])
-
-
-def expire_messages(spark: SparkSession, table_root: str, as_of: dt.datetime = maintenance.DEFAULT_AS_OF) -> None:
-    """Publish a version of a stored topic table without expired messages."""
-    current = storage.read_existing(spark, table_root)
-    kept = (current.drop("day").filter(maintenance.retention_condition(as_of))
-            .dropDuplicates(["topic", "partition", "offset"]).withColumn("day", F.to_date("timestamp")))
-    storage.publish_version(kept, table_root, partition_by=["day"])
+def expire_samples(spark: SparkSession, root: str, as_of: dt.datetime = maintenance.DEFAULT_AS_OF,
+                   retention_days: int = maintenance.METRIC_RETENTION_DAYS) -> None:
+    """Take expired samples out of a table written with ``storage.store_days``: whole days
+    by leaving them out of its list, and rows of the day that the cut-off divides."""
+    storage.expire_before(spark, root, "ts", as_of - dt.timedelta(days=retention_days))
+
+
+def expire_messages(spark: SparkSession, root: str, topic: str, as_of: dt.datetime = maintenance.DEFAULT_AS_OF) -> None:
+    """The same for the stored messages of one topic, after its own retention."""
+    days = maintenance.TOPIC_RETENTION_DAYS[topic]
+    storage.expire_before(spark, root, "timestamp", as_of - dt.timedelta(days=days))
+
+
+def age_samples(spark: SparkSession, root: str, as_of: dt.datetime = maintenance.DEFAULT_AS_OF) -> None:
+    """Replace expired raw samples of a stored metric table by hourly summaries. Only days
+    with such samples are read and written, and their raw rows leave the table's list in
+    the same step that lists the summaries."""
+    last = (as_of - dt.timedelta(days=maintenance.METRIC_RETENTION_DAYS)).strftime("%Y-%m-%d")
+    early = [day for day in storage.live_days(spark, root) if day <= last]
+    raw = storage.read_days(spark, root, early).where(metrics.due_for_summary(as_of))
+    days = [r[0] for r in raw.select(F.date_format("ts", "yyyy-MM-dd")).distinct().collect()]
+    if days:
+        storage.store_days(metrics.summarize_old_hours(storage.read_days(spark, root, days), as_of), root, "ts")
 
 
 def compact_trend_table(spark: SparkSession, table_root: str,

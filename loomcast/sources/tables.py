@@ -52,6 +52,7 @@ STOCK_MOVEMENTS = "stock_movements"
 PURCHASES = "purchases"
 RAW_SAMPLES = "jmx_samples"
 METRIC_POINTS = "metric_points"
+METRIC_HISTORY = "metric_history"
 
 
 def read_purchases(spark: SparkSession, path: str) -> DataFrame:

@@ -66,17 +66,35 @@ def test_versioned_rewrite_keeps_old_version_readable(spark, tmp_path):
 
 
 def test_stored_tables_by_url_and_unfinished_versions(spark, tmp_path):
-    log = read_log(spark, table_path(data_dir(FOLDER), "order_messages"))
+    log = read_log(spark, table_path(data_dir(FOLDER), "trend_messages"))
     root = f"file://{tmp_path}/messages"
     with pytest.raises(FileNotFoundError):
-        pipelines.expire_messages(spark, root)
+        pipelines.compact_trend_table(spark, root)
     storage.publish_version(log, root)
     (tmp_path / "messages" / "v=2").mkdir()  # a writer that was lost leaves no success marker
-    pipelines.expire_messages(spark, root)
+    pipelines.compact_trend_table(spark, root)
     assert storage.current_version(spark, root).endswith("/v=3")
-    kept = storage.read_current(spark, root).select("topic", "partition", "offset")
-    assert rows(kept) == rows(log.filter(maintenance.retention_condition(maintenance.DEFAULT_AS_OF))
-                              .select("topic", "partition", "offset").distinct())
+
+
+def test_expiry_drops_days_unread_and_rewrites_only_the_divided_one(spark, tmp_path):
+    log = read_log(spark, table_path(data_dir(FOLDER), "order_messages"))
+    root = f"file://{tmp_path}/orders"
+    storage.store_days(log, root, "timestamp")
+    before = storage.live_days(spark, root)
+    assert rows(storage.read_days(spark, root).select("partition", "offset")) == rows(log.select("partition", "offset"))
+    assert storage.folders_to_free(spark, root) == []
+    as_of = dt.datetime(2025, 3, 27, 12, tzinfo=dt.timezone.utc)
+    for _ in range(2):
+        pipelines.expire_messages(spark, root, "retail-orders", as_of)
+        after = storage.live_days(spark, root)
+        kept = storage.read_days(spark, root).select("topic", "partition", "offset", "timestamp").distinct()
+        assert rows(kept) == rows(maintenance.topic_retention(log, as_of))
+    assert min(after) == "2025-03-20" and after["2025-03-20"] != before["2025-03-20"]
+    assert all(after[day] == before[day] for day in after if day > "2025-03-20")
+    freed = {path.rsplit("=", 1)[1] for path in storage.folders_to_free(spark, root)}
+    assert freed == {day for day in before if day <= "2025-03-20"}
+    pipelines.expire_messages(spark, root, "retail-orders", dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc))
+    assert storage.read_days(spark, root).columns == log.columns and storage.read_days(spark, root).isEmpty()
 
 
 def test_alert_history_rerun_adds_nothing(spark, tmp_path):
