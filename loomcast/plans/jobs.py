@@ -11,8 +11,9 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from loomcast.operators import (baskets, catalog, delivery, inventory, maintenance, message_schema, metrics,
+from loomcast.operators import (baskets, catalog, delivery, forecast, inventory, maintenance, message_schema, metrics,
                                 price_changes, records, sales, stored_trends, trends, window_reports)
 from loomcast.sources.messages import (ORDER_LOG, PRODUCT_LOG, TREND_LOG, read_log,
                                        table_path)
@@ -219,6 +220,12 @@ def price_changes_and_sales(spark: SparkSession, base: str) -> DataFrame:
     return price_changes.price_change_effect(landed_product_versions(spark, base), landed_orders(spark, base).checkpoint())
 
 
+def forecast_orders(spark: SparkSession, base: str, cut_off: dt.datetime = forecast.DEFAULT_CUT_OFF) -> DataFrame:
+    """Expected orders per category and hour of the week after ``cut_off``. Messages from
+    then on are left out before anything is landed."""
+    return forecast.order_forecast(records.land_orders(_orders(spark, base).where(F.col("timestamp") < F.lit(cut_off))), cut_off)
+
+
 # Stock and shops
 
 def stock_of_products(spark: SparkSession, base: str) -> DataFrame:
