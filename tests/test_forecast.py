@@ -13,9 +13,10 @@ from conftest import data_dir
 UTC = dt.timezone.utc
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
 @pytest.mark.parametrize("cut_off", [dt.datetime(2025, 3, 24, tzinfo=UTC), dt.datetime(2025, 3, 20, 5, tzinfo=UTC)])
-def test_forecast_beats_repeating_last_week(spark, cut_off):
-    base, hour = data_dir("sf0.01"), dt.timedelta(hours=1)
+def test_forecast_beats_repeating_last_week(spark, cut_off, folder):
+    base, hour = data_dir(folder), dt.timedelta(hours=1)
     sold = Counter()
     for r in jobs.landed_orders(spark, base).select("category", "arrival_ts").collect():
         at = r.arrival_ts.astimezone(UTC) if r.arrival_ts.tzinfo else r.arrival_ts.replace(tzinfo=UTC)
@@ -26,7 +27,7 @@ def test_forecast_beats_repeating_last_week(spark, cut_off):
     assert all(0 <= x < float("inf") for x in found.values())
     error = sum(abs(x - sold[key]) for key, x in found.items())
     plain = sum(abs(sold[c, i - 168] - sold[c, i]) for c, i in found)
-    print("share of the plain forecast's error:", error / plain)
+    print(folder, "share of the plain forecast's error:", error / plain)
     assert error <= 0.95 * plain
 
 
