@@ -181,7 +181,20 @@ def sales_report_rollup(spark: SparkSession, base: str) -> DataFrame:
 
 
 def customer_purchase_history(spark: SparkSession, base: str) -> DataFrame:
-    return sales.customer_history(landed_orders(spark, base))
+    """The stored purchase history after a first load and an upsert of the last day, in a
+    fresh folder under the session's checkpoint root."""
+    from loomcast.plans import purchase_history
+    from loomcast.session import checkpoint_root
+    log = read_log(spark, table_path(base, ORDER_LOG))
+    day = F.to_date("timestamp")
+    first, last = log.agg(F.min(day), F.max(day)).first()
+    if first is None:
+        return sales.customer_history(landed_orders(spark, base))
+    root = f"{checkpoint_root(spark)}/purchase-history-{uuid.uuid4().hex}"
+    if first < last:
+        purchase_history.merge_orders(log, first, last - dt.timedelta(1), root)
+    purchase_history.merge_orders_day(log, last, root)
+    return purchase_history.customer_history(spark, root)
 
 
 # Catalogue lookups and publishing

@@ -15,17 +15,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomcast.operators import catalog, inventory, maintenance, metrics, records, sales, trends
+from loomcast.operators import catalog, inventory, maintenance, metrics, records, trends
 from loomcast.plans import storage
 
 
-def _first_delivery(valid: DataFrame) -> DataFrame:
-    rest = [f for f in records.ORDER_FIELDS if f != "order_id"]
-    first = F.min(F.struct("arrival_ts", "source_partition", "source_offset", *rest))
-    agg = valid.groupBy("order_id").agg(first.alias("f"), F.count(F.lit(1)).alias("deliveries"))
-    return agg.select("order_id", "f.*", "deliveries")
-
-
 def merge_product_versions(product_log: DataFrame, catalog_root: str) -> None:
     """Merge a batch of product messages into the stored version table and
     publish a new version of it; re-running a batch changes nothing."""
@@ -63,26 +56,6 @@ def publish_orders(purchases: DataFrame, product_log: DataFrame, send: Callable[
     send(catalog.published_orders(checked).select("value"))
 
 
-def merge_orders_day(order_log: DataFrame, day: dt.date, history_root: str) -> None:
-    """Land one day's messages (by arrival) into the day partition of the
-    stored orders; merging the same day again replaces it."""
-    start = dt.datetime.combine(day, dt.time(), dt.timezone.utc)
-    day_log = order_log.filter((F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") < F.lit(start + dt.timedelta(1))))
-    valid = records.valid_records(records.check_messages(day_log, records.ORDER_FIELDS), records.ORDER_FIELDS)
-    storage.write_days(_first_delivery(valid).withColumn("day", F.to_date("arrival_ts")), history_root)
-
-
-def customer_history_from_store(spark: SparkSession, history_root: str) -> DataFrame:
-    """Customer history over all merged days. An order delivered on two days
-    counts once, from its first delivery, whatever order days were merged."""
-    stored = spark.read.parquet(history_root).drop("day", "deliveries")
-    rest = [c for c in stored.columns if c != "order_id"]
-    first = F.min(F.struct("arrival_ts", "source_partition", "source_offset",
-                           *[c for c in rest if c not in ("arrival_ts", "source_partition", "source_offset")]))
-    orders = stored.groupBy("order_id").agg(first.alias("f")).select("order_id", "f.*")
-    return sales.customer_history(orders)
-
-
 def store_inventory(movements: DataFrame, order_log: DataFrame, root: str) -> None:
     """Write the stock of every product as a new version of the table at ``root``. Levels
     follow from all movements and orders, so processing a batch again changes nothing."""

@@ -22,7 +22,7 @@ import re
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -79,15 +79,20 @@ def publish_version(df: DataFrame, root: str, partition_by: list[str] | None = N
 
 def store_days(df: DataFrame, root: str, time_col: str, gone: Iterable[str] = ()) -> None:
     """Replace the UTC days (of ``time_col``) that ``df`` holds in the table at ``root``,
-    and take the days ``gone`` out of it.
+    and take the days ``gone`` out of it."""
+    store_parts(df, root, F.date_format(time_col, "yyyy-MM-dd"), gone)
 
-    New files go to a fresh folder. The table is the list of its live day folders, written
+
+def store_parts(df: DataFrame, root: str, part: Column, gone: Iterable[str] = ()) -> None:
+    """The same for a table cut by any text, such as a bucket's name, in place of days.
+
+    New files go to a fresh folder. The table is the list of its live folders, written
     last as a small version of its own, so that readers see a change wholly or not at
-    all and no other day is rewritten.
+    all and no other part is rewritten.
     """
     spark = df.sparkSession
     folder = f"{root}/data/{uuid.uuid4().hex}"
-    df.withColumn("_day", F.date_format(time_col, "yyyy-MM-dd")).write.partitionBy("_day").parquet(folder)
+    df.withColumn("_day", part).write.partitionBy("_day").parquet(folder)
     new = _day_folders(spark, folder)
     live = {day: path for day, path in live_days(spark, root).items() if day not in {*gone, *new}}
     live.update({day: f"{folder}/_day={day}" for day in new})

@@ -1,12 +1,10 @@
 """The live trend job as a Structured Streaming query.
 
 Orders stream in from the landed order log (new files) or a topic, are read
-leniently, and are summed per category and 10-minute arrival window. Each
-micro-batch stores its orders by hour under its batch id, moves the clock to the
-latest arrival seen, and totals two kinds of windows from the stored orders: those
-the clock has just closed, and closed ones that got a further order. A late order
-is therefore never lost: the window's record is written again under the same key,
-and ``emitted_trends`` returns the newest record of each window.
+leniently, and are summed per category and 10-minute arrival window in Spark's state
+store (``trend_state``). The clock is the latest arrival seen. A window is published once
+the clock has passed its end. A late order is never lost: the window's record is written
+again under the same key, and ``emitted_trends`` returns the newest record of each window.
 
 A replayed batch overwrites its own output instead of duplicating it, and copies of
 a message count once whenever they land. Heartbeats (a ``rate`` source in live runs,
@@ -15,7 +13,6 @@ or marker files in a control folder) move the clock when no orders arrive.
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 import uuid
 
@@ -26,13 +23,13 @@ from pyspark.sql.types import StructField, StructType, TimestampType
 from loomcast.functions.timebuckets import floor_time, shift
 from loomcast.operators import trends
 from loomcast.sources.kafka import write_records
-from loomcast.sources.messages import RECOMMENDATIONS_TOPIC, TRENDS_TOPIC, read_log_stream
+from loomcast.sources.messages import RECOMMENDATIONS_TOPIC, TRENDS_TOPIC, read_log, read_log_stream
 from loomcast.session import configure
+from loomcast.streaming import trend_state
 
 HEARTBEAT_SCHEMA = StructType([StructField("arrival_ts", TimestampType())])
-ORDER_SCHEMA = ("source_partition int, source_offset long, window_start timestamp, category string, price double, "
-                "batch_id long, hour long")
-CLOCK_SCHEMA = "now timestamp, batch_id long"
+PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _heartbeats(spark: SparkSession, control_dir: str | None, rate_per_second: int | None) -> DataFrame | None:
@@ -58,39 +55,17 @@ def order_stream(spark: SparkSession, order_log: str | DataFrame, control_dir: s
     return orders if beats is None else orders.unionByName(beats, allowMissingColumns=True)
 
 
-def process_batch(batch: DataFrame, batch_id: int, output_dir: str, kafka_servers: str | None = None) -> None:
-    """Store one micro-batch and write the trends of the windows that it closes or changes."""
-    spark = batch.sparkSession
-    place = lambda name: os.path.join(output_dir, name, f"batch_id={batch_id}")
-    batch = batch.persist()
+def write_batch(batch: DataFrame, batch_id: int, output_dir: str, kafka_servers: str | None = None) -> None:
+    """Write the rejected messages and the trends that one micro-batch found."""
+    batch.persist()
     try:
-        batch.filter("not heartbeat and not accepted").select("source_partition", "source_offset", "arrival_ts") \
-            .write.mode("overwrite").parquet(place("quarantine"))
-        start = floor_time("arrival_ts", trends.WINDOW_SECONDS)
-        hour = F.floor(F.unix_timestamp("window_start") / 3600)
-        (batch.filter("not heartbeat and accepted")
-         .select("source_partition", "source_offset", start.alias("window_start"), "category", "price")
-         .withColumn("hour", hour).repartition("hour").write.mode("overwrite").partitionBy("hour").parquet(place("orders")))
-        batch.agg(F.max("arrival_ts").alias("now")).filter("now is not null").write.mode("overwrite").parquet(place("clock"))
-        clock = spark.read.schema(CLOCK_SCHEMA).parquet(os.path.join(output_dir, "clock"))
-        before, now = clock.agg(F.max(F.when(F.col("batch_id") < batch_id, F.col("now"))),
-                                F.max(F.when(F.col("batch_id") <= batch_id, F.col("now")))).first()
-        stored = spark.read.schema(ORDER_SCHEMA).parquet(os.path.join(output_dir, "orders")).filter(
-            F.col("batch_id") <= batch_id)
-        ended = shift("window_start", trends.WINDOW_SECONDS) <= F.lit(now).cast("timestamp")
-        open_before = (F.lit(True) if before is None else
-                       shift("window_start", trends.WINDOW_SECONDS) > F.lit(before).cast("timestamp"))
-        changed = stored.filter((F.col("batch_id") == batch_id) | open_before)
-        if before is not None:
-            changed = changed.filter((F.col("batch_id") == batch_id) |
-                                     (F.col("hour") >= F.floor(F.unix_timestamp(F.lit(before)) / 3600) - 1))
-        windows = changed.filter(ended).select("hour", "window_start").distinct()
-        hours = [r[0] for r in windows.select("hour").distinct().collect()]
-        orders = stored.filter(F.col("hour").isin(hours)).join(windows.select("window_start"), "window_start", "left_semi")
-        totals = (orders.drop("batch_id", "hour").distinct().groupBy("window_start", "category")
-                  .agg(F.sum("price").alias("total_sales"))
-                  .select("window_start", shift("window_start", trends.WINDOW_SECONDS).alias("window_end"), "category",
-                          "total_sales", F.lit(trends.WINDOW_MINUTES).cast("int").alias("trend_window_minutes")))
+        (batch.where("rejected_offset is not null")
+         .select("source_partition", F.col("rejected_offset").alias("source_offset"), "arrival_ts")
+         .write.mode("overwrite").parquet(os.path.join(output_dir, "quarantine", f"batch_id={batch_id}")))
+        start = F.timestamp_seconds("window")
+        totals = batch.where("rejected_offset is null").select(
+            start.alias("window_start"), shift(start, trends.WINDOW_SECONDS).alias("window_end"), "category",
+            "total_sales", F.lit(trends.WINDOW_MINUTES).cast("int").alias("trend_window_minutes"))
         write_trend_outputs(totals, batch_id, output_dir, kafka_servers)
     finally:
         batch.unpersist()
@@ -133,9 +108,16 @@ def start_trend_job(spark: SparkSession, order_log: str | DataFrame, output_dir:
     """
     orders = order_stream(spark, order_log, control_dir, heartbeat_rate, max_files, on_error)
     trigger = {"availableNow": True} if available_now else {"processingTime": f"{trigger_seconds} seconds"}
-    return (orders.writeStream.outputMode("append").trigger(**trigger)
-            .option("checkpointLocation", checkpoint_dir)
-            .foreachBatch(lambda b, i: process_batch(b, i, output_dir, kafka_servers)).start())
+    writer = (trend_state.closed_totals(orders).writeStream.outputMode("append").trigger(**trigger)
+              .option("checkpointLocation", checkpoint_dir)
+              .foreachBatch(lambda b, i: write_batch(b, i, output_dir, kafka_servers)))
+    # A query keeps the settings it starts with; other streams of the session keep their store.
+    before = spark.conf.get(PROVIDER)
+    spark.conf.set(PROVIDER, ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(PROVIDER, before)
 
 
 def emitted_trends(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -146,26 +128,24 @@ def emitted_trends(spark: SparkSession, output_dir: str) -> DataFrame:
     return newest.select("window_start", "r.window_end", "category", "r.total_sales", "r.trend_window_minutes")
 
 
-def signal_end_of_input(spark: SparkSession, control_dir: str, output_dir: str) -> None:
-    """Drop a heartbeat at the end of the last window with orders into the control
-    folder: every open window closes on the next trigger (used to finish a replay)."""
-    stored = spark.read.schema(ORDER_SCHEMA).parquet(os.path.join(output_dir, "orders"))
-    last = stored.agg(F.max("window_start")).first()[0]
-    if last is not None:
-        end = last + dt.timedelta(seconds=trends.WINDOW_SECONDS)
-        spark.createDataFrame([(end,)], HEARTBEAT_SCHEMA).write.mode("append").parquet(control_dir)
+def signal_end_of_input(spark: SparkSession, control_dir: str, order_log: str) -> None:
+    """Put a heartbeat at the end of the stored log's last window into the control folder, so
+    that the clock closes every window."""
+    last = read_log(spark, order_log).agg(F.max("timestamp").alias("last")).where("last is not null")
+    end = shift(floor_time("last", trends.WINDOW_SECONDS), trends.WINDOW_SECONDS)
+    last.select(end.alias("arrival_ts")).write.mode("append").parquet(control_dir)
 
 
 def replay_trends(spark: SparkSession, order_log: str, work_dir: str, max_files: int | None = None) -> DataFrame:
     """Run the streaming job over a stored order log to the end and return the
-    emitted trends: an available-now pass, a heartbeat at the end of the last
-    window, and a second pass that closes it. Orders that land later are taken up
-    by another replay in the same folder."""
+    emitted trends. With ``max_files`` the log is read in several batches, and windows
+    close as the orders move the clock; a heartbeat after the last batch closes the rest.
+    Orders that land later are taken up by another replay in the same folder."""
     control, output, ckpt = (os.path.join(work_dir, name) for name in ("control", "output", "checkpoint"))
     spark.createDataFrame([], HEARTBEAT_SCHEMA).write.mode("append").parquet(control)
-    for final in (False, True):
+    for final in (False, True) if max_files else (True,):
         if final:
-            signal_end_of_input(spark, control, output)
+            signal_end_of_input(spark, control, order_log)
         start_trend_job(spark, order_log, output, ckpt, control_dir=control, available_now=True,
                         max_files=max_files).awaitTermination()
     return emitted_trends(spark, output)

@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from loomcast.operators import maintenance, metrics, records, sales
-from loomcast.plans import pipelines, storage
-from loomcast.sources.messages import read_log, table_path
+from loomcast.plans import pipelines, purchase_history, storage
+from loomcast.sources.messages import ENVELOPE_SCHEMA, read_log, table_path
 from loomcast.sources.tables import read_metric_points, read_purchases
 
 from conftest import data_dir
@@ -30,16 +30,47 @@ def test_backfill_rerun_is_idempotent(spark, tmp_path):
     assert len(first) == spark.read.parquet(out + "/recommendation_records").count()
 
 
-def test_customer_history_merge_any_order(spark, tmp_path):
-    log = read_log(spark, table_path(data_dir(FOLDER), "order_messages"))
+def assert_same_history(got, want):
+    got, want = ({r.customer_id: r.asDict() for r in df.collect()} for df in (got, want))
+    assert got.keys() == want.keys()
+    for customer, row in want.items():
+        assert got[customer].pop("spend") == pytest.approx(row.pop("spend"))
+        assert got[customer] == row
+
+
+@pytest.mark.parametrize("source", [FOLDER, "odd"])
+def test_customer_history_merge_any_order(spark, tmp_path, source):
+    log = read_log(spark, table_path(data_dir(source), "order_messages")).persist()
     days = sorted(r[0] for r in log.select(F.to_date("timestamp")).distinct().collect())
     root = str(tmp_path / "history")
-    for day in reversed(days):
-        pipelines.merge_orders_day(log, day, root)
-    pipelines.merge_orders_day(log, days[3], root)  # merging a day again changes nothing
-    merged = pipelines.customer_history_from_store(spark, root)
+    purchase_history.merge_orders(log, days[4], days[-1], root, buckets=8)
+    for day in reversed(days[:4]):
+        purchase_history.merge_orders_day(log, day, root)
+    purchase_history.merge_orders_day(log, days[3], root)  # merging a day again changes nothing
+    assert_same_history(purchase_history.customer_history(spark, root), sales.customer_history(records.land_orders(log)))
+
+
+def test_history_counts_an_order_once_and_rewrites_only_its_customers(spark, tmp_path):
+    """Made-up orders: one is delivered on three days, first to another customer."""
+    def message(offset, day, order, customer, price):
+        body = dict.fromkeys(records.ORDER_FIELDS, "x") | {"order_id": order, "customer_id": customer, "price": price,
+                                                           "timestamp": "2025-03-01T10:00:00Z"}
+        return (None, json.dumps(body).encode(), "retail-orders", 0, offset, dt.datetime(2025, 3, day, 12), 0)
+
+    log = spark.createDataFrame([
+        message(1, 1, "o1", "ann", 5.0), message(2, 2, "o1", "bob", 5.0), message(3, 3, "o1", "bob", 5.0),
+        message(4, 2, "o2", "bob", 7.0), message(5, 3, "o3", "cy", 1.0), message(6, 3, "o4", "bob", 2.0)], ENVELOPE_SCHEMA)
     whole = sales.customer_history(records.land_orders(log))
-    assert rows(merged) == rows(whole.select(*merged.columns))
+    assert {r.customer_id: r.orders for r in whole.collect()} == {"ann": 1, "bob": 2, "cy": 1}
+    for number, order in enumerate(((3, 2, 1), (1, 2, 3), (2, 3, 1, 2))):
+        root = str(tmp_path / f"h{number}")
+        for day in order:
+            purchase_history.merge_orders_day(log, dt.date(2025, 3, day), root, buckets=64)
+        assert_same_history(purchase_history.customer_history(spark, root), whole)
+    before = storage.live_days(spark, f"{root}/history")
+    purchase_history.merge_orders_day(log, dt.date(2025, 3, 1), root)
+    after = storage.live_days(spark, f"{root}/history")
+    assert before.keys() == after.keys() and sum(before[part] == after[part] for part in after) == 1  # that of cy
 
 
 def test_catalog_merge_rerun(spark, tmp_path):

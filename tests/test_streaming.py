@@ -1,13 +1,17 @@
 """Streaming jobs against their batch forms, and restarts."""
 
+import json
 import os
 
+import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from loomcast.operators import records, stored_trends, trends
-from loomcast.streaming import consumers, trend_job
+from loomcast.streaming import consumers, trend_job, trend_state
 from loomcast.sources import kafka
 from loomcast.sources.messages import read_log, read_log_stream, table_path
 
@@ -53,6 +57,60 @@ def test_no_order_is_lost_however_late_it_lands(spark, tmp_path):
     assert part == 4
 
 
+def test_totals_and_copies_are_known_without_earlier_output(spark, tmp_path):
+    """Each file's batch writes to a folder of its own, so what it knows of earlier orders and
+    of copies comes from the kept state alone."""
+    log = read_log(spark, table_path(data_dir("odd"), "order_messages"))
+    landed, control, ckpt = (str(tmp_path / name) for name in ("landed", "control", "checkpoint"))
+    spark.createDataFrame([], trend_job.HEARTBEAT_SCHEMA).write.parquet(control)
+    half = F.col("offset") % 2
+    slices = [log.where(half == 0), log.where(half == 1), log.where("offset % 3 = 0")]  # the last holds copies only
+    written = []
+    for number, part in enumerate(slices):
+        part.coalesce(1).write.mode("append").parquet(landed)
+        trend_job.signal_end_of_input(spark, control, landed)
+        out = str(tmp_path / f"out{number}")
+        trend_job.start_trend_job(spark, landed, out, ckpt, control_dir=control, available_now=True).awaitTermination()
+        written.append(trend_job.emitted_trends(spark, out).select(*COLS))
+    whole = {tuple(r)[:3]: r.total_sales for r in trends.window_sales(trends.accepted_orders(log)).select(*COLS).collect()}
+    late = {tuple(r)[:3]: r.total_sales for r in written[1].collect()}
+    early = {tuple(r)[:3]: r.total_sales for r in written[0].collect()}
+    assert late and {**early, **late} == pytest.approx(whole, nan_ok=True)
+    assert {tuple(r)[:3]: r.total_sales for r in written[2].collect()}.items() <= late.items() | early.items()
+    rejected = [r for n in range(3) for r in spark.read.parquet(str(tmp_path / f"out{n}" / "quarantine")).drop("batch_id").collect()]
+    assert sorted(rejected) == sorted(trends.rejected_orders(log).collect())
+
+
+def test_trend_records_name_window_end_category_and_reason(spark, tmp_path):
+    # Two made-up totals, one category with signs that JSON escapes.
+    totals = spark.sql("""select timestamp'2025-03-01 10:00:00' window_start, timestamp'2025-03-01 10:10:00' window_end,
+                          c category, cast(s as double) total_sales, 10 trend_window_minutes
+                          from values ('Shoes', 12.5), ('a "b"', 0) t(c, s)""")
+    trend_job.write_trend_outputs(totals, 7, str(tmp_path))
+    sent, advice = ({r.key: json.loads(r.value) for r in spark.read.parquet(str(tmp_path / name)).collect()}
+                    for name in ("trend_records", "recommendation_records"))
+    end = "2025-03-01T10:10:00Z"
+    assert sent == {f"{c}|2025-03-01T10:00:00Z": {"timestamp": end, "category": c, "total_sales": s, "trend_window_minutes": 10}
+                    for c, s in (("Shoes", 12.5), ('a "b"', 0.0))}
+    assert advice == {f"{c}|2025-03-01T10:00:00Z": {"timestamp": end, "category": c, "confidence_score": 0.85,
+                                                    "recommendation_reason": "Trending category"} for c in ("Shoes", 'a "b"')}
+
+
+@given(st.lists(st.sets(st.integers(0, 60), min_size=1), max_size=8))
+def test_seen_offsets_stay_ranges(batches):
+    firsts = lasts = np.array([], dtype=np.int64)
+    seen = set()
+    for batch in batches:
+        offsets = np.array(sorted(batch), dtype=np.int64)
+        new = trend_state.unseen(offsets, firsts, lasts)
+        assert set(offsets[new].tolist()) == batch - seen
+        if new.any():
+            firsts, lasts = trend_state.add_to_ranges(offsets[new], firsts, lasts)
+        seen |= batch
+        assert {n for a, b in zip(firsts, lasts) for n in range(a, b + 1)} == seen
+        assert (firsts[1:] > lasts[:-1] + 1).all()
+
+
 def test_late_landing_files_reach_the_audit(spark, tmp_path):
     log = read_log(spark, table_path(data_dir(FOLDER), "product_messages"))
     landed, out = str(tmp_path / "landed"), str(tmp_path / "out")
