@@ -382,6 +382,27 @@ def test_vector_links_equal_all_pairs(session):
     assert [r["component_id"] for r in found[:len(made)]] == root.tolist()
 
 
+def test_vectors_are_sent_once_per_block_of_their_label(session, monkeypatch):
+    """However many cells lie in reach, and with the same links from one block or several."""
+    rng = np.random.default_rng(11)
+    base = rng.normal(size=(300, 8))
+    made = np.concatenate([base, base + rng.normal(scale=0.04, size=base.shape), base[:1] + rng.normal(scale=0.02, size=(200, 8))])
+    rows = [(i, v.tolist(), i % 300 % 2) for i, v in enumerate(made)]
+    vectors = session.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    monkeypatch.setattr(embeddings, "VECTORS_PER_CELL", 10)
+    sent, deal = [], embeddings.deal_blocks
+    monkeypatch.setattr(embeddings, "deal_blocks", lambda *own: sent.append(deal(*own)) or sent[-1])
+    unit = made / np.linalg.norm(made, axis=1)[:, None]
+    label = np.array([r[2] for r in rows])
+    linked = (unit @ unit.T >= 0.98) & (label[:, None] == label[None, :])
+    found = by_id(embeddings.link_vectors(vectors), "vec_id")
+    assert [r["n_links"] for r in found] == (linked.sum(axis=1) - 1).tolist()
+    assert sent[0].count() == len(rows)
+    monkeypatch.setattr(embeddings, "BLOCK_BYTES", 8_000)
+    assert by_id(embeddings.link_vectors(vectors), "vec_id") == found
+    assert sent[1].count() == sum(n * -(-n * 64 // 8_000) for n in np.bincount(label).tolist())
+
+
 def test_empty_tables_give_empty_results(session, docs, small_model):
     none, labels = docs.where("false"), session.createDataFrame([], "doc_id long, toxic int, quality int")
     results = [
