@@ -8,6 +8,7 @@ ascending order. Repeated rows of one (metric, labels, ts) count once.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,6 +22,7 @@ STEP_SECONDS = 30
 LOOKBACK_SECONDS = 300
 SERIES_BUCKET_SECONDS = 86400
 SERIES = ["metric", "labels"]
+SAMPLES_PER_TASK = 250_000
 LABEL_MAP = "map<string,string>"
 
 # Export rules in order: (bean pattern matched in full, name template, type,
@@ -318,9 +320,14 @@ def metric_downsample(points: DataFrame, seconds: int = 300) -> DataFrame:
 
 def stored_samples(points: DataFrame) -> DataFrame:
     """Distinct samples as rows of the long-term store, which holds raw samples and
-    summaries of hours (``resolution``) in the same columns."""
+    summaries of hours (``resolution``) in the same columns.
+
+    Samples are dealt by time into parts of ``SAMPLES_PER_TASK`` before copies are dropped,
+    so a task's memory doesn't grow with the table and it writes few days.
+    """
     number = F.when(~F.isnan("value"), F.col("value"))
-    return distinct_points(points).select(
+    parts = max(1, math.ceil(points.count() / SAMPLES_PER_TASK))
+    return distinct_points(points.repartitionByRange(parts, "ts", *SERIES)).select(
         *SERIES, F.lit("raw").alias("resolution"), "ts", F.lit(1).cast("long").alias("samples"), number.alias("min_value"),
         number.alias("max_value"), number.alias("avg_value"), F.col("value").alias("last_value"))
 

@@ -85,3 +85,13 @@ def test_service_levels_equal_counting_ticks(spark, folder):
         assert [r.pending, r.firing, r.fired] == want.get((r.day, r.alert, r.group), [0, 0, 0])
         assert r.watched == per_day[r.day] and r.availability == pytest.approx(1 - r.firing / r.watched)
     assert set(want) <= {(r.day, r.alert, r.group) for r in found}
+
+
+def test_tasks_that_store_samples_stay_small(spark, monkeypatch):
+    """Copies are dropped in parts of a bounded number of samples, however large the table."""
+    monkeypatch.setattr(metrics, "SAMPLES_PER_TASK", 500)
+    start = dt.datetime(2025, 3, 3, tzinfo=UTC)
+    rows = [("up", f"{n % 5}", start + dt.timedelta(minutes=n // 5), float(n)) for n in range(10_000)]
+    points = spark.createDataFrame([*rows, *rows[::10]], "metric string, labels string, ts timestamp, value double")
+    sizes = metrics.stored_samples(points).rdd.mapPartitions(lambda own: [sum(1 for _ in own)]).collect()
+    assert sum(sizes) == len(rows) and max(sizes) <= 1000
